@@ -163,6 +163,8 @@ def read_elasticity_rows(spark: SparkSession, path: str | None,
                          fmt: str | None = None) -> DataFrame | None:
     """Elasticity rows with declared types and feed order, or None when absent.
 
+    ``elasticity_coeff`` has ``NaN`` read as null; ``coeff_as_sent`` keeps it.
+
     Raises ``ValueError`` naming the missing columns.
     """
     if not path:
@@ -180,6 +182,7 @@ def read_elasticity_rows(spark: SparkSession, path: str | None,
         F.col("tpnd").alias("item_id"),
         "store_cluster_id",
         nan_to_null("elasticity_coeff").alias("elasticity_coeff"),
+        F.col("elasticity_coeff").alias("coeff_as_sent"),
         ROW_ORD,
     )
 

@@ -77,7 +77,7 @@ def inventory_triggers(stock: DataFrame, rules: InventoryRules = InventoryRules(
     )
     return (
         stock
-        .withColumn("velocity_trend", trend)
+        .withColumns({"velocity_trend": trend})
         .withColumn("_rule", result)
         .select(
             "item_id", "store_id", "subclass",
@@ -134,8 +134,8 @@ def with_sibling_test(triggers: DataFrame, rules: InventoryRules = InventoryRule
     group = Window.partitionBy("subclass", "store_id").orderBy("price")
     below = group.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     above = group.rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    t = (t.withColumn("_near_lo", F.max("_elig").over(below))
-          .withColumn("_near_hi", F.min("_elig").over(above)))
+    t = t.withColumns({"_near_lo": F.max("_elig").over(below),
+                       "_near_hi": F.min("_elig").over(above)})
 
     denom = F.greatest(F.col("price"), F.lit(1.0))
 
@@ -159,12 +159,11 @@ def full_price_siblings(triggers: DataFrame, rules: InventoryRules = InventoryRu
 def apply_sibling_cap(tested: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:
     """Cap markdowns deeper than the cap where a full-price sibling exists."""
     capped = F.col("has_full_price_sibling") & (F.col("markdown_pct") > rules.sibling_cap)
-    return (tested
-            .withColumn("trigger_reason",
-                        F.when(capped, F.concat(F.col("trigger_reason"), F.lit(CAPPED_SUFFIX)))
-                        .otherwise(F.col("trigger_reason")))
-            .withColumn("markdown_pct",
-                        F.when(capped, F.lit(rules.sibling_cap)).otherwise(F.col("markdown_pct"))))
+    return tested.withColumns({
+        "trigger_reason": F.when(capped, F.concat(F.col("trigger_reason"), F.lit(CAPPED_SUFFIX)))
+        .otherwise(F.col("trigger_reason")),
+        "markdown_pct": F.when(capped, F.lit(rules.sibling_cap)).otherwise(F.col("markdown_pct")),
+    })
 
 
 def inventory_flag_rows(stock: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:

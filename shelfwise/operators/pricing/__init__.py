@@ -51,11 +51,11 @@ def with_elasticity(scores: DataFrame, elasticity: DataFrame,
 def normalise_elasticity(df: DataFrame, params: Pricing = Pricing()) -> DataFrame:
     """Turn the joined ``elasticity_listed`` marker into the lookup result."""
     listed = F.coalesce(F.col("elasticity_listed"), F.lit(False))
-    return (df.withColumn("elasticity_coeff",
-                          F.when(listed, F.col("elasticity_coeff"))
-                          .otherwise(F.lit(params.default_elasticity)))
-              .withColumn("listed", listed)
-              .drop("elasticity_listed"))
+    return (df.withColumns({
+        "elasticity_coeff": F.when(listed, F.col("elasticity_coeff"))
+        .otherwise(F.lit(params.default_elasticity)),
+        "listed": listed,
+    }).drop("elasticity_listed"))
 
 
 def scored_flags(scores: DataFrame, flags: DataFrame) -> DataFrame:
@@ -67,23 +67,21 @@ def scored_flags(scores: DataFrame, flags: DataFrame) -> DataFrame:
     the flags' feed order is kept as ``flag_ord``.
     """
     f = flags.select("item_id", "store_id", "inventory_flag", "markdown_pct", "trigger_reason",
-                     "doh", F.col("doh").alias("_flag_doh"), "expected_doh", "cost",
+                     F.col("doh").alias("_flag_doh"), "expected_doh", "cost",
                      *([F.col(ROW_ORD).alias("flag_ord")] if ROW_ORD in flags.columns else []))
-    s = scores.drop("doh")
-    j = s.join(f.drop("doh"), ["item_id", "store_id"], "left")
-    return (j
-            .withColumn("price", F.coalesce(F.col("price"), F.lit(0.0)))
-            .withColumn("kvi_score", F.coalesce(F.col("kvi_score"), F.lit(0.0)))
-            .withColumn("kvi_tier", F.coalesce(F.col("kvi_tier"), F.lit(FALLBACK_TIER)))
-            .withColumn("store_cluster_id",
-                        F.coalesce(F.col("store_cluster_id"), F.lit(-1).cast("long")))
-            .withColumn("inventory_flag", F.coalesce(F.col("inventory_flag"), F.lit(OK)))
-            .withColumn("markdown_pct", F.coalesce(F.col("markdown_pct"), F.lit(0.0)))
-            .withColumn("trigger_reason", F.coalesce(F.col("trigger_reason"), F.lit("")))
-            .withColumn("doh", F.coalesce(F.col("_flag_doh"), F.lit(0.0)))
-            .withColumn("expected_doh", F.coalesce(F.col("expected_doh"), F.lit(0.0)))
-            .withColumn("cost", F.coalesce(F.col("cost"), F.lit(0.0)))
-            .drop("_flag_doh"))
+    j = scores.drop("doh").join(f, ["item_id", "store_id"], "left")
+    return j.withColumns({
+        "price": F.coalesce(F.col("price"), F.lit(0.0)),
+        "kvi_score": F.coalesce(F.col("kvi_score"), F.lit(0.0)),
+        "kvi_tier": F.coalesce(F.col("kvi_tier"), F.lit(FALLBACK_TIER)),
+        "store_cluster_id": F.coalesce(F.col("store_cluster_id"), F.lit(-1).cast("long")),
+        "inventory_flag": F.coalesce(F.col("inventory_flag"), F.lit(OK)),
+        "markdown_pct": F.coalesce(F.col("markdown_pct"), F.lit(0.0)),
+        "trigger_reason": F.coalesce(F.col("trigger_reason"), F.lit("")),
+        "doh": F.coalesce(F.col("_flag_doh"), F.lit(0.0)),
+        "expected_doh": F.coalesce(F.col("expected_doh"), F.lit(0.0)),
+        "cost": F.coalesce(F.col("cost"), F.lit(0.0)),
+    }).drop("_flag_doh")
 
 
 def priced(df: DataFrame) -> DataFrame:
@@ -95,10 +93,10 @@ def with_bands(df: DataFrame, params: Pricing = Pricing()) -> DataFrame:
     """Band ``[p(1 - flex*down), p(1 + flex*up)]`` in cents, ``flex = 1 - score/100``."""
     flex = 1.0 - F.col("kvi_score") / 100.0
     p = F.col("current_price")
-    return (df.withColumn("_lo_raw", p * (1.0 - flex * params.band_down))
-              .withColumn("_hi_raw", p * (1.0 + flex * params.band_up))
-              .withColumn("price_lower_bound", cents("_lo_raw"))
-              .withColumn("price_upper_bound", cents("_hi_raw"))
+    return (df.withColumns({"_lo_raw": p * (1.0 - flex * params.band_down),
+                            "_hi_raw": p * (1.0 + flex * params.band_up)})
+              .withColumns({"price_lower_bound": cents("_lo_raw"),
+                            "price_upper_bound": cents("_hi_raw")})
               .drop("_lo_raw", "_hi_raw"))
 
 
@@ -121,9 +119,7 @@ def with_components(df: DataFrame, params: Pricing = Pricing()) -> DataFrame:
                        & (F.col("doh") > F.col("expected_doh") * params.category_doh_ratio),
                        p * params.category_factor)
                 .otherwise(p))
-    return (df.withColumn("p_demand", demand)
-              .withColumn("p_margin", margin)
-              .withColumn("p_category", category))
+    return df.withColumns({"p_demand": demand, "p_margin": margin, "p_category": category})
 
 
 def _weight(tier: Column, idx: int, params: Pricing) -> Column:
@@ -151,8 +147,8 @@ def with_recommendation(df: DataFrame, calendar_date: str) -> DataFrame:
     clamped = F.least(F.greatest(F.col("blended"), F.col("price_lower_bound")),
                       F.col("price_upper_bound"))
     return (df.withColumn("_clamped", clamped)
-              .withColumn("recommended_price", cents("_clamped"))
-              .withColumn("calendar_date", F.lit(calendar_date))
+              .withColumns({"recommended_price": cents("_clamped"),
+                            "calendar_date": F.lit(calendar_date)})
               .drop("_clamped"))
 
 

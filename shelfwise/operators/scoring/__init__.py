@@ -22,6 +22,9 @@ from shelfwise.sources.feeds import ROW_ORD
 from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
 
 UNASSIGNED_CLUSTER = -1
+# Largest item x cluster signal table, in rows, joined to stock by broadcast.
+# It is bounded by catalogue size times cluster count, not by sales volume.
+SIGNALS_BROADCAST_ROWS = 1_000_000
 TIERS = ["Long-tail", "Background", "Traffic Driver", "Super KVI"]
 
 SIGNAL_COLUMNS = ["item_id", "store_id", "velocity_combined", "unique_customers", "doh",
@@ -98,24 +101,30 @@ def component_rows(stock: DataFrame, txn: DataFrame, cmap: ClusterMap,
     Keeps the stock text columns and ``row_ord`` for later stages. When an
     elasticity table is given it is attached in the same (item, cluster) join
     stage, with ``elasticity_listed`` telling a listed key from the default.
+
+    The item x cluster signals are computed once and checkpointed, because
+    both the per-row join and the per-cluster extremes read them; their row
+    count then decides whether the join broadcasts them.
     """
     rows = attach_cluster(
         stock.select("item_id", "item_name", "store_id", "division", "department", "section",
                      F.col("price").alias("price"), "legacy_kvi", ROW_ORD,
                      *signal_columns(params)),
         cmap)
-    signals = item_cluster_signals(txn, cmap).drop("loyalty_share")
+    signals = item_cluster_signals(txn, cmap).drop("loyalty_share").checkpoint()
+    if signals.count() <= SIGNALS_BROADCAST_ROWS:
+        signals = F.broadcast(signals)
     rows = rows.join(signals, ["item_id", "store_cluster_id"], "left")
     if elasticity is not None:
         el = elasticity.select("item_id", "store_cluster_id", "elasticity_coeff",
                                F.lit(True).alias("elasticity_listed"))
         rows = rows.join(el, ["item_id", "store_cluster_id"], "left")
-    rows = (rows
-            .withColumn("purchase_freq",
-                        F.coalesce(F.col("purchase_freq").cast("double"),
-                                   F.lit(params.default_frequency)))
-            .withColumn("discount_rate",
-                        F.coalesce(F.col("discount_rate"), F.lit(params.default_discount_rate))))
+    rows = rows.withColumns({
+        "purchase_freq": F.coalesce(F.col("purchase_freq").cast("double"),
+                                    F.lit(params.default_frequency)),
+        "discount_rate": F.coalesce(F.col("discount_rate"),
+                                    F.lit(params.default_discount_rate)),
+    })
 
     signals4 = ["velocity_combined", "unique_customers", "purchase_freq", "discount_rate"]
     extremes = rows.groupBy("store_cluster_id").agg(
@@ -123,11 +132,12 @@ def component_rows(stock: DataFrame, txn: DataFrame, cmap: ClusterMap,
         *[F.max(c).alias(f"_hi_{c}") for c in signals4])
     # One row per cluster id, so broadcasting it is bounded by the cluster count.
     rows = rows.join(F.broadcast(extremes), "store_cluster_id", "left")
-    rows = (rows
-            .withColumn("velocity_score", _minmax("velocity_combined"))
-            .withColumn("breadth_score", _minmax("unique_customers"))
-            .withColumn("frequency_score", _minmax("purchase_freq"))
-            .withColumn("discount_inv_score", 1.0 - _minmax("discount_rate")))
+    rows = rows.withColumns({
+        "velocity_score": _minmax("velocity_combined"),
+        "breadth_score": _minmax("unique_customers"),
+        "frequency_score": _minmax("purchase_freq"),
+        "discount_inv_score": 1.0 - _minmax("discount_rate"),
+    })
     return rows.drop(*[f"_{b}_{c}" for b in ("lo", "hi") for c in signals4])
 
 
@@ -152,9 +162,8 @@ def with_scores(components: DataFrame, params: KviScoring = KviScoring()) -> Dat
             + F.col("frequency_score") * params.w_frequency
             + F.col("discount_inv_score") * params.w_discount) * 100.0
            + F.col("kvi_bonus"))
-    return (components
-            .withColumn("kvi_score", round_half_even_2(clip(raw, 0.0, 100.0)))
-            .withColumn("kvi_tier", kvi_tier(F.col("kvi_score"), params)))
+    score = round_half_even_2(clip(raw, 0.0, 100.0))
+    return components.withColumns({"kvi_score": score, "kvi_tier": kvi_tier(score, params)})
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_col: str = ROW_ORD) -> DataFrame:

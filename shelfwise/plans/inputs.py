@@ -49,22 +49,30 @@ class Feeds:
 
 
 class Inputs:
-    """Lazily read, typed feeds of one run."""
+    """Lazily read, typed feeds of one run; each feed is read into one DataFrame
+    that every stage shares, so Spark sees one scan per feed."""
 
     def __init__(self, spark: SparkSession, feeds: Feeds):
         self.spark = spark
         self.feeds = feeds
         self._map: ClusterMap | None = None
+        self._stock: DataFrame | None = None
+        self._txn: DataFrame | None = None
+        self._elasticity: DataFrame | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
         return cls(spark, Feeds.in_folder(tables_dir))
 
     def stock(self) -> DataFrame:
-        return load_stock(self.spark, self.feeds.stock)
+        if self._stock is None:
+            self._stock = load_stock(self.spark, self.feeds.stock)
+        return self._stock
 
     def txn(self) -> DataFrame:
-        return load_txn(self.spark, self.feeds.txn)
+        if self._txn is None:
+            self._txn = load_txn(self.spark, self.feeds.txn)
+        return self._txn
 
     def cluster_map(self) -> ClusterMap:
         if self._map is None:
@@ -74,7 +82,9 @@ class Inputs:
         return self._map
 
     def elasticity(self) -> DataFrame:
-        return load_elasticity(self.spark, self.feeds.elasticity)
+        if self._elasticity is None:
+            self._elasticity = load_elasticity(self.spark, self.feeds.elasticity)
+        return self._elasticity
 
 
 def checkpoint_root(spark: SparkSession) -> str:

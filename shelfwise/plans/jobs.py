@@ -5,7 +5,7 @@ elasticity keys valid across runs; without one it fits fresh clusters and
 saves that map next to the output so the next run can reuse it. Outputs are
 written under an output folder:
 
-``<out>/store_clusters``                     the map this run used (when fitted)
+``<out>/store_clusters.parquet``             the map this run used (when fitted)
 ``<out>/recommendations/calendar_date=<d>``  the date's recommendations, replaced on rerun
 
 The ``*_job`` functions are the stage entry points that read their inputs
@@ -28,8 +28,10 @@ from shelfwise.operators import scoring as sc
 from shelfwise.plans.inputs import DEFAULT_CALENDAR_DATE, Feeds, Inputs, new_work_dir
 from shelfwise.plans.pricing_queries import recommendations
 from shelfwise.plans.segment_queries import as_cluster_map
+from shelfwise.operators import quality as qa
 from shelfwise.operators import segmentation as seg
 from shelfwise.sources import sinks
+from shelfwise.sources.feeds import read_raw
 from shelfwise.sources.ingest import load_cluster_map, load_stock, load_txn
 
 
@@ -69,7 +71,7 @@ def run_daily(spark: SparkSession, feeds: Feeds, out_dir: str,
     if feeds.segments:
         cmap = src.cluster_map()
     else:
-        map_path = f"{out_dir.rstrip('/')}/store_clusters"
+        map_path = f"{out_dir.rstrip('/')}/store_clusters.parquet"
         fitted = seg.store_clusters(src.stock(), src.txn(), segmentation)
         sinks.write_parquet_replace(fitted, map_path)
         cmap = as_cluster_map(spark.read.parquet(map_path))
@@ -82,6 +84,22 @@ def run_daily(spark: SparkSession, feeds: Feeds, out_dir: str,
     return RunResult(written, written.count(), map_path, path)
 
 
+def stock_quarantine_job(spark: SparkSession, stock_path: str, clean_out: str,
+                         quarantine_out: str) -> DataFrame:
+    """Write clean stock rows and rows with junk number fields to separate folders.
+
+    Returns the quarantined rows as written (item, store and the bad field names).
+    """
+    raw = read_raw(spark, stock_path)
+    clean, bad = qa.split_quarantine(raw)
+    sinks.write_parquet_replace(clean, clean_out)
+    sinks.write_parquet_replace(
+        bad.select(F.col("ITEM").alias("item_id"), F.col("LOCATION").alias("store_id"),
+                   "bad_columns", *[c for c in bad.columns if c not in ("bad_columns",)]),
+        quarantine_out)
+    return spark.read.parquet(quarantine_out).select("item_id", "store_id", "bad_columns")
+
+
 def store_segmentation_job(spark: SparkSession, stock_path: str, txn_path: str,
                            map_out: str, segmentation: Segmentation = Segmentation()) -> DataFrame:
     """Fit store clusters from stock and lines and save the map; returns the saved map."""
@@ -126,7 +144,7 @@ def daily_price_run_with_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segmentation entry point over a tables folder; returns the saved map."""
     feeds = Feeds.in_folder(tables_dir)
-    out = new_work_dir(spark, "segmentation") + "/store_clusters"
+    out = new_work_dir(spark, "segmentation") + "/store_clusters.parquet"
     return store_segmentation_job(spark, feeds.stock, feeds.txn, out)
 
 
@@ -144,6 +162,13 @@ def inventory_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory_rules_job(spark, feeds.stock, out)
 
 
+def stock_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the stock export into clean and quarantined rows; returns the quarantined."""
+    out = new_work_dir(spark, "quarantine")
+    return stock_quarantine_job(spark, Feeds.in_folder(tables_dir).stock, f"{out}/clean",
+                                f"{out}/quarantined")
+
+
 def recommendations_parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the recommendations to a Parquet folder and read them back."""
     out = new_work_dir(spark, "recommendations") + "/recommendations"

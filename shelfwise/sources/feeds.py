@@ -78,11 +78,14 @@ def feed_format(path: str, fmt: str | None = None) -> str:
 
 def read_raw(spark: SparkSession, path: str, fmt: str | None = None,
              **options: str) -> DataFrame:
-    """Scan a feed file or folder. CSV is read with a header and as text."""
+    """Scan a feed file or folder. CSV is read with a header and as text, spaces kept."""
     fmt = feed_format(path, fmt)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"').option("inferSchema", "false")
+        reader = (reader.option("header", "true").option("escape", '"')
+                  .option("inferSchema", "false")
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)

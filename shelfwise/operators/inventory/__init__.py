@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import InventoryRules
 from shelfwise.functions.flags import is_discontinued, is_perishable
 from shelfwise.functions.numbers import or_default
+from shelfwise.operators.sizing import checked_broadcast
 from shelfwise.sources.feeds import ROW_ORD
 
 MARKDOWN = "markdown"
@@ -121,9 +122,11 @@ def with_sibling_test(triggers: DataFrame, rules: InventoryRules = InventoryRule
     ``abs(sibling - price) / max(price, 1) <= band``. Only markdown rows can
     be true. Because a marked-down item is never eligible, "another item"
     holds by construction, and because the test is monotone in the distance,
-    the nearest eligible price on each side decides it.
+    the nearest eligible price on each side decides it. The marked item set is
+    bounded by the catalogue; it is materialised once and broadcast under a
+    row bound, which saves shuffling the stock by item.
     """
-    marked = markdown_items(triggers).withColumn("_marked", F.lit(True))
+    marked = checked_broadcast(markdown_items(triggers).withColumn("_marked", F.lit(True)))
     t = triggers.join(marked, "item_id", "left")
     eligible_price = F.when(
         F.col("_marked").isNull() & (F.col("price") != 0.0)

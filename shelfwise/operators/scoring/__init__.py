@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from shelfwise.config import KviScoring
 from shelfwise.functions.flags import is_legacy_kvi, is_loyalty
 from shelfwise.functions.numbers import clip, or_default, round_half_even_2
+from shelfwise.operators.sizing import checked_broadcast
 from shelfwise.sources.feeds import ROW_ORD
 from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
 
 UNASSIGNED_CLUSTER = -1
-# Largest item x cluster signal table, in rows, joined to stock by broadcast.
-# It is bounded by catalogue size times cluster count, not by sales volume.
-SIGNALS_BROADCAST_ROWS = 1_000_000
 TIERS = ["Long-tail", "Background", "Traffic Driver", "Super KVI"]
 
 SIGNAL_COLUMNS = ["item_id", "store_id", "velocity_combined", "unique_customers", "doh",
@@ -102,22 +100,23 @@ def component_rows(stock: DataFrame, txn: DataFrame, cmap: ClusterMap,
     elasticity table is given it is attached in the same (item, cluster) join
     stage, with ``elasticity_listed`` telling a listed key from the default.
 
-    The item x cluster signals are computed once and checkpointed, because
-    both the per-row join and the per-cluster extremes read them; their row
-    count then decides whether the join broadcasts them.
+    The item x cluster signals and the elasticity table are keyed by (item,
+    cluster), so they grow with the catalogue rather than with sales. Each is
+    computed once and checkpointed (the per-row join and the per-cluster
+    extremes both read them), and its row count decides whether the join
+    broadcasts it or shuffles.
     """
     rows = attach_cluster(
         stock.select("item_id", "item_name", "store_id", "division", "department", "section",
                      F.col("price").alias("price"), "legacy_kvi", ROW_ORD,
                      *signal_columns(params)),
         cmap)
-    signals = item_cluster_signals(txn, cmap).drop("loyalty_share").checkpoint()
-    if signals.count() <= SIGNALS_BROADCAST_ROWS:
-        signals = F.broadcast(signals)
+    signals = checked_broadcast(item_cluster_signals(txn, cmap).drop("loyalty_share"))
     rows = rows.join(signals, ["item_id", "store_cluster_id"], "left")
     if elasticity is not None:
-        el = elasticity.select("item_id", "store_cluster_id", "elasticity_coeff",
-                               F.lit(True).alias("elasticity_listed"))
+        el = checked_broadcast(elasticity.select("item_id", "store_cluster_id",
+                                                 "elasticity_coeff",
+                                                 F.lit(True).alias("elasticity_listed")))
         rows = rows.join(el, ["item_id", "store_cluster_id"], "left")
     rows = rows.withColumns({
         "purchase_freq": F.coalesce(F.col("purchase_freq").cast("double"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import is_bad_number, nan_to_null
+from shelfwise.operators.sizing import map_side
 from shelfwise.sources.feeds import ROW_ORD
 from shelfwise.sources.ingest import STOCK_NUMBERS, ClusterMap
 
@@ -101,8 +102,8 @@ def store_activity(stock: DataFrame, txn: DataFrame) -> DataFrame:
 
 def stores_without_segment(stock: DataFrame, txn: DataFrame, cmap: ClusterMap) -> DataFrame:
     """Trading stores the saved map does not cover; they score in cluster -1."""
-    mapped = cmap.df.select("store_id")
-    return store_activity(stock, txn).join(F.broadcast(mapped), "store_id", "left_anti")
+    mapped = map_side(cmap, cmap.df.select("store_id"))
+    return store_activity(stock, txn).join(mapped, "store_id", "left_anti")
 
 
 def elasticity_conflicts(rows: DataFrame) -> DataFrame:
@@ -122,9 +123,10 @@ def elasticity_conflicts(rows: DataFrame) -> DataFrame:
 def elasticity_orphans(rows: DataFrame, stock: DataFrame, cmap: ClusterMap) -> DataFrame:
     """Elasticity keys that can never match: unknown cluster, unknown item text, or both."""
     keys = rows.select("item_id", "store_cluster_id").distinct()
-    clusters = cmap.df.select("store_cluster_id").distinct().withColumn("_known_c", F.lit(True))
+    clusters = map_side(cmap, cmap.df.select("store_cluster_id").distinct()
+                        .withColumn("_known_c", F.lit(True)))
     items = stock.select("item_id").distinct().withColumn("_known_i", F.lit(True))
-    j = (keys.join(F.broadcast(clusters), "store_cluster_id", "left")
+    j = (keys.join(clusters, "store_cluster_id", "left")
          .join(items, "item_id", "left"))
     bad_c = F.col("_known_c").isNull()
     bad_i = F.col("_known_i").isNull()

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from shelfwise.config import KviScoring
 from shelfwise.functions.flags import is_legacy_kvi, is_loyalty
 from shelfwise.functions.numbers import clip, or_default, round_half_even_2
-from shelfwise.operators.sizing import checked_broadcast
+from shelfwise.operators.sizing import checked_broadcast, map_side
 from shelfwise.sources.feeds import ROW_ORD
-from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
+from shelfwise.sources.ingest import ClusterMap
 
 UNASSIGNED_CLUSTER = -1
 TIERS = ["Long-tail", "Background", "Traffic Driver", "Super KVI"]
@@ -43,10 +43,8 @@ def attach_cluster(df: DataFrame, cmap: ClusterMap, store_col: str = "store_id")
     The map has one row per store, so its size is bounded by the store count;
     it is broadcast when its validated row count is small.
     """
-    m = cmap.df.select(F.col("store_id").alias("_map_store"),
-                       F.col("store_cluster_id").alias("_map_cluster"))
-    if cmap.rows <= MAP_BROADCAST_ROWS:
-        m = F.broadcast(m)
+    m = map_side(cmap, cmap.df.select(F.col("store_id").alias("_map_store"),
+                                      F.col("store_cluster_id").alias("_map_cluster")))
     out = df.join(m, F.col(store_col) == F.col("_map_store"), "left")
     return (out.withColumn("store_cluster_id",
                            F.coalesce(F.col("_map_cluster"), F.lit(UNASSIGNED_CLUSTER).cast("long")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import Segmentation
 from shelfwise.functions.flags import format_code, is_loyalty
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.feeds import ROW_ORD
 
 FEATURES = ["format_code", "median_daily_sales", "median_price", "unique_items",
@@ -136,6 +137,7 @@ def fit_clusters(scaled: DataFrame, params: Segmentation = Segmentation(),
     assembled = VectorAssembler(inputCols=SCALED, outputCol="_features").transform(scaled)
     model = KMeans(k=k, seed=params.seed, maxIter=params.max_iter,
                    featuresCol="_features", predictionCol="cluster").fit(assembled)
+    checkpoint_root(scaled.sparkSession)
     current = model.transform(assembled).select("store_id", *SCALED, "cluster").checkpoint()
 
     for _ in range(max_refinements):
@@ -184,20 +186,23 @@ def store_clusters(stock: DataFrame, txn: DataFrame,
     """Cluster every stocked store; returns store, cluster, format and region."""
     stock_prof = store_stock_profile(stock)
     features = store_features(stock_prof, store_txn_profile(txn))
+    checkpoint_root(features.sparkSession)
     scaled = store_features_scaled(features).orderBy("store_id").checkpoint()
     labels = relabel_by_smallest_store(fit_clusters(scaled, params))
     return (labels.join(stock_prof.select("store_id", "format_desc", "region"), "store_id")
             .select(*CLUSTER_COLUMNS))
 
 
-def segment_profile(stock: DataFrame, txn: DataFrame, cluster_map: DataFrame) -> DataFrame:
+def segment_profile(stock: DataFrame, txn: DataFrame, cluster_map: DataFrame,
+                    broadcast_map: bool = True) -> DataFrame:
     """Size each saved cluster by mapped stores, trading stores, stock rows and lines.
 
     Stores missing from the map, and lines without a store, fall into -1.
     Stock and lines are counted per store first, so only per-store rows meet
     the (small) map.
     """
-    m = F.broadcast(cluster_map.select("store_id", "store_cluster_id"))
+    m = cluster_map.select("store_id", "store_cluster_id")
+    m = F.broadcast(m) if broadcast_map else m
     mapped = cluster_map.groupBy("store_cluster_id").agg(F.count(F.lit(1)).alias("mapped_stores"))
     per_store_stock = (stock.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"))
                        .join(m, "store_id", "left")
@@ -218,11 +223,12 @@ def segment_profile(stock: DataFrame, txn: DataFrame, cluster_map: DataFrame) ->
           for c in ["mapped_stores", "trading_stores", "stock_rows", "txn_lines"]])
 
 
-def cluster_map_drift(saved_map: DataFrame, fitted: DataFrame) -> DataFrame:
+def cluster_map_drift(saved_map: DataFrame, fitted: DataFrame,
+                      broadcast_map: bool = True) -> DataFrame:
     """Stores per (saved cluster, fitted cluster); stores missing from the saved map are -1."""
     j = fitted.select("store_id", F.col("store_cluster_id").cast("long").alias("fitted_cluster_id"))
-    s = F.broadcast(saved_map.select("store_id",
-                                     F.col("store_cluster_id").alias("saved_cluster_id")))
+    s = saved_map.select("store_id", F.col("store_cluster_id").alias("saved_cluster_id"))
+    s = F.broadcast(s) if broadcast_map else s
     return (j.join(s, "store_id", "left")
             .withColumn("saved_cluster_id", F.coalesce("saved_cluster_id", F.lit(-1).cast("long")))
             .groupBy("saved_cluster_id", "fitted_cluster_id")

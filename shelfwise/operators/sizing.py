@@ -12,11 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import checkpoint_root
+from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
+
 # Default row bound for broadcasting an item-level table (a few tens of MB).
 ITEM_TABLE_BROADCAST_ROWS = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = ITEM_TABLE_BROADCAST_ROWS) -> DataFrame:
     """``df`` checkpointed, with a broadcast hint when it has at most ``max_rows`` rows."""
+    checkpoint_root(df.sparkSession)
     done = df.checkpoint()
     return F.broadcast(done) if done.count() <= max_rows else done
+
+
+def map_side(cmap: ClusterMap, df: DataFrame | None = None) -> DataFrame:
+    """A store-keyed table derived from the validated map, broadcast when the map is small.
+
+    The map has one row per store; its validated row count bounds ``df``.
+    """
+    side = cmap.df if df is None else df
+    return F.broadcast(side) if cmap.rows <= MAP_BROADCAST_ROWS else side

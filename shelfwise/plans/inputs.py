@@ -8,12 +8,11 @@ folder (``spark.checkpoint.dir``), which on a cluster is shared storage.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.session import checkpoint_root, new_work_dir
 from shelfwise.sources.feeds import table_path
 from shelfwise.sources.ingest import (
     ClusterMap,
@@ -31,6 +30,8 @@ ELASTICITY = "elasticity_coeffs"
 # Run date stamped on recommendations when a caller gives none.
 DEFAULT_CALENDAR_DATE = "2026-04-01"
 
+__all__ = ["Feeds", "Inputs", "checkpoint_root", "new_work_dir", "DEFAULT_CALENDAR_DATE"]
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -85,21 +86,3 @@ class Inputs:
         if self._elasticity is None:
             self._elasticity = load_elasticity(self.spark, self.feeds.elasticity)
         return self._elasticity
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is set."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
-
-
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A folder no earlier run used, under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/shelfwise/{name}-{uuid.uuid4().hex[:12]}"

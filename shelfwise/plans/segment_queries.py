@@ -9,7 +9,8 @@ from shelfwise.config import Segmentation
 from shelfwise.operators import scoring as sc
 from shelfwise.operators import segmentation as seg
 from shelfwise.plans.inputs import Inputs
-from shelfwise.sources.ingest import ClusterMap
+from shelfwise.session import checkpoint_root
+from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
 
 
 def store_stock_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,6 +45,7 @@ def store_features_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fitted_cluster_map(src: Inputs, params: Segmentation = Segmentation()) -> DataFrame:
     """Fresh store clusters, cut from their lineage so later stages reuse them."""
+    checkpoint_root(src.spark)
     return seg.store_clusters(src.stock(), src.txn(), params).checkpoint()
 
 
@@ -68,10 +70,14 @@ def kvi_scores_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores, stock rows and lines per saved cluster."""
     src = Inputs.in_folder(spark, tables_dir)
-    return seg.segment_profile(src.stock(), src.txn(), src.cluster_map().df)
+    cmap = src.cluster_map()
+    return seg.segment_profile(src.stock(), src.txn(), cmap.df,
+                               broadcast_map=cmap.rows <= MAP_BROADCAST_ROWS)
 
 
 def cluster_map_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores per (saved cluster, fitted cluster), to judge if saved elasticities still fit."""
     src = Inputs.in_folder(spark, tables_dir)
-    return seg.cluster_map_drift(src.cluster_map().df, fitted_cluster_map(src))
+    cmap = src.cluster_map()
+    return seg.cluster_map_drift(cmap.df, fitted_cluster_map(src),
+                                 broadcast_map=cmap.rows <= MAP_BROADCAST_ROWS)

@@ -5,15 +5,17 @@ than the cap is then limited when a similar full-price item sits in the same
 subclass and store, so a markdown does not cannibalise its siblings.
 
 The sibling test is an existence question over a price band. Instead of
-pairing rows, it sorts each (subclass, store) group by price once and keeps
-the nearest eligible price below and above every row with running extremes;
-the band test on those two prices decides. That is one sort per group and no
-pairs, however large the group.
+pairing rows, eligible prices are summarised per (subclass, store, price
+bucket) and each marked-down row checks the few buckets its band reaches;
+see ``with_sibling_test``. No pairs are formed and no (subclass, store)
+group, however large, is held by one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.config import InventoryRules
@@ -114,41 +116,71 @@ def sibling_candidates(stock: DataFrame) -> DataFrame:
             .select("subclass", "store_id", "item_id", _z("price").alias("price")))
 
 
+# Price buckets of the sibling test. Below 1 the band is absolute (+-0.15), so
+# buckets are 0.1 wide; from 1 up the band is relative (+-15%), so buckets grow
+# by a factor sqrt(1.15). A bucket is thus always narrower than the band.
+_LINEAR_WIDTH = 0.1
+_LINEAR_BUCKETS = 10
+_LOG_RATIO = math.log(1.15) / 2.0
+
+
+def price_bucket(x: Column) -> Column:
+    """Monotone bucket index of a price, narrower than the sibling band everywhere."""
+    return F.when(x < 1.0, F.floor(x / _LINEAR_WIDTH)).otherwise(
+        F.floor(F.log(x) / _LOG_RATIO) + _LINEAR_BUCKETS).cast("long")
+
+
 def with_sibling_test(triggers: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:
     """Add ``has_full_price_sibling`` to every trigger row.
 
     A sibling is a row of the same store and non-null subclass, another item,
     a non-zero price, an item marked down nowhere, and
     ``abs(sibling - price) / max(price, 1) <= band``. Only markdown rows can
-    be true. Because a marked-down item is never eligible, "another item"
-    holds by construction, and because the test is monotone in the distance,
-    the nearest eligible price on each side decides it. The marked item set is
-    bounded by the catalogue; it is materialised once and broadcast under a
-    row bound, which saves shuffling the stock by item.
+    be true; a marked-down item is never eligible, so "another item" holds by
+    construction.
+
+    Eligible prices are summarised per (subclass, store, price bucket) as a
+    count, minimum and maximum, with map-side partial aggregation. Buckets
+    are narrower than the band, so an eligible price in the row's own bucket
+    is always a sibling; in a bucket wholly below (above) the row's price the
+    nearest candidate is the bucket maximum (minimum), and the test is monotone
+    in the distance, so checking that one value is exact. Each markdown row
+    probes only the few buckets its band reaches: an equi-join with at most
+    one summary row per key, no pairs and no group held by one task.
     """
-    marked = checked_broadcast(markdown_items(triggers).withColumn("_marked", F.lit(True)))
-    t = triggers.join(marked, "item_id", "left")
-    eligible_price = F.when(
-        F.col("_marked").isNull() & (F.col("price") != 0.0)
-        & F.col("subclass").isNotNull() & F.col("store_id").isNotNull(),
-        F.col("price"))
-    t = t.withColumn("_elig", eligible_price)
-
-    group = Window.partitionBy("subclass", "store_id").orderBy("price")
-    below = group.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    above = group.rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    t = t.withColumns({"_near_lo": F.max("_elig").over(below),
-                       "_near_hi": F.min("_elig").over(above)})
-
-    denom = F.greatest(F.col("price"), F.lit(1.0))
+    marked = checked_broadcast(markdown_items(triggers))
+    keyed = F.col("subclass").isNotNull() & F.col("store_id").isNotNull()
+    price = F.col("price")
+
+    summary = (triggers.where(keyed & (price != 0.0))
+               .join(marked, "item_id", "left_anti")
+               .groupBy("subclass", "store_id", price_bucket(price).alias("_bucket"))
+               .agg(F.min("price").alias("_lo"), F.max("price").alias("_hi")))
+
+    is_markdown = F.col("inventory_flag") == MARKDOWN
+    reach = F.greatest(price, F.lit(1.0)) * rules.sibling_band
+    probes = triggers.where(is_markdown & keyed).select(
+        ROW_ORD, "subclass", "store_id", "price", price_bucket(price).alias("_own"),
+        F.explode(F.sequence(price_bucket(price - reach) - 1,
+                             price_bucket(price + reach) + 1)).alias("_bucket"))
 
     def within(q: Column) -> Column:
-        return F.coalesce(F.abs(q - F.col("price")) / denom <= rules.sibling_band, F.lit(False))
-
-    has = ((F.col("inventory_flag") == MARKDOWN) & F.col("subclass").isNotNull()
-           & (within(F.col("_near_lo")) | within(F.col("_near_hi"))))
-    return t.withColumn("has_full_price_sibling", has).drop(
-        "_marked", "_elig", "_near_lo", "_near_hi")
+        return F.abs(q - price) / F.greatest(price, F.lit(1.0)) <= rules.sibling_band
+
+    own, probe = F.col("_own"), F.col("_bucket")
+    hit = ((probe == own)
+           | ((probe < own) & within(F.col("_hi")))
+           | ((probe > own) & within(F.col("_lo"))))
+    found = (probes.join(summary, ["subclass", "store_id", "_bucket"])
+             .where(hit).select(ROW_ORD).distinct()
+             .withColumn("_found", F.lit(True)))
+
+    markdowns = (triggers.where(is_markdown).join(found, ROW_ORD, "left")
+                 .withColumn("has_full_price_sibling",
+                             F.coalesce(F.col("_found"), F.lit(False)) & keyed)
+                 .drop("_found"))
+    others = triggers.where(~is_markdown).withColumn("has_full_price_sibling", F.lit(False))
+    return markdowns.unionByName(others)
 
 
 def full_price_siblings(triggers: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:

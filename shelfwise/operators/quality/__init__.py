@@ -26,13 +26,14 @@ def stock_duplicate_keys(raw_stock: DataFrame) -> DataFrame:
     """(item, store) keys sent more than once, and how many distinct versions they have.
 
     ``raw_stock`` is the export with all its columns. Versions compare every
-    column as text, null equal to null. The stock is shuffled once by key;
-    both aggregations reuse that partitioning.
+    column as text, null equal to null. Identical copies are folded first,
+    with a map-side partial step, so even a key sent millions of times reaches
+    the per-key step as one row per distinct version.
     """
     cols = [c for c in raw_stock.columns if c != ROW_ORD]
-    by_key = raw_stock.select(*[F.col(f"`{c}`").cast("string").alias(c) if c != "LOCATION"
-                                else F.col(c) for c in cols]).repartition("ITEM", "LOCATION")
-    versions = by_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    as_text = raw_stock.select(*[F.col(f"`{c}`").cast("string").alias(c) if c != "LOCATION"
+                                 else F.col(c) for c in cols])
+    versions = as_text.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("ITEM", "LOCATION")
             .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("version_count"))
             .where(F.col("row_count") >= 2)

@@ -12,7 +12,7 @@ window partitioned by cluster would push all stock through a handful of tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.config import KviScoring
@@ -166,14 +166,13 @@ def with_scores(components: DataFrame, params: KviScoring = KviScoring()) -> Dat
 def first_per_key(df: DataFrame, keys: list[str], order_col: str = ROW_ORD) -> DataFrame:
     """Keep the first row of each key in feed order.
 
-    Keys are almost unique (a re-sent row is rare), so a map-side partial
-    aggregation would reduce nothing; one shuffle by key and a per-partition
-    sort is the cheapest exact form. The result stays partitioned and sorted
-    by the key, which the later join on the same key reuses.
+    ``min_by`` over the packed row is an aggregate with a map-side partial
+    step, so a key re-sent many times is folded inside each task before the
+    shuffle; no task ever holds all copies of a hot key.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col))
-    return (df.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    others = [c for c in df.columns if c not in keys]
+    packed = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_first")
+    return df.groupBy(*keys).agg(packed).select(*keys, "_first.*")
 
 
 def score_rows(stock: DataFrame, txn: DataFrame, cmap: ClusterMap,

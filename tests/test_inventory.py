@@ -107,3 +107,25 @@ def test_sort_form_agrees_with_pairwise_rule_on_random_groups(spark):
 def test_flags_keep_every_row_including_repeats(spark):
     rows = [{"ITEM": "SKU1"}, {"ITEM": "SKU1"}, {"ITEM": "SKU2", "SUBCLASS": None}]
     assert inv.inventory_flags(stock(spark, rows)).count() == 3
+
+
+def test_bucketed_test_agrees_with_pairwise_rule_at_band_edges(spark):
+    rng = random.Random(5)
+    rows = []
+    for g in range(40):
+        p = rng.choice([rng.uniform(-2, 1), rng.uniform(0.8, 1.3), rng.uniform(1, 500)])
+        reach = 0.15 * max(p, 1.0)
+        rows.append({"ITEM": f"M{g}", "LOCATION": 1, "SUBCLASS": f"G{g}", "lasted_price": repr(p),
+                     "DOH": "60", "Expected_DOH": "30", "Provision_status": "Discontinue"})
+        for j, q in enumerate([p + reach, p - reach, p + reach * 1.0000001,
+                               p - reach * 0.9999999, p + rng.uniform(-2, 2) * reach]):
+            rows.append({"ITEM": f"S{g}-{j}", "LOCATION": 1, "SUBCLASS": f"G{g}",
+                         "lasted_price": repr(q), "DOH": "10"})
+    trig = inv.inventory_triggers(stock(spark, rows))
+    got = {r["item_id"]: r["has_full_price_sibling"]
+           for r in inv.full_price_siblings(trig).collect()}
+    t = trig.select("item_id", "subclass", "price", "inventory_flag").toPandas()
+    for _, r in t[t.inventory_flag == "markdown"].iterrows():
+        c = t[(t.subclass == r.subclass) & (t.inventory_flag != "markdown") & (t.price != 0)]
+        want = bool(((c.price - r.price).abs() / max(r.price, 1.0) <= 0.15).any())
+        assert got[r.item_id] == want, (r.item_id, r.price)

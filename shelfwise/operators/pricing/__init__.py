@@ -65,11 +65,23 @@ def scored_flags(scores: DataFrame, flags: DataFrame) -> DataFrame:
     rows here (fan-out). A score without flags is ``ok`` with zeros.
     Extra columns of ``scores`` (elasticity, feed order) are carried along;
     the flags' feed order is kept as ``flag_ord``.
+
+    Written as an inner join plus the scores whose key has no flags (an
+    anti-join against the distinct flag keys), rather than one left join:
+    AQE can split a key that has very many flag rows across tasks in an inner
+    join, and the distinct keys fold repeated copies map-side.
     """
     f = flags.select("item_id", "store_id", "inventory_flag", "markdown_pct", "trigger_reason",
                      F.col("doh").alias("_flag_doh"), "expected_doh", "cost",
                      *([F.col(ROW_ORD).alias("flag_ord")] if ROW_ORD in flags.columns else []))
-    j = scores.drop("doh").join(f, ["item_id", "store_id"], "left")
+    s = scores.drop("doh")
+    matched = s.join(f, ["item_id", "store_id"], "inner")
+    flag_keys = flags.select("item_id", "store_id").distinct()
+    unmatched = s.join(flag_keys, ["item_id", "store_id"], "left_anti")
+    for name, dtype in f.dtypes:
+        if name not in ("item_id", "store_id"):
+            unmatched = unmatched.withColumn(name, F.lit(None).cast(dtype))
+    j = matched.unionByName(unmatched)
     return j.withColumns({
         "price": F.coalesce(F.col("price"), F.lit(0.0)),
         "kvi_score": F.coalesce(F.col("kvi_score"), F.lit(0.0)),

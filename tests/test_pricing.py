@@ -77,3 +77,23 @@ def test_no_priced_rows_keeps_the_columns(spark):
         pr.with_elasticity(scores, empty_elasticity(spark)), flags), "2026-04-01")
     out = pr.recommendation_columns(rows)
     assert out.columns == pr.RECOMMENDATION_COLUMNS and out.count() == 0
+
+
+def test_scored_flags_fan_out_and_defaults(spark):
+    scores = spark.createDataFrame(
+        [("A", "a", 1, 0, 60.0, "Traffic Driver", 5.0, 999.0),
+         ("B", "b", 1, None, None, None, None, 999.0)],
+        "item_id string, item_name string, store_id bigint, store_cluster_id bigint, "
+        "kvi_score double, kvi_tier string, price double, doh double")
+    flags = spark.createDataFrame(
+        [("A", 1, "markdown", 0.2, "zero_sales_risk", 3.0, 9.0, 1.0),
+         ("A", 1, "ok", 0.0, "", 4.0, 9.0, 1.0)],
+        "item_id string, store_id bigint, inventory_flag string, markdown_pct double, "
+        "trigger_reason string, doh double, expected_doh double, cost double")
+    rows = pr.scored_flags(scores, flags).select(*pr.SCORED_FLAG_COLUMNS).collect()
+    a = sorted((r["inventory_flag"], r["doh"]) for r in rows if r["item_id"] == "A")
+    assert a == [("markdown", 3.0), ("ok", 4.0)]
+    b = [r.asDict() for r in rows if r["item_id"] == "B"][0]
+    assert (b["inventory_flag"], b["markdown_pct"], b["trigger_reason"], b["doh"], b["cost"],
+            b["price"], b["kvi_score"], b["kvi_tier"], b["store_cluster_id"]) == \
+        ("ok", 0.0, "", 0.0, 0.0, 0.0, 0.0, "Background", -1)

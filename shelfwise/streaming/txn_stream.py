@@ -15,7 +15,8 @@ make a restart after a stop neither lose nor double-count anything:
   to a file sink, which commits each batch exactly once.
 * **Stateful lateness check.** ``applyInPandasWithState`` keeps, per store,
   the newest line time seen so far and sets aside lines older than that by
-  more than the allowed lateness.
+  more than the allowed lateness. Micro-batches are bounded in files, so one
+  call holds at most one batch's lines of one store.
 
 Every function that takes ``(spark, tables_dir)`` streams ``txn_lines``
 from that folder to completion (``availableNow``) under a fresh folder of the
@@ -306,7 +307,14 @@ def run_late_lines(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
     return spark.read.schema(LATE_DDL).parquet(paths.output)
 
 
+# Files per micro-batch of the lateness check: bounds how many lines of one
+# store a single grouped-state call holds, however large the feed.
+LATE_FILES_PER_TRIGGER = 16
+
+
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that arrived more than an hour behind newer lines of the same store."""
     paths = StreamPaths.under(new_work_dir(spark, "stream-late-lines"))
-    return run_late_lines(spark, line_stream(spark, tables_dir, "txn_lines.parquet"), paths)
+    stream = line_stream(spark, tables_dir, "txn_lines.parquet",
+                         max_files_per_trigger=LATE_FILES_PER_TRIGGER)
+    return run_late_lines(spark, stream, paths)

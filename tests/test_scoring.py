@@ -72,3 +72,16 @@ def test_item_without_sales_takes_defaults(spark):
     s = stock(spark, [{"ITEM": "X"}])
     comp = one(sc.kvi_components(s, txn(spark, []), cluster_map(spark, [(1, 0)])))
     assert (comp["purchase_freq"], comp["discount_rate"]) == (0.0, 0.5)
+
+
+def test_feed_order_spans_files_in_path_order(spark, tmp_path):
+    from builders import raw_stock
+    from shelfwise.sources.ingest import load_stock
+    folder = str(tmp_path / "stock.parquet")
+    first = raw_stock(spark, [{"ITEM": "X", "lasted_price": "1"}]).drop("row_ord")
+    second = raw_stock(spark, [{"ITEM": "X", "lasted_price": "2"}]).drop("row_ord")
+    first.coalesce(1).write.parquet(folder + "/part=a")
+    second.coalesce(1).write.parquet(folder + "/part=b")
+    s = load_stock(spark, folder)
+    scores = sc.kvi_scores(s, txn(spark, []), cluster_map(spark, [(1, 0)]))
+    assert one(scores, item_id="X")["price"] == 1.0

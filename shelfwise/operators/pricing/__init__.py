@@ -134,7 +134,8 @@ def with_components(df: DataFrame, params: Pricing = Pricing()) -> DataFrame:
     return df.withColumns({"p_demand": demand, "p_margin": margin, "p_category": category})
 
 
-def _weight(tier: Column, idx: int, params: Pricing) -> Column:
+def tier_weight(tier: Column, idx: int, params: Pricing = Pricing()) -> Column:
+    """Blend weight ``idx`` (0 demand, 1 margin, 2 category) of a tier; unknown tiers fall back."""
     fallback = params.tier_weights[FALLBACK_TIER][idx]
     expr = None
     for name, weights in params.tier_weights.items():
@@ -148,9 +149,9 @@ def _weight(tier: Column, idx: int, params: Pricing) -> Column:
 def with_blend(df: DataFrame, params: Pricing = Pricing()) -> DataFrame:
     """Tier-weighted sum of demand, margin and category prices, in that order."""
     tier = F.col("kvi_tier")
-    blended = (_weight(tier, 0, params) * F.col("p_demand")
-               + _weight(tier, 1, params) * F.col("p_margin")
-               + _weight(tier, 2, params) * F.col("p_category"))
+    blended = (tier_weight(tier, 0, params) * F.col("p_demand")
+               + tier_weight(tier, 1, params) * F.col("p_margin")
+               + tier_weight(tier, 2, params) * F.col("p_category"))
     return df.withColumn("blended", blended)
 
 

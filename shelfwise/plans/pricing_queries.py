@@ -211,6 +211,11 @@ def recommendation_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr_reports.recommendation_fanout(price_recommendations(spark, tables_dir))
 
 
+def recommendation_explain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal prices, weights, blend and deciding band edge behind each recommendation."""
+    return pr_reports.recommendation_explain(pricing_rows(Inputs.in_folder(spark, tables_dir)))
+
+
 def recommendation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of recommendations, fan-out included, as one row."""
     return price_recommendations(spark, tables_dir).agg(

@@ -97,3 +97,23 @@ def test_scored_flags_fan_out_and_defaults(spark):
     assert (b["inventory_flag"], b["markdown_pct"], b["trigger_reason"], b["doh"], b["cost"],
             b["price"], b["kvi_score"], b["kvi_tier"], b["store_cluster_id"]) == \
         ("ok", 0.0, "", 0.0, 0.0, 0.0, 0.0, "Background", -1)
+
+
+def test_explain_reconstructs_each_recommendation(spark, tables_small):
+    from shelfwise.functions.numbers import cents
+    from shelfwise.plans.pricing_queries import recommendation_explain
+    import pyspark.sql.functions as F
+    ex = recommendation_explain(spark, tables_small)
+    check = ex.select(
+        (F.abs(F.col("w_demand") * F.col("p_demand") + F.col("w_margin") * F.col("p_margin")
+               + F.col("w_category") * F.col("p_category") - F.col("blended")) < 1e-9)
+        .alias("blend_ok"),
+        (cents(F.when(F.col("clamped_to") == "lower", F.col("price_lower_bound"))
+               .when(F.col("clamped_to") == "upper", F.col("price_upper_bound"))
+               .otherwise(F.col("blended"))) == F.col("recommended_price")).alias("price_ok"),
+        (F.abs(F.col("w_demand") + F.col("w_margin") + F.col("w_category") - 1.0) < 1e-9)
+        .alias("weights_ok"))
+    bad = check.where(~(F.col("blend_ok") & F.col("price_ok") & F.col("weights_ok"))).count()
+    assert ex.count() > 0 and bad == 0
+    assert {r[0] for r in ex.select("clamped_to").distinct().collect()} <= {"lower", "upper",
+                                                                             "none"}

@@ -136,13 +136,28 @@ def apply_schema(df: DataFrame, columns: Mapping[str, T.DataType], feed: str,
     return df.select(*cols)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores.
+
+    A small feed (one file, one row group) scans as a single task, and every
+    stage up to the first shuffle would run on one core. Only such scans are
+    spread round-robin; a large feed already has many more splits than cores
+    and is left alone, so it pays no extra shuffle. Feed order is captured
+    before, so it is unaffected.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, path: str, columns: Mapping[str, T.DataType],
               feed: str, fmt: str | None = None,
               optional: set[str] | frozenset[str] = frozenset()) -> DataFrame:
     """Read a feed with its declared schema and its feed order."""
     fmt = feed_format(path, fmt)
     raw = with_row_ord(read_raw(spark, path, fmt), fmt)
-    return apply_schema(raw, columns, feed, optional)
+    return spread_small_scan(apply_schema(raw, columns, feed, optional))
 
 
 def read_stock_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

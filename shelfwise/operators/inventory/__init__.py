@@ -184,7 +184,7 @@ def with_sibling_test(triggers: DataFrame, rules: InventoryRules = InventoryRule
 
 
 def full_price_siblings(triggers: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:
-    """One row per markdown trigger row with its sibling verdict."""
+    """One row per markdown trigger row with the result of its sibling test."""
     return (with_sibling_test(triggers, rules)
             .where(F.col("inventory_flag") == MARKDOWN)
             .select("item_id", "store_id", "subclass", "price", "trigger_reason",

@@ -84,3 +84,37 @@ def test_cluster_map_validation(spark):
     with pytest.raises(ValueError, match="store_cluster_id"):
         validate_cluster_map(spark.createDataFrame([(1, None)],
                                                    "store_id bigint, store_cluster_id bigint"))
+
+
+def test_approximate_medians_stay_within_the_rank_allowance(spark, tables_small):
+    import math
+
+    from shelfwise.plans import segment_queries
+    from shelfwise.plans.inputs import Inputs
+    approx = segment_queries.store_profile_approx(spark, tables_small).toPandas()
+    exact = segment_queries.store_stock_profile(spark, tables_small).toPandas()
+    s = Inputs.in_folder(spark, tables_small).stock().select(
+        "store_id", "sales_365", "price").toPandas()
+    assert sorted(approx.store_id) == sorted(exact.store_id)
+    for col, med in [("sales_365", "median_daily_sales"), ("price", "median_price")]:
+        for _, r in approx.iterrows():
+            values = sorted(s.loc[(s.store_id == r.store_id) & s[col].notna(), col])
+            if not values:
+                assert r[med] is None or math.isnan(r[med])
+                continue
+            n = len(values)
+            allowed = math.ceil(0.01 * n)
+            centre = (n - 1) / 2
+            ranks = [i for i, v in enumerate(values) if v == r[med]]
+            assert ranks and min(abs(i - centre) for i in ranks) <= allowed + 0.5
+    keep = ["store_id", "format_desc", "region", "unique_items", "format_code"]
+    assert approx[keep].sort_values("store_id").reset_index(drop=True).equals(
+        exact[keep].sort_values("store_id").reset_index(drop=True))
+
+
+def test_cluster_map_drift_covers_every_stocked_store_once(spark, tables_small):
+    from shelfwise.plans import segment_queries
+    drift = segment_queries.cluster_map_drift(spark, tables_small).toPandas()
+    stores = segment_queries.store_stock_profile(spark, tables_small).count()
+    assert int(drift.stores.sum()) == stores
+    assert set(drift.fitted_cluster_id) <= set(range(5))

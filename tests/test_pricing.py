@@ -117,3 +117,20 @@ def test_explain_reconstructs_each_recommendation(spark, tables_small):
     assert ex.count() > 0 and bad == 0
     assert {r[0] for r in ex.select("clamped_to").distinct().collect()} <= {"lower", "upper",
                                                                              "none"}
+
+
+def test_recommendations_do_not_depend_on_partitioning(spark, tables_small):
+    from compare import assert_same_rows
+    from shelfwise.plans.pricing_queries import price_recommendations
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        few = price_recommendations(spark, tables_small).toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        assert_same_rows(price_recommendations(spark, tables_small), few)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)

@@ -2,9 +2,10 @@
 
 Tables keyed by item (and cluster) grow with the catalogue, not with sales
 or store count, but a catalogue can still be large. ``checked_broadcast``
-materialises such a table once with a reliable checkpoint (cutting its
-lineage, so every later reader shares one computation), counts it, and
-marks it for broadcast only under a row bound; above it the join shuffles.
+materialises such a table once as Parquet under the session's checkpoint
+folder (cutting its lineage, so every later reader shares one computation
+and a lost executor does not recompute it), counts it from the file footers,
+and marks it for broadcast only under a row bound; above it the join shuffles.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_root
+from shelfwise.session import new_work_dir
 from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
 
 # Default row bound for broadcasting an item-level table (a few tens of MB).
@@ -20,9 +21,11 @@ ITEM_TABLE_BROADCAST_ROWS = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = ITEM_TABLE_BROADCAST_ROWS) -> DataFrame:
-    """``df`` checkpointed, with a broadcast hint when it has at most ``max_rows`` rows."""
-    checkpoint_root(df.sparkSession)
-    done = df.checkpoint()
+    """``df`` materialised, with a broadcast hint when it has at most ``max_rows`` rows."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, "bounded")
+    df.write.parquet(path)
+    done = spark.read.parquet(path)
     return F.broadcast(done) if done.count() <= max_rows else done
 
 

@@ -74,3 +74,11 @@ def test_rerun_leaves_one_copy_of_the_date(spark, tables_small):
     assert first.count == second.count == second.recommendations.count()
     expected = pricing_queries.price_recommendations(spark, tables_small).count()
     assert second.count == expected
+
+
+def test_run_without_elasticity_source_uses_the_default(spark, tables_small):
+    feeds = Feeds.in_folder(tables_small)
+    run = jobs.run_daily(spark, Feeds(feeds.stock, feeds.txn, feeds.segments, None),
+                         tempfile.mkdtemp(prefix="run-"))
+    got = {r[0] for r in run.recommendations.select("elasticity_coeff").distinct().collect()}
+    assert run.count > 0 and got == {-1.2}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import Segmentation
 from shelfwise.functions.flags import format_code, is_loyalty
-from shelfwise.session import checkpoint_root
+from shelfwise.operators.sizing import materialise
 from shelfwise.sources.feeds import ROW_ORD
 
 FEATURES = ["format_code", "median_daily_sales", "median_price", "unique_items",
@@ -137,8 +137,8 @@ def fit_clusters(scaled: DataFrame, params: Segmentation = Segmentation(),
     assembled = VectorAssembler(inputCols=SCALED, outputCol="_features").transform(scaled)
     model = KMeans(k=k, seed=params.seed, maxIter=params.max_iter,
                    featuresCol="_features", predictionCol="cluster").fit(assembled)
-    checkpoint_root(scaled.sparkSession)
-    current = model.transform(assembled).select("store_id", *SCALED, "cluster").checkpoint()
+    current = materialise(model.transform(assembled).select("store_id", *SCALED, "cluster"),
+                          "store-clusters-step")
 
     for _ in range(max_refinements):
         centers = _centers(current, "cluster", k)
@@ -149,8 +149,8 @@ def fit_clusters(scaled: DataFrame, params: Segmentation = Segmentation(),
         changes = moved.where(F.col("_next") != F.col("cluster")).limit(1).count()
         if changes == 0:
             break
-        current = (moved.select("store_id", *SCALED, F.col("_next").alias("cluster"))
-                   .checkpoint())
+        current = materialise(moved.select("store_id", *SCALED, F.col("_next").alias("cluster")),
+                              "store-clusters-step")
     return current.select("store_id", "cluster")
 
 
@@ -163,9 +163,9 @@ def _reseed_empty(current: DataFrame, k: int) -> DataFrame:
     far = (current.join(F.broadcast(means), "cluster")
            .withColumn("_d", dist).orderBy(F.col("_d").desc(), "store_id")
            .select("store_id").first()["store_id"])
-    return (current.withColumn("cluster", F.when(F.col("store_id") == far, F.lit(free))
-                               .otherwise(F.col("cluster")))
-            .checkpoint())
+    return materialise(current.withColumn("cluster", F.when(F.col("store_id") == far, F.lit(free))
+                                          .otherwise(F.col("cluster"))),
+                       "store-clusters-step")
 
 
 def relabel_by_smallest_store(assigned: DataFrame) -> DataFrame:
@@ -186,8 +186,7 @@ def store_clusters(stock: DataFrame, txn: DataFrame,
     """Cluster every stocked store; returns store, cluster, format and region."""
     stock_prof = store_stock_profile(stock)
     features = store_features(stock_prof, store_txn_profile(txn))
-    checkpoint_root(features.sparkSession)
-    scaled = store_features_scaled(features).orderBy("store_id").checkpoint()
+    scaled = materialise(store_features_scaled(features).orderBy("store_id"), "store-features")
     labels = relabel_by_smallest_store(fit_clusters(scaled, params))
     return (labels.join(stock_prof.select("store_id", "format_desc", "region"), "store_id")
             .select(*CLUSTER_COLUMNS))

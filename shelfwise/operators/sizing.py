@@ -20,12 +20,21 @@ from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
 ITEM_TABLE_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = ITEM_TABLE_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised, with a broadcast hint when it has at most ``max_rows`` rows."""
+def materialise(df: DataFrame, name: str = "materialised") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Unlike ``checkpoint()``, which computes its input a second time to write
+    it, the input is computed once; readers after this point share the files.
+    """
     spark = df.sparkSession
-    path = new_work_dir(spark, "bounded")
+    path = new_work_dir(spark, name)
     df.write.parquet(path)
-    done = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = ITEM_TABLE_BROADCAST_ROWS) -> DataFrame:
+    """``df`` materialised, with a broadcast hint when it has at most ``max_rows`` rows."""
+    done = materialise(df, "bounded")
     return F.broadcast(done) if done.count() <= max_rows else done
 
 

@@ -9,7 +9,7 @@ from shelfwise.config import Segmentation
 from shelfwise.operators import scoring as sc
 from shelfwise.operators import segmentation as seg
 from shelfwise.plans.inputs import Inputs
-from shelfwise.session import checkpoint_root
+from shelfwise.operators.sizing import materialise
 from shelfwise.sources.ingest import MAP_BROADCAST_ROWS, ClusterMap
 
 
@@ -45,8 +45,7 @@ def store_features_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fitted_cluster_map(src: Inputs, params: Segmentation = Segmentation()) -> DataFrame:
     """Fresh store clusters, cut from their lineage so later stages reuse them."""
-    checkpoint_root(src.spark)
-    return seg.store_clusters(src.stock(), src.txn(), params).checkpoint()
+    return materialise(seg.store_clusters(src.stock(), src.txn(), params), "store-clusters")
 
 
 def store_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import Segmentation
 from shelfwise.functions.flags import format_code, is_loyalty
 from shelfwise.operators.sizing import materialise
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.feeds import ROW_ORD
 
 FEATURES = ["format_code", "median_daily_sales", "median_price", "unique_items",
@@ -137,8 +138,10 @@ def fit_clusters(scaled: DataFrame, params: Segmentation = Segmentation(),
     assembled = VectorAssembler(inputCols=SCALED, outputCol="_features").transform(scaled)
     model = KMeans(k=k, seed=params.seed, maxIter=params.max_iter,
                    featuresCol="_features", predictionCol="cluster").fit(assembled)
-    current = materialise(model.transform(assembled).select("store_id", *SCALED, "cluster"),
-                          "store-clusters-step")
+    # Steps are one row per store over already-written features: a checkpoint
+    # is cheaper here than writing and listing a table per step.
+    checkpoint_root(scaled.sparkSession)
+    current = model.transform(assembled).select("store_id", *SCALED, "cluster").checkpoint()
 
     for _ in range(max_refinements):
         centers = _centers(current, "cluster", k)
@@ -149,8 +152,8 @@ def fit_clusters(scaled: DataFrame, params: Segmentation = Segmentation(),
         changes = moved.where(F.col("_next") != F.col("cluster")).limit(1).count()
         if changes == 0:
             break
-        current = materialise(moved.select("store_id", *SCALED, F.col("_next").alias("cluster")),
-                              "store-clusters-step")
+        current = (moved.select("store_id", *SCALED, F.col("_next").alias("cluster"))
+                   .checkpoint())
     return current.select("store_id", "cluster")
 
 
@@ -163,9 +166,9 @@ def _reseed_empty(current: DataFrame, k: int) -> DataFrame:
     far = (current.join(F.broadcast(means), "cluster")
            .withColumn("_d", dist).orderBy(F.col("_d").desc(), "store_id")
            .select("store_id").first()["store_id"])
-    return materialise(current.withColumn("cluster", F.when(F.col("store_id") == far, F.lit(free))
-                                          .otherwise(F.col("cluster"))),
-                       "store-clusters-step")
+    return (current.withColumn("cluster", F.when(F.col("store_id") == far, F.lit(free))
+                               .otherwise(F.col("cluster")))
+            .checkpoint())
 
 
 def relabel_by_smallest_store(assigned: DataFrame) -> DataFrame:

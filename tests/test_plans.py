@@ -32,3 +32,11 @@ def test_scans_read_only_needed_columns(spark, tables_small):
     for ln in txn_scans:
         schema = ln.split("ReadSchema:")[1]
         assert "total_net_spend_amt" not in schema and "txn_ts" not in schema
+
+
+def test_inventory_flags_use_no_window(spark, tables_small):
+    # the sibling guard is a bucketed summary and probe; a window would hold a
+    # whole (subclass, store) group in one task
+    plan = _plan(pricing_queries.inventory_flags(spark, tables_small))
+    assert "Window" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
@@ -241,11 +241,12 @@ def region_links(texts: DataFrame, members: DataFrame, words: int, percent: int)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) per document.
+    """(doc_id, n_shingles, component_id, text_key, leads) per document.
 
     Two documents link when their shingle sets share at least ``percent``
     percent of their union; ``component_id`` is the least doc_id that links
-    reach. Null texts count as empty; empty ones link to nothing.
+    reach, and ``leads`` marks the document that bears it. Null texts count as
+    empty; empty ones link to nothing.
     """
     tables = WorkTables(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_key", F.xxhash64("text"))
@@ -264,17 +265,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
         F.col("root").alias("region"), "set", "holder.doc_id", "holder.text_key"), "members")
     roots = components(region_links(texts, members, words, percent))
 
-    # From sets back to documents: the least id of each set, then of each component.
-    least = rows.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
-    rooted = least.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    names = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select(
-        "set", "component_id")
-    result = rows.select("doc_id", "n_shingles", "set").join(names, "set", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"))
+    # From sets back to documents: the first holder of each set, then of each component.
+    holder = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = rows.filter("n_shingles > 0").groupBy("set").agg(F.min(holder).alias("first"))
+    rooted = first.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    names = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("leader")), "root").select("set", "leader")
+    empty = F.col("n_shingles") == 0
+    result = rows.select("doc_id", "text_key", "n_shingles", "set").join(names, "set", "left").select(
+        "doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("component_id"),
+        "text_key", (empty | (F.col("leader") == holder)).alias("leads"))
     return tables.finish(result)
 
 
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of every near-duplicate group, the one with the least id; rows without words all stay."""
+    leads = near_duplicate_groups(docs, words, percent).filter("leads").select(
+        F.col("doc_id").alias("lead_id"), F.col("text_key").alias("lead_key"), "n_shingles").distinct()
+    found = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(whole_text()).alias("text_key")).join(
+        leads, F.col("doc_id").eqNullSafe(F.col("lead_id")) & (F.col("text_key") == F.col("lead_key")))
+    # A row may stand in the table twice.
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy(F.xxhash64("row")))
+    return found.withColumn("copy", copy).filter("copy = 1 or n_shingles = 0").select("row.*")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, 90 percent shared."""
-    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90)
+    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id")

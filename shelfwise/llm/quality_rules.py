@@ -33,7 +33,8 @@ def language(docs: DataFrame) -> Column:
 
 def scored(docs: DataFrame) -> DataFrame:
     """Form counts and bits per character of every document (doc_id, lang, text)."""
-    texts = docs.select("doc_id", language(docs).alias("lang"), whole_text().alias("text"))
+    texts = docs.select("doc_id", language(docs).alias("lang"), F.xxhash64(whole_text()).alias("text_key"),
+                        whole_text().alias("text"))
     models = perplexity.fit(texts)
 
     def score(part: pa.RecordBatch, texts: list[str]) -> list:
@@ -67,6 +68,14 @@ def judged(docs: DataFrame) -> DataFrame:
         "kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
 
 
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rejected rows."""
+    # A verdict depends on text and language only.
+    rejected = judged(docs).filter(~F.col("kept")).select("text_key", "lang").distinct().alias("r")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(whole_text()).alias("text_key"), language(docs).alias("lang"))
+    return keyed.join(rejected, ["text_key", "lang"], "left_anti").select("row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form counts and verdict of every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm import bloom
 from shelfwise.llm.components import components
 from shelfwise.llm.text import whole_text, with_computed, word_bytes
 from shelfwise.session import WorkTables
@@ -220,8 +221,10 @@ def region_links(texts: DataFrame, members: DataFrame, words: int, percent: int)
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
         "region", F.least(own, other), F.greatest(own, other)))
     seats = members.join(sizes, "region").select("doc_id", "text_key", "set", pairs.alias("tasks"))
+    # Few texts are in a region: most others need not be shuffled to find that out.
+    wanted = bloom.probe(texts, "text_key", bloom.build(members, "text_key")).filter("maybe")
     seated = (
-        texts.alias("t").join(seats.alias("s"), F.col("t.doc_id").eqNullSafe(F.col("s.doc_id"))
+        wanted.alias("t").join(seats.alias("s"), F.col("t.doc_id").eqNullSafe(F.col("s.doc_id"))
                               & (F.col("t.text_key") == F.col("s.text_key")))
         .select("set", "text", F.explode("tasks").alias("task"))
         .repartition("task").sortWithinPartitions("task", "set"))
@@ -255,8 +258,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
         F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"),
         F.min(F.struct("doc_id", "text_key")).alias("holder"))
     signed = rows.select("set", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).filter("lo <> hi")
-    met = (signed.join(shared.select("signature"), "signature").distinct()
+    # One shuffle by signature both finds the signatures of several sets and brings their rows together.
+    together = Window.partitionBy("signature")
+    met = (signed.withColumns({"lo": F.min("set").over(together), "hi": F.max("set").over(together)})
+           .filter("lo <> hi").select("signature", "set").distinct()
            .join(sets.select("set", "n_shingles", "counts"), "set")
            .select("signature", "set", "n_shingles", "counts")
            .repartition("signature").sortWithinPartitions("signature", "set"))

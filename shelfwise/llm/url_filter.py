@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm import bloom
 from shelfwise.session import WorkTables
 
 
@@ -35,10 +36,6 @@ RULES = (
 )
 # Query parameters that name the visitor's way to the page, not the page.
 TRACKING = r"^(utm_[^=]*|ref|gclid|fbclid)(=.*)?$"
-BITS_PER_URL = 16
-BITS_SET = 4
-# 2^19 blocks are 8 MB of rows; a longer list only lets more URLs through to the exact join.
-MAX_BLOCKS = 1 << 19
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -77,19 +74,6 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) ->
     return reduce(lambda found, fit: found.when(*fit), fits[1:], F.when(*fits[0]))
 
 
-def _mask(spots: str) -> Column:
-    """The bits that a key sets in its block, from the hash in column ``spots``."""
-    one = "shiftleft(1L, cast(shiftright({0}, {1}) & 63 as int))"
-    return F.expr(" | ".join(one.format(spots, 12 * i) for i in range(BITS_SET)))
-
-
-def _hashed(df: DataFrame, blocks: int) -> DataFrame:
-    """``df`` with the block and the bits of its ``canonical`` URL."""
-    return (df.withColumn("spots", F.xxhash64("canonical", F.lit(1)))
-            .withColumn("block", F.pmod(F.xxhash64("canonical"), F.lit(blocks)))
-            .withColumn("mask", _mask("spots")).drop("spots"))
-
-
 def blocked_pages(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """``pages`` with ``listed`` true where its ``canonical`` URL is in the list.
 
@@ -98,14 +82,7 @@ def blocked_pages(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """
     tables = WorkTables(pages.sparkSession, "urls")
     urls = tables.save(listed.select("canonical").filter("canonical is not null").distinct(), "listed")
-    wanted = max(1, urls.count() * BITS_PER_URL // 64)
-    blocks = min(MAX_BLOCKS, 1 << (wanted - 1).bit_length())
-    # At most MAX_BLOCKS rows, whatever the length of the list: safe to broadcast.
-    bloom = _hashed(urls, blocks).groupBy("block").agg(F.bit_or("mask").alias("bits"))
-    probed = (_hashed(pages, blocks).join(F.broadcast(bloom), "block", "left")
-              .withColumn("maybe", F.coalesce(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"),
-                                              F.lit(False)))
-              .drop("block", "mask", "bits"))
+    probed = bloom.probe(pages, "canonical", bloom.build(urls, "canonical"))
     clear = probed.filter(~F.col("maybe")).withColumn("listed", F.lit(False))
     hits = (probed.filter("maybe").join(urls.withColumn("listed", F.lit(True)), "canonical", "left")
             .withColumn("listed", F.coalesce("listed", F.lit(False))))

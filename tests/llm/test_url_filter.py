@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm import bloom
 from shelfwise.llm import url_filter as urls
 
 CASES = [
@@ -47,7 +48,7 @@ def test_empty_list_and_empty_pages(spark, pages):
 
 def test_a_full_filter_only_costs_time(spark, monkeypatch):
     # One block for 500 listed URLs lets every URL through; the exact join still decides.
-    monkeypatch.setattr(urls, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
     pages = spark.range(1000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h.net/"), "id").alias("url"))
     odd = pages.filter("page_id % 2 = 1").select(urls.canonical(F.col("url")).alias("canonical"))
     got = urls.judge(pages, odd).filter("verdict = 'block'")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A decimal number as the stock export writes it: optional sign, digits with an
 # optional point (or a point and digits), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # 2**27 + 1, the splitting constant of Dekker's exact product.
 _SPLIT = 134217729.0

@@ -99,17 +99,12 @@ def store_features_scaled(features: DataFrame) -> DataFrame:
     return features.select("store_id", *cols)
 
 
-def _nearest(centers: list[list[float]]) -> Column:
-    """Index of the nearest center by squared Euclidean distance (first on ties)."""
-    dists = [sum(((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(SCALED)),
-                 F.lit(0.0)) for c in centers]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        better = dists[j] < best_d
-        best = F.when(better, F.lit(j)).otherwise(best)
-        best_d = F.when(better, dists[j]).otherwise(best_d)
-    return best
+def _nearest(centers: list[list[float]], label: str) -> Column:
+    """Index of the nearest center by squared Euclidean distance; on ties the present label stays."""
+    return F.array_min(F.array(*[
+        F.struct(sum(((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(SCALED)), F.lit(0.0)).alias("d"),
+                 (F.col(label) != j).alias("moves"), F.lit(j).alias("j"))
+        for j, c in enumerate(centers)])).getField("j")
 
 
 def _centers(assigned: DataFrame, label: str, k: int) -> list[list[float]] | None:
@@ -121,12 +116,13 @@ def _centers(assigned: DataFrame, label: str, k: int) -> list[list[float]] | Non
 
 
 def fit_clusters(scaled: DataFrame, params: Segmentation = Segmentation(),
-                 max_refinements: int = 100) -> DataFrame:
+                 max_refinements: int = 1_000) -> DataFrame:
     """Assign each store to one of ``k`` clusters; returns ``store_id, cluster``.
 
     MLlib k-means gives the starting grouping; Lloyd steps then move stores
     to their nearest cluster mean until nothing changes. Only the ``k``
-    cluster means travel to the driver between steps.
+    cluster means travel to the driver between steps. Raises ``RuntimeError``
+    if stores still move after ``max_refinements`` steps.
     """
     k = params.k
     n = scaled.count()
@@ -148,20 +144,21 @@ def fit_clusters(scaled: DataFrame, params: Segmentation = Segmentation(),
         if centers is None:
             current = _reseed_empty(current, k)
             continue
-        moved = current.withColumn("_next", _nearest(centers))
+        moved = current.withColumn("_next", _nearest(centers, "cluster"))
         changes = moved.where(F.col("_next") != F.col("cluster")).limit(1).count()
         if changes == 0:
-            break
+            return current.select("store_id", "cluster")
         current = (moved.select("store_id", *SCALED, F.col("_next").alias("cluster"))
                    .checkpoint())
-    return current.select("store_id", "cluster")
+    raise RuntimeError(f"store clustering still moves stores after {max_refinements} steps")
 
 
 def _reseed_empty(current: DataFrame, k: int) -> DataFrame:
-    """Give an unused label to the store farthest from its cluster's mean."""
+    """Give an unused label to the store farthest from its cluster's mean, never to a cluster's only store."""
     used = {r["cluster"] for r in current.select("cluster").distinct().collect()}
     free = min(set(range(k)) - used)
-    means = current.groupBy("cluster").agg(*[F.avg(z).alias(f"_m{z}") for z in SCALED])
+    means = current.groupBy("cluster").agg(
+        F.count("*").alias("_stores"), *[F.avg(z).alias(f"_m{z}") for z in SCALED]).where("_stores > 1")
     dist = sum(((F.col(z) - F.col(f"_m{z}")) ** 2 for z in SCALED), F.lit(0.0))
     far = (current.join(F.broadcast(means), "cluster")
            .withColumn("_d", dist).orderBy(F.col("_d").desc(), "store_id")

@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -76,6 +76,20 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                             F.col("_metadata.row_index").alias("row")))
 
 
+def table_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``txn_lines`` table as a stream, be it one file or a folder of part files.
+
+    A missing table is an error, since a stream of no files would end quietly without a row.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "txn_lines"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table at {path.toString()}")
+    if files.getFileStatus(path).isDirectory():
+        return line_stream(spark, path.toString(), max_files_per_trigger=max_files_per_trigger)
+    return line_stream(spark, tables_dir, path.getName(), max_files_per_trigger)
+
+
 def run_to_completion(stream: DataFrame, paths: StreamPaths,
                       batch_fn: Callable[[DataFrame, int], None] | None = None,
                       sink_format: str = "parquet") -> None:
@@ -148,7 +162,7 @@ def run_store_profile(spark: SparkSession, stream: DataFrame, paths: StreamPaths
 def store_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-store mean line spend, loyalty share and line count, kept current."""
     paths = StreamPaths.under(new_work_dir(spark, "stream-store-profile"))
-    return run_store_profile(spark, line_stream(spark, tables_dir, "txn_lines.parquet"), paths)
+    return run_store_profile(spark, table_stream(spark, tables_dir), paths)
 
 
 # ------------------------------------------------- item x cluster signals
@@ -189,7 +203,7 @@ def item_cluster_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase signals per item and saved store cluster, kept current."""
     cmap = load_cluster_map(spark, table_path(tables_dir, SEGMENTS))
     paths = StreamPaths.under(new_work_dir(spark, "stream-item-cluster"))
-    stream = line_stream(spark, tables_dir, "txn_lines.parquet")
+    stream = table_stream(spark, tables_dir)
     return run_item_cluster_signals(spark, stream, cmap, paths)
 
 
@@ -206,7 +220,7 @@ def run_dedup(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> Dat
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction line once, however often and however far apart it was sent."""
     paths = StreamPaths.under(new_work_dir(spark, "stream-dedup"))
-    return run_dedup(spark, line_stream(spark, tables_dir, "txn_lines.parquet"), paths)
+    return run_dedup(spark, table_stream(spark, tables_dir), paths)
 
 
 # ------------------------------------------------------ store-day spend
@@ -216,10 +230,15 @@ _DAY_PARTIAL_DDL = ("store_id bigint, day date, lines bigint, spend double, "
 _BASKET_DDL = "store_id bigint, day date, transaction_uid string"
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
 def _day_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = (batch.where(F.col("store_id").isNotNull())
-                 .withColumn("day", F.to_date(F.col("txn_ts"))))
+                 .withColumn("day", utc_day("txn_ts")))
         lines.persist()
         try:
             (lines.groupBy("store_id", "day")
@@ -258,7 +277,7 @@ def run_store_day_spend(spark: SparkSession, stream: DataFrame, paths: StreamPat
 def store_day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily lines, spend, loyalty lines and baskets per store, late lines included."""
     paths = StreamPaths.under(new_work_dir(spark, "stream-store-day"))
-    return run_store_day_spend(spark, line_stream(spark, tables_dir, "txn_lines.parquet"), paths)
+    return run_store_day_spend(spark, table_stream(spark, tables_dir), paths)
 
 
 # ----------------------------------------------------------- late lines
@@ -277,6 +296,8 @@ def _late_splitter(allowed_seconds: float):
         pdf = pdf.sort_values(["arrival_file", "arrival_row"], kind="stable")
         ts = pd.to_datetime(pdf["txn_ts"], utc=True).dt.tz_convert(None)
         us = (ts - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
+        if us.isna().all():
+            return
         prior = us.cummax().shift(1)
         if state.exists:
             before = int(state.get[0])
@@ -315,6 +336,5 @@ LATE_FILES_PER_TRIGGER = 16
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that arrived more than an hour behind newer lines of the same store."""
     paths = StreamPaths.under(new_work_dir(spark, "stream-late-lines"))
-    stream = line_stream(spark, tables_dir, "txn_lines.parquet",
-                         max_files_per_trigger=LATE_FILES_PER_TRIGGER)
+    stream = table_stream(spark, tables_dir, LATE_FILES_PER_TRIGGER)
     return run_late_lines(spark, stream, paths)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from builders import stock, txn
 from shelfwise.config import Segmentation
@@ -118,3 +119,9 @@ def test_cluster_map_drift_covers_every_stocked_store_once(spark, tables_small):
     stores = segment_queries.store_stock_profile(spark, tables_small).count()
     assert int(drift.stores.sum()) == stores
     assert set(drift.fitted_cluster_id) <= set(range(5))
+
+
+def test_equal_stores_use_every_label(spark):
+    equal = spark.range(6).select(F.col("id").alias("store_id"), *[F.lit(0.0).alias(z) for z in seg.SCALED])
+    got = seg.fit_clusters(equal, Segmentation(k=3))
+    assert got.select("cluster").distinct().count() == 3

@@ -7,6 +7,7 @@ import tempfile
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from compare import assert_same_rows
 from shelfwise.streaming import reference_sql as stream_sql
@@ -71,3 +72,12 @@ def test_late_lines_are_older_than_newer_lines_of_their_store(spark, tables_smal
     assert len(late) > 0
     assert (late.lateness_seconds > ts.DEFAULT_ALLOWED_LATENESS_SECONDS).all()
     assert (late.newest_seen_ts > late.txn_ts).all()
+
+
+def test_folder_table_streams_like_one_file(spark, tables_small, tmp_path):
+    lines = spark.read.parquet(f"{tables_small}/txn_lines.parquet")
+    lines.repartition(4).write.parquet(f"{tmp_path}/txn_lines.parquet")
+    key = lambda df: sorted((r.store_id, str(r.day), r.lines, r.baskets) for r in df.collect() if r.day)
+    assert key(ts.store_day_spend(spark, str(tmp_path))) == key(ts.store_day_spend(spark, tables_small))
+    with pytest.raises(FileNotFoundError):
+        ts.store_day_spend(spark, f"{tmp_path}/missing")

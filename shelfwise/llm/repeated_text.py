@@ -7,8 +7,8 @@ one for some 18 bytes of text. Equal strings have equal least grams and meet
 in the same bucket. Buckets are sorted one at a time:
 
 * a run that an earlier document has in full is settled by its hash alone;
-* where only the gram agrees, a match begins or ends inside the run, and its
-  single strings are looked up the same way in a second, much smaller sort.
+* where only the gram agrees, a match may begin or end inside the run, and its
+  text is sent to be compared string by string in a second, much smaller sort.
 
 Tasks settle repeats among their own documents first, so that a passage found
 in a third of all documents sends one row per task to its bucket.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ BASE_INVERSE = pow(BASE, -1, 2**64)
 # Rows a task gathers before it settles repeats among them.
 GATHERED = 3_000_000
 BUCKETS_PER_PARTITION = 4
+# What a bucket can say of a run; the last is a possible part of a match whose gram very many documents share.
+PART, FULL, CROWDED = 0, 1, 2
+CROWD = 2_000
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -98,7 +102,7 @@ def _values(planes: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
 
 
-def file_runs(buckets: int):
+def file_runs(buckets: int, gathered: int):
     """From (doc, text), packed runs per bucket: grams, runs and documents.
 
     Runs that repeat among the documents of one task go on as settled, in any bucket.
@@ -130,7 +134,7 @@ def file_runs(buckets: int):
                 if s.count:
                     rows.append((s.grams, s.runs, np.full(len(s.runs), doc, np.int64)))
                     held += len(s.runs)
-                if held > GATHERED:
+                if held > gathered:
                     yield pack(rows)
                     rows, held = [], 0
         if rows:
@@ -139,11 +143,11 @@ def file_runs(buckets: int):
     return run
 
 
-def settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def settle_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Per bucket, the runs of each document that an earlier one has in full, or perhaps in part."""
-    def rows(docs: np.ndarray, runs: np.ndarray, full: np.ndarray) -> pa.RecordBatch:
+    def rows(docs: np.ndarray, runs: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(runs.view(np.int64)), pa.array(full)], names=["doc", "run", "full"])
+            [pa.array(docs), pa.array(runs.view(np.int64)), pa.array(state.astype(np.int8))], names=["doc", "run", "state"])
 
     for table, starts in whole_groups(batches, "bucket"):
         for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
@@ -152,7 +156,7 @@ def settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, k in enumerate(known):
                 if k:
                     docs_of = _values(docs[i], np.int64)
-                    yield rows(docs_of, _values(runs[i], np.uint64), np.ones(len(docs_of), bool))
+                    yield rows(docs_of, _values(runs[i], np.uint64), np.full(len(docs_of), FULL))
             if not open_:
                 continue
             g, r = (np.concatenate([_values(x[i], np.uint64) for i in open_]) for x in (grams, runs))
@@ -160,90 +164,134 @@ def settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order, first = _first_of(r, d)
             g, r, d = g[order], r[order], d[order]
             full = d > first
-            # Runs with a gram that several documents share, but not in full, may match in part.
+            # Different runs of several documents with one gram may match in part.
             by_gram = np.lexsort((d, g))
             at = np.flatnonzero(np.concatenate([[True], np.diff(g[by_gram]) != 0]))
-            several = np.repeat(np.minimum.reduceat(d[by_gram], at) != np.maximum.reduceat(d[by_gram], at),
-                                np.diff(np.append(at, len(g))))
-            shared = np.zeros(len(g), bool)
-            shared[by_gram] = several
-            one_run = np.repeat(np.minimum.reduceat(r[by_gram], at) == np.maximum.reduceat(r[by_gram], at),
-                                np.diff(np.append(at, len(g))))
-            alone = np.zeros(len(g), bool)
-            alone[by_gram] = one_run
-            told = full | (shared & ~alone)
-            yield rows(d[told], r[told], full[told])
-
-
-def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From documents with told runs, repeated stretches (settled) and single strings still to be looked up."""
-    names = ["key", "doc", "text_key", "start", "stop", "settled"]
+            rows_of = np.diff(np.append(at, len(g)))
+            differ = [np.minimum.reduceat(x[by_gram], at) != np.maximum.reduceat(x[by_gram], at) for x in (d, r)]
+            state = np.full(len(g), -1)
+            state[by_gram] = np.repeat(np.where(differ[0] & differ[1], np.where(rows_of > most, CROWDED, PART), -1), rows_of)
+            state[full] = FULL
+            told = state >= 0
+            yield rows(d[told], r[told], state[told])
 
-    def pack(rows: list[tuple]) -> pa.RecordBatch:
-        keys, docs, texts, starts = (np.concatenate(x) for x in zip(*rows))
+
+STRETCH = "doc long, text_key long, start long, stop long"
+
+
+def look_up(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """From documents with told runs, repeated stretches (settled) and text still to be compared.
+
+    The latter is a run's content under its gram, or in a crowd each string
+    under its own hash, where repeats within the task are settled at once.
+    """
+    names = ["key", "doc", "text_key", "start", "stop", "settled", "content"]
+
+    def rows(keys, doc, text_key, starts, stops, settled, content=None) -> pa.RecordBatch:
+        n = len(starts)
+        every = lambda x: x if isinstance(x, np.ndarray) else np.full(n, x)
+        return pa.RecordBatch.from_arrays([
+            pa.array(every(keys).view(np.int64)), pa.array(every(doc)), pa.array(every(text_key)), pa.array(starts),
+            pa.array(stops), pa.array(every(settled)), pa.array(content or [None] * n, pa.binary())], names=names)
+
+    def crowd(gathered: list[tuple]) -> pa.RecordBatch:
+        keys, docs, texts, starts = (np.concatenate(x) for x in zip(*gathered))
         order, first = _first_of(keys, docs)
         keys, docs, texts, starts = keys[order], docs[order], texts[order], starts[order]
-        settled = docs > first
-        keys = np.where(settled, mix(docs.view(np.uint64)), keys)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            keys.view(np.int64), docs, texts, starts, starts + STRING_BYTES, settled)], names=names)
+        return rows(np.where(docs > first, mix(docs.view(np.uint64)), keys), docs, texts, starts,
+                    starts + STRING_BYTES, docs > first)
 
-    rows, held = [], 0
+    gathered, held = [], 0
     for batch in batches:
-        for i in range(batch.num_rows):
-            told = batch.column("told")[i].as_py()
-            if not told:
-                continue
+        told = batch.column("told")
+        cuts = np.concatenate([[0], np.cumsum(told.value_lengths().fill_null(0).to_numpy())])
+        told = told.flatten()
+        told_runs, told_states = (told.field(f).to_numpy() for f in ("run", "state"))
+        for i in np.flatnonzero(np.diff(cuts)):
             doc, text_key = batch.column("doc")[i].as_py(), batch.column("text_key")[i].as_py()
-            s = Strings(batch.column("text")[i].as_py().encode("utf-8", "surrogatepass"))
+            raw = batch.column("text")[i].as_py().encode("utf-8", "surrogatepass")
+            s = Strings(raw)
             if not s.count:
                 continue
-            full = np.isin(s.runs.view(np.int64), [t["run"] for t in told if t["full"]])
-            if full.any():
-                n = int(full.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    np.full(n, hash((doc, text_key)), np.int64), np.full(n, doc, np.int64), np.full(n, text_key, np.int64),
-                    s.starts[full], s.ends[full] - 1 + STRING_BYTES, np.ones(n, bool))], names=names)
-            part = np.isin(s.runs.view(np.int64), [t["run"] for t in told if not t["full"]]) & ~full
-            lengths = (s.ends - s.starts)[part]
-            if len(lengths):
-                at = np.repeat(s.starts[part] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                rows.append((s.strings(at), np.full(len(at), doc, np.int64), np.full(len(at), text_key, np.int64), at))
+            runs, states = told_runs[cuts[i]:cuts[i + 1]], told_states[cuts[i]:cuts[i + 1]]
+            is_ = [np.isin(s.runs.view(np.int64), runs[states == state]) for state in (PART, FULL, CROWDED)]
+            stops = s.ends - 1 + STRING_BYTES
+            if is_[FULL].any():
+                # Neighbouring runs make one stretch.
+                full = np.concatenate([[False], is_[FULL], [False]])
+                begin, end = np.flatnonzero(full[1:-1] & ~full[:-2]), np.flatnonzero(full[1:-1] & ~full[2:])
+                yield rows(np.uint64(text_key % 2**64), doc, text_key, s.starts[begin], stops[end], True)
+            part = is_[PART] & ~is_[FULL]
+            if part.any():
+                yield rows(s.grams[part], doc, text_key, s.starts[part], stops[part], False,
+                           [raw[a:b] for a, b in zip(s.starts[part], stops[part])])
+            part = is_[CROWDED] & ~is_[FULL] & ~part
+            if part.any():
+                at = _each(s.starts[part], (s.ends - s.starts)[part])
+                gathered.append((s.strings(at), np.full(len(at), doc), np.full(len(at), text_key), at))
                 held += len(at)
-            if held > GATHERED:
-                yield pack(rows)
-                rows, held = [], 0
-    if rows:
-        yield pack(rows)
+            if held > most:
+                yield crowd(gathered)
+                gathered, held = [], 0
+    if gathered:
+        yield crowd(gathered)
+
+
+def _each(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its length."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 def settle_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of text that an earlier document holds."""
-    for table, starts in whole_groups(batches, "key"):
-        docs = table.column("doc").to_numpy()
+    names = ["doc", "text_key", "start", "stop"]
+    for table, _ in whole_groups(batches, "key"):
         known = table.column("settled").to_numpy()
-        # Settled rows share keys only by chance; they must not count as holders of a string.
-        holder = np.where(known, np.iinfo(np.int64).max, docs)
-        first = np.repeat(np.minimum.reduceat(holder, starts), np.diff(np.append(starts, len(docs))))
-        told = table.filter(pa.array(known | (docs > first)))
-        yield from told.select(["doc", "text_key", "start", "stop"]).to_batches()
-
-
-def repeated_stretches(texts: DataFrame) -> DataFrame:
+        yield from table.filter(pa.array(known)).select(names).to_batches()
+        table = table.filter(pa.array(~known))
+        if not table.num_rows:
+            continue
+        keys, docs, texts, starts, stops = (table.column(c).to_numpy() for c in ("key", *names))
+        content = table.column("content").to_pylist()
+        given = np.array([c is not None for c in content])
+        # All strings of all contents, side by side; single strings have their hash already.
+        lengths = np.where(given, stops - starts - STRING_BYTES + 1, 1)
+        row = np.repeat(np.arange(len(keys)), lengths)
+        inside = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        hashes = keys.view(np.uint64)[row]
+        if given.any():
+            joined = Strings(b"".join(c for c in content if c is not None))
+            sizes = np.where(given, stops - starts, 0)
+            at = (np.cumsum(sizes) - sizes)[row] + inside
+            own = given[row]
+            hashes[own] = mix(hashes[own] + joined.strings(at[own]))
+        order, first = _first_of(hashes, docs[row])
+        repeats = np.zeros(len(row), bool)
+        repeats[order] = docs[row][order] > first
+        # Neighbouring strings make one stretch.
+        follows = repeats & np.concatenate([[False], repeats[:-1] & (row[1:] == row[:-1])])
+        begin = np.flatnonzero(repeats & ~follows)
+        end = np.flatnonzero(repeats & ~np.append(follows[1:], False))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+            docs[row[begin]], texts[row[begin]], starts[row[begin]] + inside[begin],
+            starts[row[end]] + inside[end] + STRING_BYTES)], names=names)
+
+
+def repeated_stretches(texts: DataFrame, gathered: int = GATHERED, crowd: int = CROWD) -> DataFrame:
     """(doc, text_key, start, stop) in bytes of repeats, which may overlap, from ``texts`` (doc, text, text_key)."""
     buckets = BUCKETS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filed = texts.select("doc", "text").mapInArrow(
-        file_runs(buckets), "bucket long, settled boolean, grams binary, runs binary, docs binary")
+        file_runs(buckets, gathered), "bucket long, settled boolean, grams binary, runs binary, docs binary")
     told = (filed.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(settle_runs, "doc long, run long, full boolean")
-            .groupBy("doc").agg(F.collect_list(F.struct("run", "full")).alias("told")))
+            .mapInArrow(partial(settle_runs, most=crowd), "doc long, run long, state byte")
+            .groupBy("doc").agg(F.collect_list(F.struct("run", "state")).alias("told")))
     found = texts.join(told, "doc", "left").select("doc", "text", "text_key", "told").mapInArrow(
-        look_up, "key long, doc long, text_key long, start long, stop long, settled boolean")
+        partial(look_up, most=gathered), "key long, doc long, text_key long, start long, stop long, settled boolean, content binary")
     return found.repartition("key").sortWithinPartitions("key").mapInArrow(
-        settle_strings, "doc long, text_key long, start long, stop long")
+        settle_strings, STRETCH)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, gathered: int = GATHERED, crowd: int = CROWD) -> DataFrame:
     """What is left of each document: (doc_id, kept binary, n_bytes, n_removed, n_spans).
 
     A byte goes if it lies in a 50-byte string that also starts in a document
@@ -253,7 +301,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), whole_text().alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
-    stretches = repeated_stretches(texts).groupBy("doc").agg(
+    stretches = repeated_stretches(texts, gathered, crowd).groupBy("doc").agg(
         F.collect_list(F.struct("text_key", "start", "stop")).alias("stretches"))
 
     def cut():

@@ -5,8 +5,6 @@ from __future__ import annotations
 import hashlib
 import random
 
-import pytest
-
 from shelfwise.llm import repeated_text
 
 
@@ -34,12 +32,17 @@ def check(spark, docs, tables) -> None:
     assert got == plain({r.doc_id: r.text for r in docs.collect()})
 
 
-@pytest.mark.parametrize("gathered", [3_000_000, 500])
-def test_corpus(spark, tables_small, tmp_path, monkeypatch, gathered):
-    monkeypatch.setattr(repeated_text, "GATHERED", gathered)
+def test_corpus(spark, tables_small, tmp_path):
     check(spark, spark.read.parquet(f"{tables_small}/documents.parquet").repartition(5), tmp_path)
 
 
+def test_crowds_and_small_gatherings(spark, tables_small):
+    docs = spark.read.parquet(f"{tables_small}/documents.parquet")
+    want = plain({r.doc_id: r.text for r in docs.collect()})
+    got = repeated_text.without_repeats(docs.repartition(5), gathered=500, crowd=3).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in got} == want
+
+
 def test_overlaps_and_limits(spark, docs_of, tmp_path):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdé ", k=rng.randrange(1, 9)))

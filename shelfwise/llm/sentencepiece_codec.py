@@ -142,7 +142,7 @@ def decoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with ``text`` restored from ``pieces``, which stay."""
     @F.pandas_udf("string")
     def restore(pieces):
-        return pieces.map(lambda ids: decode(vocabulary, ids))
+        return pieces.map(lambda ids: decode(vocabulary, ids.tolist()))
 
     return docs.withColumn("text", restore("pieces"))
 

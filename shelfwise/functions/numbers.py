@@ -25,10 +25,12 @@ def num(c: str | Column) -> Column:
     """Text read as a decimal number; null, empty, ``NaN`` and junk become null.
 
     Surrounding spaces are ignored. Only plain decimal text is accepted, so
-    ``1,234.50``, ``NA`` or ``#N/A`` are missing rather than an error.
+    ``1,234.50``, ``NA`` or ``#N/A`` are missing rather than an error, as is
+    a number too large for a double (``1e999``).
     """
     t = F.trim(_col(c).cast("string"))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def num_or(c: str | Column, default: float) -> Column:
@@ -48,9 +50,9 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def is_bad_number(c: str | Column) -> Column:
-    """True when text is present, non-blank and not a decimal number (``NaN`` included)."""
+    """True when text is present and non-blank, yet ``num`` finds no number in it."""
     t = F.trim(_col(c).cast("string"))
-    return t.isNotNull() & (t != "") & ~t.rlike(DECIMAL_TEXT)
+    return t.isNotNull() & (t != "") & num(t).isNull()
 
 
 def round_half_even_2(x: str | Column) -> Column:

@@ -45,9 +45,10 @@ def bad_number_columns(raw_stock: DataFrame) -> DataFrame:
     """Every raw stock row with ``bad_columns``: its number fields holding non-numbers.
 
     A field is bad when its text is present, not blank and not a decimal
-    number; ``NaN`` is bad. Names are listed in ascending order.
+    number; ``NaN`` is bad. Names are listed in ascending order. A column the
+    export lacks has no bad fields.
     """
-    names = sorted(STOCK_NUMBERS)
+    names = sorted(STOCK_NUMBERS.keys() & set(raw_stock.columns))
     flagged = F.filter(F.array(*[F.when(is_bad_number(F.col(f"`{c}`")), F.lit(c))
                                  for c in names]),
                        lambda x: x.isNotNull())

@@ -120,7 +120,7 @@ def kvi_scoring_job(spark: SparkSession, stock_path: str, txn_path: str, map_pat
 
 def inventory_rules_job(spark: SparkSession, stock_path: str, flags_out: str) -> DataFrame:
     """Flag every stock row and write the flags table."""
-    flags = inv.inventory_flags(load_stock(spark, stock_path))
+    flags = inv.inventory_flags(load_stock(spark, stock_path, required=inv.STOCK_NEEDED))
     sinks.write_parquet_replace(flags, flags_out)
     return spark.read.parquet(flags_out)
 
@@ -192,7 +192,7 @@ def recommendations_db_append(spark: SparkSession, tables_dir: str) -> DataFrame
 def publish_recommendations(spark: SparkSession, recs: DataFrame, history_path: str,
                             calendar_date: str) -> DataFrame:
     """Replace one date's rows in the history folder; returns that date's published rows."""
-    sinks.publish_date(recs.where(F.col("calendar_date") == calendar_date), history_path)
+    sinks.publish_date(recs, history_path, calendar_date)
     return sinks.read_published(spark, history_path, pr.RECOMMENDATION_DDL,
                                 calendar_date).select(*pr.RECOMMENDATION_COLUMNS)
 

@@ -43,9 +43,10 @@ STOCK_COLUMNS: dict[str, T.DataType] = {
     "Provision_status": T.StringType(),
     "incident_zoh": T.StringType(),
 }
-# Stock columns a job may do without: they default to "not perishable",
-# "no status" and "no incident".
-STOCK_OPTIONAL = {"PERISHABLE_FLAG", "Provision_status", "incident_zoh"}
+# Stock columns every job may do without: rule inputs that default to "not
+# perishable", "no status" and "no incident", and descriptions.
+STOCK_OPTIONAL = frozenset({"PERISHABLE_FLAG", "Provision_status", "incident_zoh", "ITEM_NAME",
+                            "DIVISION_NAME", "DEPARTMENT_NAME", "SECTION_NAME"})
 
 TXN_COLUMNS: dict[str, T.DataType] = {
     "tpnd": T.StringType(),
@@ -57,6 +58,9 @@ TXN_COLUMNS: dict[str, T.DataType] = {
     "txn_ts": T.TimestampType(),
 }
 
+# Only the streams use the time of a line.
+TXN_OPTIONAL = frozenset({"txn_ts"})
+
 SEGMENT_COLUMNS: dict[str, T.DataType] = {
     "store_id": T.LongType(),
     "store_cluster_id": T.LongType(),
@@ -112,6 +116,15 @@ def with_row_ord(df: DataFrame, fmt: str) -> DataFrame:
     return df.withColumn(ROW_ORD, ord_col)
 
 
+def whole_number(src: Column, source_type: T.DataType) -> Column:
+    """An id as a whole number, also where an export wrote ``101.0``; null when it is none."""
+    if isinstance(source_type, (T.FloatType, T.DoubleType)):
+        return F.when(src == F.floor(src), src.try_cast("long"))
+    if isinstance(source_type, T.StringType):
+        return F.regexp_replace(F.trim(src), r"\.0*\z", "").try_cast("long")
+    return src.try_cast("long")
+
+
 def apply_schema(df: DataFrame, columns: Mapping[str, T.DataType], feed: str,
                  optional: set[str] | frozenset[str] = frozenset(),
                  keep: tuple[str, ...] = (ROW_ORD,)) -> DataFrame:
@@ -128,46 +141,63 @@ def apply_schema(df: DataFrame, columns: Mapping[str, T.DataType], feed: str,
     for name, dtype in columns.items():
         if name in present:
             src = F.col(f"`{name}`")
-            cols.append((src if df.schema[name].dataType == dtype
-                         else src.try_cast(dtype)).alias(name))
+            sent = df.schema[name].dataType
+            if sent != dtype:
+                src = whole_number(src, sent) if dtype == T.LongType() else src.try_cast(dtype)
+            cols.append(src.alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     cols += [F.col(k) for k in keep if k in present]
     return df.select(*cols)
 
 
+# A scan with so many splits (1 GB at Spark's default split size) is large enough as it is.
+SMALL_SCAN_SPLITS = 8
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session has cores.
+    """Spread a scan of few splits over the session's cores.
 
     A small feed (one file, one row group) scans as a single task, and every
     stage up to the first shuffle would run on one core. Only such scans are
-    spread round-robin; a large feed already has many more splits than cores
-    and is left alone, so it pays no extra shuffle. Feed order is captured
-    before, so it is unaffected.
+    spread round-robin; a larger feed is left alone however many cores there
+    are, so it pays no extra shuffle. Feed order is captured before, so it is
+    unaffected.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SCAN_SPLITS):
         return df.repartition(cores)
     return df
 
 
 def read_feed(spark: SparkSession, path: str, columns: Mapping[str, T.DataType],
               feed: str, fmt: str | None = None,
-              optional: set[str] | frozenset[str] = frozenset()) -> DataFrame:
-    """Read a feed with its declared schema and its feed order."""
+              optional: set[str] | frozenset[str] = frozenset(), **options: str) -> DataFrame:
+    """Read a feed with its declared schema and its feed order.
+
+    ``options`` go to Spark's reader. ``multiLine="true"`` reads quoted line
+    breaks in CSV text; a file is then no longer split between tasks.
+    """
     fmt = feed_format(path, fmt)
-    raw = with_row_ord(read_raw(spark, path, fmt), fmt)
+    raw = with_row_ord(read_raw(spark, path, fmt, **options), fmt)
     return spread_small_scan(apply_schema(raw, columns, feed, optional))
 
 
-def read_stock_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Raw stock export with declared column names and types plus ``row_ord``."""
-    return read_feed(spark, path, STOCK_COLUMNS, "stock", fmt, STOCK_OPTIONAL)
+def read_stock_raw(spark: SparkSession, path: str, fmt: str | None = None,
+                   required: frozenset[str] = STOCK_COLUMNS.keys() - STOCK_OPTIONAL,
+                   **options: str) -> DataFrame:
+    """Raw stock export with declared column names and types plus ``row_ord``.
+
+    ``required`` names the columns that must be there; others may be absent.
+    """
+    return read_feed(spark, path, STOCK_COLUMNS, "stock", fmt, STOCK_COLUMNS.keys() - required,
+                     **options)
 
 
-def read_txn_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_txn_raw(spark: SparkSession, path: str, fmt: str | None = None,
+                 **options: str) -> DataFrame:
     """Raw transaction lines with declared column names and types plus ``row_ord``."""
-    return read_feed(spark, path, TXN_COLUMNS, "transactions", fmt)
+    return read_feed(spark, path, TXN_COLUMNS, "transactions", fmt, TXN_OPTIONAL, **options)
 
 
 def table_path(tables_dir: str, name: str) -> str:

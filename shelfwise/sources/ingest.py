@@ -94,14 +94,14 @@ def typed_txn(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_stock(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read and type the stock export."""
-    return typed_stock(read_stock_raw(spark, path, fmt))
+def load_stock(spark: SparkSession, path: str, fmt: str | None = None, **options) -> DataFrame:
+    """Read and type the stock export; ``options`` as for ``read_stock_raw``."""
+    return typed_stock(read_stock_raw(spark, path, fmt, **options))
 
 
-def load_txn(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read and type the transaction lines."""
-    return typed_txn(read_txn_raw(spark, path, fmt))
+def load_txn(spark: SparkSession, path: str, fmt: str | None = None, **options) -> DataFrame:
+    """Read and type the transaction lines; ``options`` as for ``read_txn_raw``."""
+    return typed_txn(read_txn_raw(spark, path, fmt, **options))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,9 @@ import tempfile
 
 import pytest
 
+from builders import raw_stock
 from compare import assert_same_rows
+from shelfwise.operators.inventory import STOCK_NEEDED
 from shelfwise.plans import feed_queries, jobs, pricing_queries
 from shelfwise.plans.inputs import Feeds
 from shelfwise.sources.ingest import load_stock, load_txn
@@ -82,3 +84,23 @@ def test_run_without_elasticity_source_uses_the_default(spark, tables_small):
                          tempfile.mkdtemp(prefix="run-"))
     got = {r[0] for r in run.recommendations.select("elasticity_coeff").distinct().collect()}
     assert run.count > 0 and got == {-1.2}
+
+
+def test_feeds_of_a_spreadsheet_export(spark, tmp_path):
+    """Store ids with a decimal point, line breaks in names, and only the needed columns."""
+    header = sorted(STOCK_NEEDED)
+    values = {"ITEM": "tea", "LOCATION": "101.0", "SUBCLASS": '"Black\ntea"', "DOH": "3"}
+    stock_csv, lines_csv = tmp_path / "stock.csv", tmp_path / "lines.csv"
+    stock_csv.write_text(",".join(header) + "\n" + ",".join(values.get(c, "5") for c in header) + "\n")
+    lines_csv.write_text("tpnd,store_id,transaction_uid,discount_amt,cc_flag,total_net_spend_amt\n"
+                         "tea,101.0,1,0,cc,2.5\ntea,101.5,2,0,cc,2.5\n")
+    row = load_stock(spark, str(stock_csv), required=STOCK_NEEDED, multiLine="true").collect()
+    assert [(r["store_id"], r["subclass"], r["item_name"]) for r in row] == [(101, "Black\ntea", None)]
+    assert [r["store_id"] for r in load_txn(spark, str(lines_csv)).collect()] == [101, None]
+
+
+def test_quarantine_without_the_incident_column(spark, tmp_path):
+    path = str(tmp_path / "stock.parquet")
+    raw_stock(spark, [{"DOH": "soon"}, {"DOH": "1e999"}, {}]).drop("incident_zoh", "row_ord").write.parquet(path)
+    bad = jobs.stock_quarantine_job(spark, path, str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert [r["bad_columns"] for r in bad.collect()] == [["DOH"], ["DOH"]]

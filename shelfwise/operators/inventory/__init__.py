@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.config import InventoryRules
@@ -31,6 +31,11 @@ CAPPED_SUFFIX = "|cannibal_capped"
 
 TRIGGER_COLUMNS = ["item_id", "store_id", "subclass", "price", "velocity_trend",
                    "inventory_flag", "markdown_pct", "trigger_reason"]
+# Columns of the stock export without which the rules cannot run.
+STOCK_NEEDED = frozenset({
+    "ITEM", "LOCATION", "SUBCLASS", "lasted_price", "AVAIL_STOCK_Cost_Value", "AVG_DAILY_SALES_365",
+    "AVG_DAILY_SALES_13WK", "DOH", "Expected_DOH", "AVAIL_STOCK_VOLUME", "SOH_On_Order_QTY",
+    "SHELFLIFEDUR"})
 FLAG_COLUMNS = ["item_id", "store_id", "inventory_flag", "markdown_pct", "trigger_reason",
                 "velocity_trend", "doh", "expected_doh", "cost"]
 
@@ -116,18 +121,25 @@ def sibling_candidates(stock: DataFrame) -> DataFrame:
             .select("subclass", "store_id", "item_id", _z("price").alias("price")))
 
 
-# Price buckets of the sibling test. Below 1 the band is absolute (+-0.15), so
-# buckets are 0.1 wide; from 1 up the band is relative (+-15%), so buckets grow
-# by a factor sqrt(1.15). A bucket is thus always narrower than the band.
-_LINEAR_WIDTH = 0.1
-_LINEAR_BUCKETS = 10
-_LOG_RATIO = math.log(1.15) / 2.0
+def price_bucket(x: Column, band: float) -> Column:
+    """Monotone bucket index of a price, narrower than the sibling band everywhere.
+
+    Below 1 the band is absolute, so buckets are two thirds of it wide; from 1
+    up it is relative, so buckets grow by a factor ``sqrt(1 + band)``.
+    """
+    if band <= 0:
+        raise ValueError("the sibling band must be above 0")
+    width = band * 2 / 3
+    return F.when(x < 1.0, F.floor(x / width)).otherwise(
+        F.floor(F.log(x) / (math.log1p(band) / 2)) + math.ceil(1 / width)).cast("long")
 
 
-def price_bucket(x: Column) -> Column:
-    """Monotone bucket index of a price, narrower than the sibling band everywhere."""
-    return F.when(x < 1.0, F.floor(x / _LINEAR_WIDTH)).otherwise(
-        F.floor(F.log(x) / _LOG_RATIO) + _LINEAR_BUCKETS).cast("long")
+def full_price_rows(triggers: DataFrame) -> DataFrame:
+    """Rows that can be a sibling: a known item marked down nowhere, with a price, subclass and store."""
+    named = (F.col("item_id").isNotNull() & F.col("subclass").isNotNull()
+             & F.col("store_id").isNotNull() & (F.col("price") != 0.0))
+    return triggers.where(named).join(checked_broadcast(markdown_items(triggers)), "item_id",
+                                      "left_anti")
 
 
 def with_sibling_test(triggers: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:
@@ -148,21 +160,23 @@ def with_sibling_test(triggers: DataFrame, rules: InventoryRules = InventoryRule
     probes only the few buckets its band reaches: an equi-join with at most
     one summary row per key, no pairs and no group held by one task.
     """
-    marked = checked_broadcast(markdown_items(triggers))
     keyed = F.col("subclass").isNotNull() & F.col("store_id").isNotNull()
     price = F.col("price")
 
-    summary = (triggers.where(keyed & (price != 0.0))
-               .join(marked, "item_id", "left_anti")
-               .groupBy("subclass", "store_id", price_bucket(price).alias("_bucket"))
+    def bucket(x: Column) -> Column:
+        return price_bucket(x, rules.sibling_band)
+
+    summary = (full_price_rows(triggers)
+               .groupBy("subclass", "store_id", bucket(price).alias("_bucket"))
                .agg(F.min("price").alias("_lo"), F.max("price").alias("_hi")))
 
+    # A row without an item id cannot tell whether a sibling is another item.
     is_markdown = F.col("inventory_flag") == MARKDOWN
     reach = F.greatest(price, F.lit(1.0)) * rules.sibling_band
-    probes = triggers.where(is_markdown & keyed).select(
-        ROW_ORD, "subclass", "store_id", "price", price_bucket(price).alias("_own"),
-        F.explode(F.sequence(price_bucket(price - reach) - 1,
-                             price_bucket(price + reach) + 1)).alias("_bucket"))
+    probes = triggers.where(is_markdown & keyed & F.col("item_id").isNotNull()).select(
+        ROW_ORD, "subclass", "store_id", "price", bucket(price).alias("_own"),
+        F.explode(F.sequence(bucket(price - reach) - 1,
+                             bucket(price + reach) + 1)).alias("_bucket"))
 
     def within(q: Column) -> Column:
         return F.abs(q - price) / F.greatest(price, F.lit(1.0)) <= rules.sibling_band
@@ -206,6 +220,36 @@ def inventory_flag_rows(stock: DataFrame, rules: InventoryRules = InventoryRules
     return apply_sibling_cap(with_sibling_test(inventory_triggers(stock, rules), rules), rules)
 
 
+def markdown_cap_source(stock: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:
+    """For each capped markdown, the nearest full-price sibling price at or below and at or above its own.
+
+    Prices are reduced to the distinct ones of each subclass and store before
+    they are put in order, so copies of a price and repeated rows cost nothing.
+    A side without a sibling inside the band is null.
+    """
+    key = ["subclass", "store_id", "price"]
+    triggers = inventory_triggers(stock, rules)
+    capped = apply_sibling_cap(with_sibling_test(triggers, rules), rules).where(
+        F.col("trigger_reason").endswith(CAPPED_SUFFIX))
+    offers = full_price_rows(triggers).select(*key, F.col("price").alias("_offer"))
+    prices = offers.unionByName(capped.select(*key), allowMissingColumns=True).groupBy(*key).agg(
+        F.max("_offer").alias("_offer"))
+    by_price = Window.partitionBy("subclass", "store_id").orderBy("price")
+    below = by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    above = by_price.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    price = F.col("price")
+
+    def in_band(q: Column) -> Column:
+        return F.when(F.abs(q - price) / F.greatest(price, F.lit(1.0)) <= rules.sibling_band, q)
+
+    nearest = prices.select(
+        *key, in_band(F.last("_offer", ignorenulls=True).over(below)).alias("lower_sibling_price"),
+        in_band(F.first("_offer", ignorenulls=True).over(above)).alias("upper_sibling_price"))
+    return capped.join(nearest, key).select(
+        "item_id", "store_id", "subclass", "trigger_reason", "price", "lower_sibling_price",
+        "upper_sibling_price")
+
+
 def inventory_flags(stock: DataFrame, rules: InventoryRules = InventoryRules()) -> DataFrame:
     """Final flag, markdown depth and reason per stock row; row count is kept."""
     return inventory_flag_rows(stock, rules).select(*FLAG_COLUMNS)

@@ -105,3 +105,17 @@ REPLENISH_HOLDS_SQL = (
     f"WITH {INVENTORY_CTES} SELECT item_id, store_id, doh, avail_stock FROM flags "
     "WHERE inventory_flag = 'hold'"
 )
+
+MARKDOWN_CAP_SOURCE_SQL = f"""
+WITH {INVENTORY_CTES},
+offers AS (SELECT * FROM cand WHERE price <> 0e0 AND item_id NOT IN (SELECT item_id FROM mk)),
+capped AS (SELECT *, row_number() OVER () AS n FROM flags
+           WHERE ends_with(trigger_reason, '|cannibal_capped'))
+SELECT any_value(c.item_id) AS item_id, any_value(c.store_id) AS store_id,
+       any_value(c.subclass) AS subclass, any_value(c.trigger_reason) AS trigger_reason,
+       any_value(c.price) AS price, max(o.price) FILTER (o.price <= c.price) AS lower_sibling_price,
+       min(o.price) FILTER (o.price >= c.price) AS upper_sibling_price
+FROM capped c JOIN offers o ON o.store_id = c.store_id AND o.subclass = c.subclass
+    AND o.item_id <> c.item_id AND abs(o.price - c.price) / greatest(c.price, 1e0) <= 0.15e0
+GROUP BY c.n
+"""

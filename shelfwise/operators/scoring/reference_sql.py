@@ -121,3 +121,17 @@ ELASTICITY_COVERAGE_SQL = (
     "CAST(sum(CASE WHEN listed AND elasticity IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_rows "
     "FROM lk GROUP BY store_cluster_id"
 )
+
+KVI_TIER_MOVES_SQL = """
+WITH dates AS (SELECT DISTINCT calendar_date AS d FROM recommendation_history ORDER BY d DESC LIMIT 2),
+best AS (
+    SELECT calendar_date AS d, item, location, kvi_tier AS tier,
+           CASE WHEN isnan(kvi_score) THEN NULL ELSE kvi_score END AS score
+    FROM recommendation_history WHERE kvi_tier IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY calendar_date, item, location ORDER BY score DESC NULLS LAST, tier DESC) = 1)
+SELECT t.item, t.location, f.tier AS from_tier, t.tier AS to_tier,
+       f.score AS from_score, t.score AS to_score
+FROM best f JOIN best t USING (item, location)
+WHERE f.d = (SELECT min(d) FROM dates) AND t.d = (SELECT max(d) FROM dates) AND f.tier <> t.tier
+"""

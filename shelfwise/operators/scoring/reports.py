@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.flags import is_legacy_kvi
+from shelfwise.functions.numbers import nan_to_null
 
 
 def kvi_tier_mix(scores: DataFrame) -> DataFrame:
@@ -45,3 +46,28 @@ def elasticity_coverage(lookup: DataFrame) -> DataFrame:
                  F.sum(listed.cast("long")).alias("listed_rows"),
                  F.sum((listed & F.col("elasticity_coeff").isNull()).cast("long"))
                  .alias("null_rows")))
+
+
+def kvi_tier_moves(history: DataFrame, from_date: str | None = None,
+                   to_date: str | None = None) -> DataFrame:
+    """Items whose KVI tier differs between two published dates, by default the latest two.
+
+    Of several rows for an item, store and date the one with the highest score
+    counts (a missing score lowest, ties to the last tier by name). Items
+    published on one date only, and rows without a tier, have not moved.
+    """
+    if from_date is None or to_date is None:
+        dates = [r[0] for r in history.select("calendar_date").where("calendar_date is not null")
+                 .distinct().orderBy(F.desc("calendar_date")).limit(2).collect()]
+        # With fewer than two dates both ends are equal or null, and nothing has moved.
+        from_date = from_date or (dates[-1] if dates else None)
+        to_date = to_date or (dates[0] if dates else None)
+    date = F.col("calendar_date")
+    ranked = F.struct(nan_to_null("kvi_score").alias("score"), F.col("kvi_tier").alias("tier"))
+    best = (history.where(date.isin(from_date, to_date) & F.col("kvi_tier").isNotNull())
+            .groupBy("item", "location")
+            .agg(F.max(F.when(date == F.lit(from_date), ranked)).alias("f"),
+                 F.max(F.when(date == F.lit(to_date), ranked)).alias("t")))
+    return best.where(F.col("f.tier") != F.col("t.tier")).select(
+        "item", "location", F.col("f.tier").alias("from_tier"), F.col("t.tier").alias("to_tier"),
+        F.col("f.score").alias("from_score"), F.col("t.score").alias("to_score"))

@@ -1,7 +1,8 @@
 """Batch queries over a tables folder: inventory, scoring and pricing.
 
 Each function takes a Spark session and the folder holding the feeds and
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+returns a DataFrame. Building a pricing query already checks the store map and
+the elasticity source, and writes the bounded tables its joins share.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from shelfwise.operators.inventory import reports as inv_reports
 from shelfwise.operators.pricing import reports as pr_reports
 from shelfwise.operators.scoring import reports as sc_reports
 from shelfwise.plans.inputs import DEFAULT_CALENDAR_DATE, Inputs
-from shelfwise.sources.feeds import ROW_ORD
+from shelfwise.sources.feeds import ROW_ORD, table_path
 from shelfwise.sources.ingest import ClusterMap
 
 
@@ -67,6 +68,11 @@ def cannibal_guard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv_reports.cannibal_guard_summary(inventory_flags(spark, tables_dir))
 
 
+def markdown_cap_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per capped markdown, the nearest full-price sibling price on each side."""
+    return inv.markdown_cap_source(Inputs.in_folder(spark, tables_dir).stock())
+
+
 def replenish_holds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows held at price because stock is about to run out."""
     rows = inv.inventory_flag_rows(Inputs.in_folder(spark, tables_dir).stock())
@@ -109,6 +115,12 @@ def super_kvi_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc_reports.super_kvi_list(kvi_scores(spark, tables_dir))
 
 
+def kvi_tier_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items whose KVI tier changed between the two latest published dates."""
+    history = spark.read.parquet(table_path(tables_dir, "recommendation_history"))
+    return sc_reports.kvi_tier_moves(history)
+
+
 def legacy_kvi_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy static KVI list against the dynamic tiers."""
     src = Inputs.in_folder(spark, tables_dir)

@@ -10,12 +10,12 @@ from shelfwise.sources.feeds import ROW_ORD, STOCK_COLUMNS, TXN_COLUMNS
 from shelfwise.sources.ingest import typed_stock, typed_txn
 
 STOCK_DEFAULTS = {
-    "ITEM": "SKU1", "ITEM_NAME": "Test", "LOCATION": 1, "FORMAT_DESC": "SUPERMARKET",
-    "region": "North", "DIVISION_NAME": "D", "DEPARTMENT_NAME": "P", "SECTION_NAME": "S",
-    "SUBCLASS": "SUB1", "lasted_price": "100", "AVAIL_STOCK_Cost_Value": "60",
-    "AVG_DAILY_SALES_365": "10", "AVG_DAILY_SALES_13WK": "10", "Unique_Customer": "10",
-    "TOP300_KVI": "N", "DOH": "20", "Expected_DOH": "30", "AVAIL_STOCK_VOLUME": "100",
-    "SOH_On_Order_QTY": "0", "SHELFLIFEDUR": "7", "PERISHABLE_FLAG": "0",
+    "ITEM": "P-100", "ITEM_NAME": "Oat biscuits 300 g", "LOCATION": 1, "FORMAT_DESC": "SUPERMARKET",
+    "region": "Coast", "DIVISION_NAME": "Grocery", "DEPARTMENT_NAME": "Snacks",
+    "SECTION_NAME": "Biscuits", "SUBCLASS": "Plain biscuits", "lasted_price": "40",
+    "AVAIL_STOCK_Cost_Value": "25", "AVG_DAILY_SALES_365": "4", "AVG_DAILY_SALES_13WK": "5",
+    "Unique_Customer": "35", "TOP300_KVI": "N", "DOH": "18", "Expected_DOH": "24",
+    "AVAIL_STOCK_VOLUME": "70", "SOH_On_Order_QTY": "12", "SHELFLIFEDUR": "200", "PERISHABLE_FLAG": "0",
     "Provision_status": "Current", "incident_zoh": "0",
 }
 

@@ -9,7 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = ["stock_snapshot", "txn_lines", "store_segments", "elasticity_coeffs"]
+FEED_TABLES = ["stock_snapshot", "txn_lines", "store_segments", "elasticity_coeffs",
+               "recommendation_history"]
 
 
 def data_root() -> str:

@@ -25,24 +25,24 @@ def test_csv_keeps_leading_zeros_and_last_row_wins(spark):
     path = os.path.join(d, "coeffs.csv")
     with open(path, "w") as fh:
         fh.write("tpnd,store_cluster_id,elasticity_coeff\n"
-                 "SKU1,0,-1.5\nSKU2,1,-0.8\n0123,2,-2.0\nSKU1,0,-1.7\nSKU2,1,\n")
+                 "tea,3,-0.9\nsalt,1,-0.2\n0077,4,-2.6\ntea,3,-1.1\nsalt,1,\n")
     got = _rows(load_elasticity(spark, path))
-    assert got == {("SKU1", 0): -1.7, ("SKU2", 1): None, ("0123", 2): -2.0}
+    assert got == {("tea", 3): -1.1, ("salt", 1): None, ("0077", 4): -2.6}
 
 
 def test_parquet_source_and_nan_as_null(spark):
     d = tempfile.mkdtemp(prefix="elasticity-")
     path = os.path.join(d, "coeffs.parquet")
-    spark.createDataFrame([("SKU3", 2, -2.1), ("SKU4", 0, float("nan"))],
+    spark.createDataFrame([("jam", 5, -1.9), ("oil", 1, float("nan"))],
                           "tpnd string, store_cluster_id bigint, elasticity_coeff double"
                           ).write.parquet(path)
-    assert _rows(load_elasticity(spark, path)) == {("SKU3", 2): -2.1, ("SKU4", 0): None}
+    assert _rows(load_elasticity(spark, path)) == {("jam", 5): -1.9, ("oil", 1): None}
 
 
 def test_missing_column_is_named(spark):
     d = tempfile.mkdtemp(prefix="elasticity-")
     path = os.path.join(d, "coeffs.parquet")
-    spark.createDataFrame([("SKU3", 2)], "tpnd string, store_cluster_id bigint").write.parquet(path)
+    spark.createDataFrame([("jam", 5)], "tpnd string, store_cluster_id bigint").write.parquet(path)
     with pytest.raises(ValueError, match="elasticity_coeff"):
         load_elasticity(spark, path)
 
@@ -50,7 +50,7 @@ def test_missing_column_is_named(spark):
 def test_null_cluster_is_an_error(spark):
     d = tempfile.mkdtemp(prefix="elasticity-")
     path = os.path.join(d, "coeffs.parquet")
-    spark.createDataFrame([("SKU3", None, -1.0)],
+    spark.createDataFrame([("jam", None, -1.9)],
                           "tpnd string, store_cluster_id bigint, elasticity_coeff double"
                           ).write.parquet(path)
     with pytest.raises(ValueError, match="store_cluster_id"):

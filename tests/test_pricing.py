@@ -6,20 +6,20 @@ from shelfwise.operators import pricing as pr
 from shelfwise.sources.ingest import empty_elasticity
 
 SCORES = [  # item, score, tier, price
-    ("A", 90.0, "Super KVI", 100.0),
-    ("B", 60.0, "Traffic Driver", 50.0),
-    ("C", 30.0, "Background", 20.0),
-    ("D", 5.0, "Long-tail", 10.0),
-    ("E", 40.0, None, 10.0),
-    ("F", 40.0, "Background", 0.0),
+    ("milk", 100.0, "Super KVI", 2.0),
+    ("oil", 80.0, "Traffic Driver", 12.0),
+    ("jam", 50.0, "Background", 4.0),
+    ("salt", 0.0, "Long-tail", 1.0),
+    ("soap", 35.0, None, 5.0),
+    ("sample", 35.0, "Background", 0.0),
 ]
 FLAGS = [  # item, flag, depth, reason, doh, expected doh, cost
-    ("A", "ok", 0.0, "", 15.0, 20.0, 60.0),
-    ("B", "markdown", 0.15, "perishable_overstock", 5.0, 10.0, 30.0),
-    ("C", "ok", 0.0, "", 20.0, 20.0, 10.0),
-    ("D", "ok", 0.0, "", 30.0, 20.0, 5.0),
-    ("E", "hold", 0.0, "replenish_signal", 3.0, 20.0, 50.0),
-    ("F", "ok", 0.0, "", 1.0, 1.0, 1.0),
+    ("milk", "ok", 0.0, "", 2.0, 3.0, 1.5),
+    ("oil", "hold", 0.0, "replenish_signal", 4.0, 10.0, 11.0),
+    ("jam", "markdown", 0.10, "seasonal_ramp_down", 60.0, 46.0, 2.0),
+    ("salt", "markdown", 0.30, "clearance", 50.0, 20.0, 0.0),
+    ("soap", "ok", 0.0, "", 9.0, 14.0, 3.0),
+    ("sample", "ok", 0.0, "", 9.0, 14.0, 0.5),
 ]
 
 
@@ -39,8 +39,10 @@ def _recommend(spark, elasticity=None):
 
 def test_bands_and_recommended_prices(spark):
     got = _recommend(spark)
-    expected = {"A": (97.0, 101.5, 100.0), "B": (44.0, 53.0, 46.62), "C": (15.8, 22.1, 20.0),
-                "D": (7.15, 11.43, 9.96)}
+    # oil: 0.45 * 12.24 + 0.37 * 13.20 + 0.18 * 12 = 12.55, above its band
+    # jam: 0.24 * 3.60 + 0.53 * 4 + 0.23 * 3.92; salt: 0.20 * 0.82 + 0.58 * 1 + 0.22 * 0.98
+    expected = {"milk": (2.0, 2.0, 2.0), "oil": (11.28, 12.36, 12.36), "jam": (3.4, 4.3, 3.89),
+                "salt": (0.7, 1.15, 0.96)}
     for item, (lo, hi, rec) in expected.items():
         r = got[item]
         assert (r["price_lower_bound"], r["price_upper_bound"], r["recommended_price"]) == \
@@ -50,19 +52,19 @@ def test_bands_and_recommended_prices(spark):
 
 def test_unpriced_rows_get_no_recommendation_and_null_tier_is_background(spark):
     got = _recommend(spark)
-    assert "F" not in got
-    assert got["E"]["kvi_tier"] == "Background"
-    assert got["E"]["price_lower_bound"] <= got["E"]["recommended_price"] \
-        <= got["E"]["price_upper_bound"]
+    assert "sample" not in got
+    assert got["soap"]["kvi_tier"] == "Background"
+    assert got["soap"]["price_lower_bound"] <= got["soap"]["recommended_price"] \
+        <= got["soap"]["price_upper_bound"]
 
 
 def test_listed_null_elasticity_leaves_markdown_uncapped(spark):
-    el = spark.createDataFrame([("B", 0, None)],
+    el = spark.createDataFrame([("salt", 0, None)],
                                "item_id string, store_cluster_id bigint, elasticity_coeff double")
-    got = _recommend(spark, el)["B"]
+    got = _recommend(spark, el)["salt"]
     assert got["elasticity_coeff"] is None
-    # demand 50 * 0.85 uncapped, same as the capped value at -1.2; still inside the band
-    assert got["recommended_price"] == 46.62
+    # the demand price is 0.70 instead of 0.82
+    assert got["recommended_price"] == 0.94
 
 
 def test_no_priced_rows_keeps_the_columns(spark):

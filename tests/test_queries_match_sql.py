@@ -39,12 +39,14 @@ CASES = [
     (pricing_queries.markdown_candidates, inventory_sql.MARKDOWN_CANDIDATES_SQL),
     (pricing_queries.markdown_summary_by_reason, inventory_sql.MARKDOWN_SUMMARY_BY_REASON_SQL),
     (pricing_queries.cannibal_guard_summary, inventory_sql.CANNIBAL_GUARD_SUMMARY_SQL),
+    (pricing_queries.markdown_cap_source, inventory_sql.MARKDOWN_CAP_SOURCE_SQL),
     (pricing_queries.replenish_holds, inventory_sql.REPLENISH_HOLDS_SQL),
     (pricing_queries.stock_signals, scoring_sql.STOCK_SIGNALS_SQL),
     (pricing_queries.item_cluster_signals, scoring_sql.ITEM_CLUSTER_SIGNALS_SQL),
     (pricing_queries.kvi_components, scoring_sql.KVI_COMPONENTS_SQL),
     (pricing_queries.kvi_scores, scoring_sql.KVI_SCORES_SQL),
     (pricing_queries.kvi_tier_mix, scoring_sql.KVI_TIER_MIX_SQL),
+    (pricing_queries.kvi_tier_moves, scoring_sql.KVI_TIER_MOVES_SQL),
     (pricing_queries.super_kvi_list, scoring_sql.SUPER_KVI_LIST_SQL),
     (pricing_queries.legacy_kvi_comparison, scoring_sql.LEGACY_KVI_COMPARISON_SQL),
     (pricing_queries.items_without_sales, scoring_sql.ITEMS_WITHOUT_SALES_SQL),

@@ -6,36 +6,33 @@ from pyspark.sql import functions as F
 
 from builders import cluster_map, one, stock, txn
 from shelfwise.operators import scoring as sc
+from shelfwise.operators.scoring import reports as sc_reports
 
-ITEMS = {  # item: (365-day, 13-week, customers, legacy flag, stock, DOH, price, lines)
-    "A": ("100", "120", "500", "Y", "200", "10", "99", 100),
-    "B": ("10", "8", "50", "N", "20", "30", "49", 20),
-    "C": ("1", "0.5", "5", "N", "5", "60", "9", 2),
+ITEMS = {  # item: (365-day sales, 13-week sales, customers, legacy flag, lines, discounted lines)
+    "rice": ("50", "50", "400", "N", 5, 0),
+    "tea": ("45", "20", "100", "Y", 4, 1),
+    "candle": ("10", "10", "0", "N", 0, 0),
 }
 
 
 def _inputs(spark):
-    rows = [{"ITEM": k, "ITEM_NAME": k.lower(), "LOCATION": 1, "AVG_DAILY_SALES_365": v[0],
-             "AVG_DAILY_SALES_13WK": v[1], "Unique_Customer": v[2], "TOP300_KVI": v[3],
-             "AVAIL_STOCK_VOLUME": v[4], "DOH": v[5], "lasted_price": v[6]}
-            for k, v in ITEMS.items()]
-    lines = []
-    for k, v in ITEMS.items():
-        for n in range(v[7]):
-            lines.append({"tpnd": k, "store_id": 1, "transaction_uid": f"{k}{n}",
-                          "discount_amt": 5.0 if n % 3 == 0 else 0.0,
-                          "cc_flag": "cc" if n % 2 == 0 else "non_cc",
-                          "total_net_spend_amt": 100.0})
+    rows = [{"ITEM": item, "AVG_DAILY_SALES_365": year, "AVG_DAILY_SALES_13WK": quarter,
+             "Unique_Customer": customers, "TOP300_KVI": legacy}
+            for item, (year, quarter, customers, legacy, _, _) in ITEMS.items()]
+    lines = [{"tpnd": item, "store_id": 1, "transaction_uid": f"{item} {n}", "cc_flag": "cc",
+              "discount_amt": 0.75 if n < discounted else 0.0, "total_net_spend_amt": 6.5}
+             for item, (*_, sold, discounted) in ITEMS.items() for n in range(sold)]
     return stock(spark, rows), txn(spark, lines), cluster_map(spark, [(1, 0)])
 
 
 def test_worked_example_scores_and_tiers(spark):
     scores = sc.kvi_scores(*_inputs(spark))
-    a, b, c = (one(scores, item_id=k) for k in "ABC")
-    assert (a["kvi_score"], a["kvi_tier"]) == (100.0, "Super KVI")
-    assert (b["kvi_score"], b["kvi_tier"]) == (27.24, "Background")
-    assert (c["kvi_score"], c["kvi_tier"]) == (0.0, "Long-tail")
-    assert a["velocity_combined"] == 0.6 * 120 + 0.4 * 100
+    rice, tea, candle = (one(scores, item_id=k) for k in ITEMS)
+    assert (rice["kvi_score"], rice["kvi_tier"]) == (100.0, "Super KVI")
+    # 35 * 0.5 for sales, 25 * 0.25 for customers, 20 * 0.8 for purchases, 20 * 0.5 for discounts, 10 as legacy item
+    assert (tea["kvi_score"], tea["kvi_tier"]) == (59.75, "Traffic Driver")
+    assert (candle["kvi_score"], candle["kvi_tier"]) == (0.0, "Long-tail")
+    assert tea["velocity_combined"] == 30.0
 
 
 def test_tier_edges_fall_in_the_lower_tier(spark):
@@ -59,7 +56,7 @@ def test_unmapped_store_is_cluster_minus_one_and_first_row_wins(spark):
     scores = sc.kvi_scores(s, txn(spark, []), cluster_map(spark, [(1, 0)]))
     got = one(scores, item_id="X")
     assert got["store_cluster_id"] == -1 and got["price"] == 3.0
-    assert got["doh"] == 20.0
+    assert got["doh"] == 18.0
 
 
 def test_missing_days_on_hand_report_999(spark):
@@ -85,3 +82,21 @@ def test_feed_order_spans_files_in_path_order(spark, tmp_path):
     s = load_stock(spark, folder)
     scores = sc.kvi_scores(s, txn(spark, []), cluster_map(spark, [(1, 0)]))
     assert one(scores, item_id="X")["price"] == 1.0
+
+
+def test_tier_moves_compare_the_best_row_of_two_published_dates(spark):
+    rows = [("2026-05-01", "rice", 1, "Background", 30.0), ("2026-06-01", "rice", 1, "Super KVI", 90.0),
+            # the highest score of a date counts, and a missing one ranks lowest
+            ("2026-05-01", "tea", 1, "Long-tail", float("nan")), ("2026-05-01", "tea", 1, "Background", 25.0),
+            ("2026-06-01", "tea", 1, "Background", 26.0),
+            ("2026-05-01", "salt", 1, "Background", None), ("2026-06-01", "salt", 1, "Long-tail", float("nan")),
+            ("2026-06-01", "new", 1, "Background", 30.0), ("2026-04-01", "new", 1, "Long-tail", 3.0),
+            ("2026-05-01", "untiered", 1, None, 30.0), ("2026-06-01", "untiered", 1, "Background", 30.0)]
+    history = spark.createDataFrame(
+        rows, "calendar_date string, item string, location bigint, kvi_tier string, kvi_score double")
+    got = {tuple(r) for r in sc_reports.kvi_tier_moves(history).collect()}
+    assert got == {("rice", 1, "Background", "Super KVI", 30.0, 90.0),
+                   ("salt", 1, "Background", "Long-tail", None, None)}
+    back = {tuple(r) for r in sc_reports.kvi_tier_moves(history, "2026-06-01", "2026-05-01").collect()}
+    assert back == {(i, s, b, a, y, x) for i, s, a, b, x, y in got}
+    assert sc_reports.kvi_tier_moves(history.where("calendar_date = '2026-05-01'")).count() == 0

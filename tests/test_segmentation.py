@@ -12,14 +12,18 @@ from shelfwise.operators import segmentation as seg
 from shelfwise.sources.ingest import validate_cluster_map
 
 
-def _stores(spark, with_lines=range(20)):
-    fmt = ["HYPERMARKET"] * 5 + ["SUPERMARKET"] * 5 + ["MINI SUPERMARKET"] * 10
-    rows = [{"ITEM": f"SKU{s}", "LOCATION": s, "FORMAT_DESC": fmt[s],
-             "region": "North" if s < 10 else "South", "AVG_DAILY_SALES_365": "100",
-             "lasted_price": "50"} for s in range(20)]
-    lines = [{"store_id": s, "tpnd": f"SKU{s}", "transaction_uid": f"{s}-{n}",
-              "total_net_spend_amt": 200.0, "cc_flag": "cc" if n % 2 == 0 else "non_cc"}
-             for s in with_lines for n in range(5)]
+# Formats with their stores and daily sales; stores of a format are alike.
+FORMATS = {"HYPERMARKET": ((3, 8, 21), "70"), "SUPERMARKET": ((4, 9, 14, 30), "40"),
+           "MINI SUPERMARKET": ((5, 6, 7, 11, 40), "12")}
+STORES = [store for stores, _ in FORMATS.values() for store in stores]
+
+
+def _stores(spark, with_lines=STORES):
+    rows = [{"ITEM": "tea", "LOCATION": store, "FORMAT_DESC": name, "AVG_DAILY_SALES_365": sales}
+            for name, (stores, sales) in FORMATS.items() for store in stores]
+    lines = [{"store_id": store, "tpnd": "tea", "transaction_uid": f"{store}/{n}",
+              "total_net_spend_amt": 8.4, "cc_flag": flag}
+             for store in with_lines for n, flag in enumerate(["cc", "non_cc", "cc"])]
     return stock(spark, rows), txn(spark, lines)
 
 
@@ -27,18 +31,13 @@ def test_three_formats_give_three_clusters(spark):
     s, t = _stores(spark)
     got = {r["store_id"]: r["store_cluster_id"]
            for r in seg.store_clusters(s, t, Segmentation(k=3)).collect()}
-    assert len(got) == 20
-    groups = {}
-    for store, c in got.items():
-        groups.setdefault(c, set()).add(store)
-    assert sorted(map(sorted, groups.values())) == [list(range(0, 5)), list(range(5, 10)),
-                                                     list(range(10, 20))]
-    assert got[0] == 0 and got[5] == 1 and got[10] == 2  # numbered by smallest store
+    # numbered by smallest store
+    assert got == {store: n for n, (stores, _) in enumerate(FORMATS.values()) for store in stores}
 
 
 def test_stores_without_lines_are_kept(spark):
-    s, t = _stores(spark, with_lines=range(5))
-    assert seg.store_clusters(s, t, Segmentation(k=3)).count() == 20
+    s, t = _stores(spark, with_lines=STORES[:3])
+    assert seg.store_clusters(s, t, Segmentation(k=3)).count() == len(STORES)
 
 
 def test_fewer_stores_than_k_is_an_error(spark):

@@ -173,15 +173,17 @@ def meetings(percent: int):
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that span the groups of similar sets, found exactly by pivots."""
     sizes = np.array([len(s) for s in sets])
-    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    # Short numbers instead of hashes; looking them up takes less memory than the inverse of np.unique.
+    distinct = np.unique(np.concatenate(sets))
+    flat = np.concatenate([np.searchsorted(distinct, s).astype(np.int32) for s in sets])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    mark = np.zeros(flat.max() + 1, bool)
+    mark = np.zeros(len(distinct), bool)
 
     def shared(one: int, many: np.ndarray) -> np.ndarray:
         own = flat[offsets[one]:offsets[one + 1]]
         mark[own] = True
         at = np.concatenate([flat[offsets[m]:offsets[m + 1]] for m in many])
-        common = np.add.reduceat(mark[at].astype(np.int64), np.concatenate([[0], np.cumsum(sizes[many])[:-1]]))
+        common = np.add.reduceat(mark[at], np.concatenate([[0], np.cumsum(sizes[many])[:-1]]), dtype=np.int64)
         mark[own] = False
         return common
 

@@ -37,6 +37,9 @@ BASE_INVERSE = pow(BASE, -1, 2**64)
 # Rows a task gathers before it settles repeats among them.
 GATHERED = 3_000_000
 BUCKETS_PER_PARTITION = 4
+# Bytes of a gram's hash that go to its bucket, from this bit on. Grams that agree in them by chance only cause
+# a comparison of texts; the lowest bits chose the bucket, and the highest are mostly zero in a least hash.
+GRAM_SENT_BYTES, GRAM_SENT_FROM = 5, np.uint64(16)
 # What a bucket can say of a run; the last is a possible part of a match whose gram very many documents share.
 PART, FULL, CROWDED = 0, 1, 2
 CROWD = 2_000
@@ -92,14 +95,15 @@ def _first_of(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, np.repeat(docs[order][starts], np.diff(np.append(starts, len(keys))))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _planes(values: np.ndarray, width: int = 8) -> bytes:
+    """All first bytes of 64-bit values, then all second bytes and so on up to ``width``, which compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T[:width].tobytes()
 
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
+def _values(planes: bytes, kind: type, width: int = 8) -> np.ndarray:
+    found = np.zeros((len(planes) // width, 8), np.uint8)
+    found[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+    return found.view(kind).reshape(-1)
 
 
 def file_runs(buckets: int, gathered: int):
@@ -115,14 +119,15 @@ def file_runs(buckets: int, gathered: int):
         once = np.concatenate([[True], (runs[1:] != runs[:-1]) | (docs[1:] != docs[:-1])])
         settled = docs > first
         bucket = np.where(settled, mix(docs.view(np.uint64)), grams) % np.uint64(buckets)
-        place = np.lexsort((settled, bucket))
+        # Ids in order compress best.
+        place = np.lexsort((docs, settled, bucket))
         place = place[once[place]]
         mark = bucket[place] * np.uint64(2) + settled[place]
         starts = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]]))
         parts = [place[a:b] for a, b in zip(starts, np.append(starts[1:], len(place)))]
         return pa.RecordBatch.from_arrays([
             pa.array([int(bucket[p[0]]) for p in parts], pa.int64()), pa.array([bool(settled[p[0]]) for p in parts]),
-            pa.array([b"" if settled[p[0]] else _planes(grams[p]) for p in parts]),
+            pa.array([b"" if settled[p[0]] else _planes(grams[p] >> GRAM_SENT_FROM, GRAM_SENT_BYTES) for p in parts]),
             pa.array([_planes(runs[p]) for p in parts]), pa.array([_planes(docs[p]) for p in parts])],
             names=["bucket", "settled", "grams", "runs", "docs"])
 
@@ -159,7 +164,8 @@ def settle_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
                     yield rows(docs_of, _values(runs[i], np.uint64), np.full(len(docs_of), FULL))
             if not open_:
                 continue
-            g, r = (np.concatenate([_values(x[i], np.uint64) for i in open_]) for x in (grams, runs))
+            g = np.concatenate([_values(grams[i], np.uint64, GRAM_SENT_BYTES) for i in open_])
+            r = np.concatenate([_values(runs[i], np.uint64) for i in open_])
             d = np.concatenate([_values(docs[i], np.int64) for i in open_])
             order, first = _first_of(r, d)
             g, r, d = g[order], r[order], d[order]

@@ -33,6 +33,8 @@ PERCENT = 80
 COUNT_CLASSES = 64
 # Sets of one region that one task compares; larger regions are compared block against block.
 BLOCK_SETS = 4_000
+# Sets looked at together when one is compared with many, which bounds working memory.
+SETS_AT_ONCE = 200
 
 
 def _mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -173,8 +175,10 @@ def meetings(percent: int):
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that span the groups of similar sets, found exactly by pivots."""
     sizes = np.array([len(s) for s in sets])
-    # Short numbers instead of hashes; looking them up takes less memory than the inverse of np.unique.
-    distinct = np.unique(np.concatenate(sets))
+    # Short numbers instead of hashes. Sorting in place and looking them up takes less memory than np.unique.
+    distinct = np.concatenate(sets)
+    distinct.sort()
+    distinct = distinct[np.concatenate([[True], distinct[1:] != distinct[:-1]])]
     flat = np.concatenate([np.searchsorted(distinct, s).astype(np.int32) for s in sets])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     mark = np.zeros(len(distinct), bool)
@@ -182,10 +186,12 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     def shared(one: int, many: np.ndarray) -> np.ndarray:
         own = flat[offsets[one]:offsets[one + 1]]
         mark[own] = True
-        at = np.concatenate([flat[offsets[m]:offsets[m + 1]] for m in many])
-        common = np.add.reduceat(mark[at], np.concatenate([[0], np.cumsum(sizes[many])[:-1]]), dtype=np.int64)
+        common = []
+        for part in np.array_split(many, len(many) // SETS_AT_ONCE + 1):
+            at = np.concatenate([flat[offsets[m]:offsets[m + 1]] for m in part])
+            common.append(np.add.reduceat(mark[at], np.cumsum(sizes[part]) - sizes[part], dtype=np.int64))
         mark[own] = False
-        return common
+        return np.concatenate(common)
 
     def near(one: int, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which sets are similar to one, and which lie within twice that distance."""
@@ -231,16 +237,28 @@ def region_links(texts: DataFrame, members: DataFrame, words: int, percent: int)
         .select("set", "text", F.explode("tasks").alias("task"))
         .repartition("task").sortWithinPartitions("task", "set"))
 
+    def links(group: dict[int, np.ndarray]) -> list[tuple[int, int]]:
+        sets = list(group)
+        return [(sets[a], sets[b]) for a, b in linked(list(group.values()), percent)] if len(sets) > 1 else []
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in whole_groups(batches, "task"):
-            sets, found = rows.column("set").to_numpy(), []
-            for start, end in zip(starts, np.append(starts[1:], len(sets))):
-                # The same row may stand in the table twice.
-                places = start + np.unique(sets[start:end], return_index=True)[1]
-                group = [shingle_set(rows.column("text")[int(i)].as_py(), words) for i in places]
-                found += [(sets[places[a]], sets[places[b]]) for a, b in linked(group, percent)]
+        def rows(found: list[tuple[int, int]]) -> pa.RecordBatch:
             a, b = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        # Only shingles are kept until a task's last row has come, not its texts.
+        current, group = None, {}
+        for batch in batches:
+            found = []
+            for task, one, text in zip(batch.column("task").to_pylist(), batch.column("set").to_pylist(), batch.column("text")):
+                if task != current:
+                    found += links(group)
+                    current, group = task, {}
+                # The same row may stand in the table twice.
+                if one not in group:
+                    group[one] = shingle_set(text.as_py(), words)
+            yield rows(found)
+        yield rows(links(group))
 
     return seated.mapInArrow(run, "a long, b long")
 

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.llm.text import slices
 
@@ -69,13 +70,18 @@ def by_language(langs: list[str], texts: list[str]) -> Iterator[tuple[str, np.nd
 
 
 def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of one partition per language, from batches of (lang, text)."""
+    """Trigram counts of one partition per language, from batches of (lang, text, copies).
+
+    Each of ``copies`` equal rows counts for one part in so many, so that a text counts once.
+    """
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for part in slices(batch):
-            for lang, _, texts in by_language(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-                seen = np.bincount(trigrams(texts)[0], minlength=CLASSES**3)
-                counts[lang] = counts.get(lang, 0) + seen
+            copies = part.column("copies").to_numpy()
+            for lang, at, texts in by_language(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+                for n, _, own in by_language(copies[at], texts):
+                    seen = np.bincount(trigrams(own)[0], minlength=CLASSES**3)
+                    counts[lang] = counts.get(lang, 0) + seen / n
     for lang, n in counts.items():
         grams = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays(
@@ -151,8 +157,8 @@ def bits_per_character(model: list[Order], texts: list[str]) -> np.ndarray:
 
 
 def fit(docs: DataFrame) -> dict[str, list[Order]]:
-    """A model per language from all texts of ``docs`` (lang, text), without nulls."""
-    counts = docs.select("lang", "text").mapInArrow(count_trigrams, "lang string, gram int, n long")
+    """A model per language from the distinct texts of ``docs`` (lang, text, copies), without nulls."""
+    counts = docs.select("lang", "text", "copies").mapInArrow(count_trigrams, "lang string, gram int, n double")
 
     def fit_one(rows: pd.DataFrame) -> pd.DataFrame:
         dense = np.zeros(CLASSES**3, np.int64)
@@ -161,7 +167,7 @@ def fit(docs: DataFrame) -> dict[str, list[Order]]:
                              for i, order in enumerate(kneser_ney(dense))])
 
     # At most 64^3 rows per language reach one task, and as many numbers the driver.
-    fitted = counts.groupBy("lang", "gram").sum("n").withColumnRenamed("sum(n)", "n").groupBy("lang").applyInPandas(
+    fitted = counts.groupBy("lang", "gram").agg(F.round(F.sum("n")).cast("long").alias("n")).groupBy("lang").applyInPandas(
         fit_one, "lang string, place int, grams binary, logp binary, contexts binary, backoff binary")
     models: dict[str, list[Order]] = {}
     for r in sorted(fitted.collect(), key=lambda r: r.place):

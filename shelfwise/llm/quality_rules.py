@@ -1,7 +1,7 @@
 """Reject documents that are too short, repeat themselves, or read unlike their language.
 
 Every text gets its perplexity under a model of its own language, counted over
-the whole corpus. Clean prose of one language lies close together; upper-case
+the whole corpus, each distinct text once. Clean prose of one language lies close together; upper-case
 shouting and chains of one word fall below it, tables of loose words and
 symbol noise above. A document outside its language's band is rejected.
 """
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from shelfwise.llm import perplexity
 from shelfwise.llm.text import whole_text, with_computed
 from shelfwise.llm.text_stats import TextStats, text_stats
+from shelfwise.operators.sizing import checked_broadcast
 from shelfwise.session import WorkTables
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 # Half a band is so many times the middle half's width; short texts scatter by so many bits / sqrt(characters).
 BAND_WIDTHS = 4.0
+# Half a band in bits at least, as texts that are nearly the same lie closer together than a language's prose.
+LEAST_HALF = 0.15
 SHORT_TEXT_BITS = 3.5
 SCORES = ", ".join(f"{c} long" for c in TextStats._fields) + ", n_chars long, bits double"
 
@@ -31,11 +34,18 @@ def language(docs: DataFrame) -> Column:
     return F.when(F.col("lang").rlike("^[A-Za-z]{2}$"), F.lower("lang")).otherwise("")
 
 
+def with_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``copies``, the number of rows with the same language and text."""
+    repeated = texts.groupBy("lang", "text_key").agg(F.count("*").alias("copies")).filter("copies > 1")
+    return texts.join(checked_broadcast(repeated), ["lang", "text_key"], "left").withColumn(
+        "copies", F.coalesce("copies", F.lit(1)))
+
+
 def scored(docs: DataFrame) -> DataFrame:
     """Form counts and bits per character of every document (doc_id, lang, text)."""
     texts = docs.select("doc_id", language(docs).alias("lang"), F.xxhash64(whole_text()).alias("text_key"),
                         whole_text().alias("text"))
-    models = perplexity.fit(texts)
+    models = perplexity.fit(with_copies(texts))
 
     def score(part: pa.RecordBatch, texts: list[str]) -> list:
         bits = np.full(len(texts), np.nan)
@@ -60,8 +70,9 @@ def judged(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("base_failed", base_failed)
     quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
     # One row per two-letter language code.
-    bands = rows.filter(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q")).select(
-        "lang", F.col("q")[1].alias("middle"), (BAND_WIDTHS * (F.col("q")[2] - F.col("q")[0])).alias("half"))
+    distinct = rows.filter(~F.col("base_failed")).dropDuplicates(["lang", "text_key"])
+    half = F.greatest(BAND_WIDTHS * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_HALF))
+    bands = distinct.groupBy("lang").agg(quartiles.alias("q")).select("lang", F.col("q")[1].alias("middle"), half.alias("half"))
     reach = F.sqrt(F.col("half") ** 2 + SHORT_TEXT_BITS**2 / F.col("n_chars"))
     inside = F.abs(F.col("bits") - F.col("middle")) <= reach
     return rows.join(F.broadcast(bands), "lang", "left").withColumn(

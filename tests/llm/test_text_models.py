@@ -38,6 +38,15 @@ def test_rules_keep_clean_documents(spark, tables_medium):
     assert kept[1] > 0.95 and kept[0] < 0.5
 
 
+def test_copies_change_no_verdict(spark, tables_small):
+    docs = spark.read.parquet(f"{tables_small}/documents.parquet")
+    verdicts = lambda d: {r.doc_id: (r.kept, pytest.approx(r.bits, nan_ok=True), pytest.approx(r.middle)) for r in
+                          quality_rules.judged(d).filter("doc_id >= 0 and not base_failed").collect()}
+    one = docs.filter("lang = 'en' and n_chars > 1000").orderBy("doc_id").limit(1)
+    copies = one.withColumn("doc_id", F.explode(F.sequence(F.lit(-500).cast("long"), F.lit(-1).cast("long"))))
+    assert verdicts(docs.union(copies)) == verdicts(docs)
+
+
 @pytest.mark.parametrize("query,label,least", [
     (quality_classifier.document_ranking, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.6)])
 def test_held_out_labels(spark, tables_medium, query, label, least):

@@ -30,8 +30,8 @@ SCORES = ", ".join(f"{c} long" for c in TextStats._fields) + ", n_chars long, bi
 
 
 def language(docs: DataFrame) -> Column:
-    """The language code; anything but two letters counts as one unnamed language."""
-    return F.when(F.col("lang").rlike("^[A-Za-z]{2}$"), F.lower("lang")).otherwise("")
+    """The language tag in lower case with hyphens; texts without one share the empty tag."""
+    return F.coalesce(F.translate(F.lower(F.trim("lang")), "_", "-"), F.lit(""))
 
 
 def with_copies(texts: DataFrame) -> DataFrame:
@@ -50,7 +50,9 @@ def scored(docs: DataFrame) -> DataFrame:
     def score(part: pa.RecordBatch, texts: list[str]) -> list:
         bits = np.full(len(texts), np.nan)
         for lang, at, own in perplexity.by_language(part.column("lang").to_pylist(), texts):
-            bits[at] = perplexity.bits_per_character(models[lang], own)
+            # A language of empty texts only has no model.
+            if lang in models:
+                bits[at] = perplexity.bits_per_character(models[lang], own)
         counts = np.array([text_stats(t) for t in texts], np.int64)
         return [*counts.T, np.fromiter(map(len, texts), np.int64), pa.array(bits, from_pandas=True)]
 
@@ -69,13 +71,12 @@ def judged(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", base_failed)
     quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
-    # One row per two-letter language code.
     distinct = rows.filter(~F.col("base_failed")).dropDuplicates(["lang", "text_key"])
     half = F.greatest(BAND_WIDTHS * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_HALF))
     bands = distinct.groupBy("lang").agg(quartiles.alias("q")).select("lang", F.col("q")[1].alias("middle"), half.alias("half"))
     reach = F.sqrt(F.col("half") ** 2 + SHORT_TEXT_BITS**2 / F.col("n_chars"))
     inside = F.abs(F.col("bits") - F.col("middle")) <= reach
-    return rows.join(F.broadcast(bands), "lang", "left").withColumn(
+    return rows.join(checked_broadcast(bands), "lang", "left").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
 
 

@@ -38,6 +38,13 @@ def test_rules_keep_clean_documents(spark, tables_medium):
     assert kept[1] > 0.95 and kept[0] < 0.5
 
 
+def test_every_language_tag_is_a_language(spark, docs_of):
+    tags = F.element_at(F.array(*map(F.lit, ["en_US", " EN-us", None, "deu", "zh-CN"])), (F.col("doc_id") + 1).cast("int"))
+    docs = docs_of(["one two", "one two", None, "drei vier", ""]).withColumn("lang", tags)
+    got = {r.doc_id: (r.lang, r.bits is None) for r in quality_rules.judged(docs).collect()}
+    assert got == {0: ("en-us", False), 1: ("en-us", False), 2: ("", True), 3: ("deu", False), 4: ("zh-cn", True)}
+
+
 def test_copies_change_no_verdict(spark, tables_small):
     docs = spark.read.parquet(f"{tables_small}/documents.parquet")
     verdicts = lambda d: {r.doc_id: (r.kept, pytest.approx(r.bits, nan_ok=True), pytest.approx(r.middle)) for r in

@@ -1,9 +1,8 @@
 """Character trigram models with modified Kneser-Ney smoothing, one per language.
 
-Characters fall into 64 classes, so a model has at most 64^3 = 262,144
-trigrams (some 3 MB) however large the corpus: counts come from every text,
-and the finished models still fit in every task. Each order is kept as a
-sorted array of packed n-grams with its log probabilities.
+Every character counts as itself, and counts come from every text, so models
+grow with the n-grams that a corpus holds. Each order is kept as a sorted
+array of packed n-grams with its log probabilities.
 """
 
 from __future__ import annotations
@@ -18,30 +17,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.text import slices
 
-CLASSES = 64
-SPACE, BREAK, DIGIT, LETTER, CAPITAL, OTHER_LETTER, STOP, COMMA, MARK, REST = 0, 1, 2, 3, 29, 30, 46, 47, 48, 60
+# A code point takes 21 bits, so a trigram fits a 64-bit number.
+BITS = 21
 Order = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _class_of(char: str) -> int:
-    """Letters a-z each have a class, as have space, line break, full stop and comma; others share one."""
-    special = {"\n": BREAK, ".": STOP, ",": COMMA}
-    if char in special:
-        return special[char]
-    if char.isspace():
-        return SPACE
-    if "a" <= char <= "z":
-        return LETTER + ord(char) - ord("a")
-    if char.isdigit():
-        return DIGIT
-    if char.isupper():
-        return CAPITAL
-    if char.isalpha():
-        return OTHER_LETTER + ord(char) % 16
-    return MARK + ord(char) % 12 if ord(char) < 128 else REST + ord(char) % 4
-
-
-CLASS_OF = np.array([_class_of(chr(c)) for c in range(0x10000)], np.uint8)
+def last(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` characters of packed n-grams."""
+    return grams & ((1 << BITS * order) - 1)
 
 
 def trigrams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,9 +33,8 @@ def trigrams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     Two line breaks stand before every text.
     """
     joined = "\n\n" + "\n\n".join(texts)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = CLASS_OF[np.minimum(codes, 0xFFFF)].astype(np.int32)
-    packed = (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
+    c = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    packed = (c[:-2] << 2 * BITS) | (c[1:-1] << BITS) | c[2:]
     lengths = np.fromiter(map(len, texts), np.int64)
     starts = np.concatenate([[0], np.cumsum(lengths + 2)[:-1]]).astype(np.int64)
     inside = np.ones(len(packed) + 2, bool)
@@ -70,23 +52,19 @@ def by_language(langs: list[str], texts: list[str]) -> Iterator[tuple[str, np.nd
 
 
 def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of one partition per language, from batches of (lang, text, copies).
+    """Trigram counts per language, in parts to be summed, from batches of (lang, text, copies).
 
     Each of ``copies`` equal rows counts for one part in so many, so that a text counts once.
     """
-    counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for part in slices(batch):
             copies = part.column("copies").to_numpy()
             for lang, at, texts in by_language(part.column("lang").to_pylist(), part.column("text").to_pylist()):
                 for n, _, own in by_language(copies[at], texts):
-                    seen = np.bincount(trigrams(own)[0], minlength=CLASSES**3)
-                    counts[lang] = counts.get(lang, 0) + seen / n
-    for lang, n in counts.items():
-        grams = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int32)), pa.array(n[grams])],
-            names=["lang", "gram", "n"])
+                    grams, seen = np.unique(trigrams(own)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(seen / n)],
+                        names=["lang", "gram", "n"])
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -96,29 +74,28 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.9, 1.8, 2.7])
 
 
-def kneser_ney(counts: np.ndarray) -> list[Order]:
-    """Models of order 1 to 3 from dense trigram counts.
+def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[Order]:
+    """Models of order 1 to 3 from distinct trigrams, sorted, and their counts.
 
     Each order has its n-grams, their log2 probabilities, its contexts, and
     the log2 weight that the lower order gets after each context. Lower orders
-    count in how many contexts an n-gram occurs, not how often.
+    count in how many contexts an n-gram occurs, not how often. Below them,
+    all characters seen and one for any other are equally likely.
     """
-    by_order = [counts]
+    by_order = [(grams, counts)]
     for order in (2, 1):
-        by_order.insert(0, (by_order[0].reshape(CLASSES, CLASSES**order) > 0).sum(0))
-    lower = np.full(CLASSES, 1 / CLASSES)
+        by_order.insert(0, np.unique(last(by_order[0][0], order), return_counts=True))
+    below = np.full(len(by_order[0][0]), 1 / (len(by_order[0][0]) + 1))
     model = []
-    for n in by_order:
-        table = n.reshape(-1, CLASSES).astype(float)
-        off = _discounts(n)[np.minimum(table, 3).astype(int)]
-        total = table.sum(1, keepdims=True)
-        left = np.where(total > 0, off.sum(1, keepdims=True) / np.maximum(total, 1), 1)
-        below = np.tile(lower.reshape(-1, CLASSES), (len(table) // (len(lower) // CLASSES), 1))
-        p = (table - off) / np.maximum(total, 1) + left * below
-        grams, contexts = np.flatnonzero(n), np.flatnonzero(total[:, 0])
-        model.append((grams.astype(np.int32), np.log2(p.reshape(-1)[grams]).astype(np.float32),
-                      contexts.astype(np.int32), np.log2(np.maximum(left[contexts, 0], 1e-9)).astype(np.float32)))
-        lower = p.reshape(-1)
+    for order, (keys, n) in enumerate(by_order, 1):
+        off = _discounts(n)[np.minimum(n, 3)]
+        contexts, at = np.unique(keys >> BITS, return_inverse=True)
+        total = np.bincount(at, n)
+        left = np.bincount(at, off) / total
+        p = (n - off) / total[at] + left[at] * below
+        model.append((keys, np.log2(p).astype(np.float32), contexts, np.log2(np.maximum(left, 1e-9)).astype(np.float32)))
+        if order < 3:
+            below = p[np.searchsorted(keys, last(by_order[order][0], order))]
     return model
 
 
@@ -137,14 +114,14 @@ def log_probabilities(model: list[Order], grams: np.ndarray) -> np.ndarray:
     open_ = np.arange(len(grams))
     for order in (3, 2, 1):
         keys, logp, contexts, backoff = model[order - 1]
-        wanted = grams[open_] % CLASSES**order
+        wanted = last(grams[open_], order)
         found, there = _find(keys, logp, wanted)
         result[open_] += found
         open_ = open_[~there]
         if not len(open_):
             return result
-        result[open_] += _find(contexts, backoff, wanted[~there] // CLASSES)[0]
-    result[open_] -= np.log2(CLASSES)
+        result[open_] += _find(contexts, backoff, wanted[~there] >> BITS)[0]
+    result[open_] -= np.log2(len(model[0][0]) + 1)
     return result
 
 
@@ -158,20 +135,19 @@ def bits_per_character(model: list[Order], texts: list[str]) -> np.ndarray:
 
 def fit(docs: DataFrame) -> dict[str, list[Order]]:
     """A model per language from the distinct texts of ``docs`` (lang, text, copies), without nulls."""
-    counts = docs.select("lang", "text", "copies").mapInArrow(count_trigrams, "lang string, gram int, n double")
+    counts = docs.select("lang", "text", "copies").mapInArrow(count_trigrams, "lang string, gram long, n double")
 
     def fit_one(rows: pd.DataFrame) -> pd.DataFrame:
-        dense = np.zeros(CLASSES**3, np.int64)
-        dense[rows["gram"]] = rows["n"]
+        rows = rows.sort_values("gram")
         return pd.DataFrame([[rows["lang"].iloc[0], i, *[a.tobytes() for a in order]]
-                             for i, order in enumerate(kneser_ney(dense))])
+                             for i, order in enumerate(kneser_ney(rows["gram"].to_numpy(), rows["n"].to_numpy()))])
 
-    # At most 64^3 rows per language reach one task, and as many numbers the driver.
+    # One row per distinct trigram of a language reaches one task, and as many numbers the driver.
     fitted = counts.groupBy("lang", "gram").agg(F.round(F.sum("n")).cast("long").alias("n")).groupBy("lang").applyInPandas(
         fit_one, "lang string, place int, grams binary, logp binary, contexts binary, backoff binary")
     models: dict[str, list[Order]] = {}
     for r in sorted(fitted.collect(), key=lambda r: r.place):
         models.setdefault(r.lang, []).append((
-            np.frombuffer(r.grams, np.int32), np.frombuffer(r.logp, np.float32),
-            np.frombuffer(r.contexts, np.int32), np.frombuffer(r.backoff, np.float32)))
+            np.frombuffer(r.grams, np.int64), np.frombuffer(r.logp, np.float32),
+            np.frombuffer(r.contexts, np.int64), np.frombuffer(r.backoff, np.float32)))
     return models

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import quality_classifier, quality_rules, sentencepiece_codec, toxicity
-from shelfwise.llm.perplexity import CLASSES, kneser_ney, log_probabilities
+from shelfwise.llm.perplexity import BITS, bits_per_character, kneser_ney, log_probabilities, trigrams
 from shelfwise.llm.text_stats import text_stats
 
 ODD = ["", None, " \n\t", "one", "ha " * 3000, "é𝄞▁ x", "same text here", "same text here"]
@@ -24,13 +24,23 @@ def test_form_counts():
 
 def test_model_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
-    counts = np.bincount(rng.integers(0, 500, 4000), minlength=CLASSES**3)
-    model = kneser_ney(counts)
-    for context in (0, 3, CLASSES * 9 + 5):
-        p = 2 ** log_probabilities(model, context * CLASSES + np.arange(CLASSES, dtype=np.int32))
+    letters = np.array([ord(c) for c in "\nabcdefghéжш中𝄞"])
+    text = "".join(map(chr, rng.choice(letters, 4000)))
+    model = kneser_ney(*np.unique(trigrams([text])[0], return_counts=True))
+    unseen = ord("z")
+    for before in ("ab", "\n\n", "жж", "za", "zz"):
+        context = (ord(before[0]) << BITS | ord(before[1])) << BITS
+        p = 2 ** log_probabilities(model, context | np.append(letters, unseen))
         assert p.sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_every_letter_counts_as_itself():
+    # Code points 16 apart: р and а, т and в.
+    model = kneser_ney(*np.unique(trigrams(["рот тор " * 50])[0], return_counts=True))
+    own, other = bits_per_character(model, ["рот тор", "аот вор"])
+    assert other > own + 1
+
+
 def test_rules_keep_clean_documents(spark, tables_medium):
     labels = spark.read.parquet(f"{tables_medium}/labels.parquet")
     got = quality_rules.document_quality(spark, tables_medium).join(labels, "doc_id").filter("n_words >= 20")

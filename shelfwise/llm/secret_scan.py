@@ -44,8 +44,15 @@ BASE_RULES = (
     # A run of 16 or more is the same as any run, dropped when shorter.
     SecretRule("hex", 1, r"[0-9a-f]{16,}", 0, 16),
 )
+# A private key from its first line to its last. Without a last line it goes on as long as there are header lines
+# and base64: long runs, padded ones, and those that end a line. Line breaks may be written as \n.
+KEY_EDGE = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_TO_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END " + KEY_EDGE
+KEY_LINES = (
+    r"(?:(?:\s|\\+[nr])*+(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash):(?:(?!\\+[nr])[^\r\n])*+"
+    r"|[A-Za-z0-9+/]{32,}+=*+|[A-Za-z0-9+/]*+=++|[A-Za-z0-9+/]++(?=[\x20\t]*+(?:[\r\n\"']|\\+[nr]|\z))))*+")
 RULES = BASE_RULES + (
-    SecretRule("pem", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    SecretRule("pem", 2, f"-----BEGIN {KEY_EDGE}(?:{KEY_TO_END}|{KEY_LINES})", 0, 1),
     SecretRule("jwt", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
 )
 LEDGER = "blob string, rules array<string>, findings array<struct<start:long,place:int,end:long,kind:string>>"

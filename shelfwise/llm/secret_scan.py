@@ -117,10 +117,12 @@ def scan(versions: DataFrame, ledger_path: str, rules: Sequence[SecretRule] = RU
         texts = texts.withColumn("due", current)
     contents = texts.groupBy("blob").agg(F.first("text").alias("text"), F.first("due").alias("due"))
     scan_contents(contents, rules).write.mode("append").parquet(ledger_path)
-    kinds = [r.kind for r in rules]
+    # A row's findings come from the rule versions it names; those of other versions no longer hold.
+    label = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.label)])
+    holds = lambda f: F.array_contains("rules", F.try_element_at(label, f.kind))
     return (spark.read.schema(LEDGER).parquet(ledger_path)
-            .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
-            .withColumn("findings", F.filter("findings", lambda f: f.kind.isin(kinds))))
+            .withColumn("findings", F.filter("findings", holds))
+            .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings")))
 
 
 def findings_by_path(versions: DataFrame, ledger: DataFrame) -> DataFrame:

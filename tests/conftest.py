@@ -1,24 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the feed tables."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = ["stock_snapshot", "txn_lines", "store_segments", "elasticity_coeffs",
-               "recommendation_history"]
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from feed_tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -47,13 +37,3 @@ def tables_small() -> str:
 @pytest.fixture(scope="session")
 def tables_medium() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in FEED_TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

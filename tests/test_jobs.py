@@ -96,7 +96,8 @@ def test_feeds_of_a_spreadsheet_export(spark, tmp_path):
                          "tea,101.0,1,0,cc,2.5\ntea,101.5,2,0,cc,2.5\n")
     row = load_stock(spark, str(stock_csv), required=STOCK_NEEDED, multiLine="true").collect()
     assert [(r["store_id"], r["subclass"], r["item_name"]) for r in row] == [(101, "Black\ntea", None)]
-    assert [r["store_id"] for r in load_txn(spark, str(lines_csv)).collect()] == [101, None]
+    lines = load_txn(spark, str(lines_csv)).collect()
+    assert {r["transaction_uid"]: r["store_id"] for r in lines} == {"1": 101, "2": None}
 
 
 def test_quarantine_without_the_incident_column(spark, tmp_path):

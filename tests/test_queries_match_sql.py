@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_root, duck_views
+from feed_tables import data_root, duck_views
 from shelfwise.operators.inventory import reference_sql as inventory_sql
 from shelfwise.operators.pricing import reference_sql as pricing_sql
 from shelfwise.operators.quality import reference_sql as quality_sql

@@ -30,7 +30,10 @@ from shelfwise.session import WorkTables
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+# A count vector has at least so many classes, and one for every few shingles. With a fixed number, the counts of two
+# long unrelated texts would differ no more than those of similar ones, and long texts would all hang together.
 COUNT_CLASSES = 64
+SHINGLES_PER_CLASS = 8
 # Sets of one region that one task compares; larger regions are compared block against block.
 BLOCK_SETS = 4_000
 # Sets looked at together when one is compared with many, which bounds working memory.
@@ -83,6 +86,20 @@ def signatures(s: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def count_vector(s: np.ndarray) -> np.ndarray:
+    """How many hashes fall into each class, a power of two of them that grows with the set; 255 stands for more, too."""
+    classes = COUNT_CLASSES
+    while classes * SHINGLES_PER_CLASS < len(s):
+        classes *= 2
+    counts = np.bincount((s & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def folded(counts: np.ndarray, classes: int) -> np.ndarray:
+    """The count vector the same set has with fewer classes."""
+    return np.minimum(counts.reshape(-1, classes).sum(0, dtype=np.int64), 255)
+
+
 def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document its shingle set's identity and size, count vector and signatures.
 
@@ -98,9 +115,7 @@ def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 identity = int(np.add.reduce(_mix(s, 1)).astype(np.int64)) if len(s) else 0
                 new = len(s) > 0 and identity not in seen
                 seen.add(identity)
-                counts = np.minimum(np.bincount((s & np.uint64(COUNT_CLASSES - 1)).astype(np.int64),
-                                                minlength=COUNT_CLASSES), 255).astype(np.uint8)
-                rows.append((identity, len(s), counts.tobytes() if new else None,
+                rows.append((identity, len(s), count_vector(s).tobytes() if new else None,
                              signatures(s, percent).view(np.int64) if new else np.zeros(0, np.int64)))
             identities, sizes, counts, found = zip(*rows)
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
@@ -112,10 +127,25 @@ def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return with_computed(docs, "set long, n_shingles long, counts binary, signatures array<long>", prepare)
 
 
-def _near_by_counts(counts: np.ndarray, sizes: np.ndarray, one: np.ndarray, percent: int, many: np.ndarray) -> np.ndarray:
-    """Which pairs may be similar: their count vectors differ no more than similar sets can."""
-    gap = np.abs(counts[one].astype(np.int16) - counts[many]).sum(-1)
-    return (100 + percent) * gap <= (100 - percent) * (sizes[one] + sizes[many])
+class CountVectors:
+    """Count vectors of many sets, to tell which pairs may be similar: theirs differ no more than similar sets can."""
+
+    def __init__(self, vectors: list[bytes], sizes: np.ndarray, percent: int) -> None:
+        self._whole = [np.frombuffer(v, np.uint8) for v in vectors]
+        self._short = np.stack([v if len(v) == COUNT_CLASSES else folded(v, COUNT_CLASSES) for v in self._whole]).astype(np.int16)
+        self._long = np.array([len(v) > COUNT_CLASSES for v in self._whole])
+        self._sizes, self._percent = sizes, percent
+
+    def near(self, one: np.ndarray, many: np.ndarray) -> np.ndarray:
+        """Whether each of ``many`` may be similar to its counterpart in ``one``, which may be a single set."""
+        one = np.broadcast_to(one, many.shape)
+        most = (100 - self._percent) * (self._sizes[one] + self._sizes[many])
+        near = (100 + self._percent) * np.abs(self._short[one] - self._short[many]).sum(-1, dtype=np.int64) <= most
+        for i in np.flatnonzero(near & self._long[one] & self._long[many] & (one != many)):
+            a, b = self._whole[one[i]], self._whole[many[i]]
+            classes = min(len(a), len(b))
+            near[i] = (100 + self._percent) * np.abs(folded(a, classes) - folded(b, classes)).sum() <= most[i]
+        return near
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -144,10 +174,10 @@ def meetings(percent: int):
     """From rows (signature, set, n_shingles, counts) sorted by signature, links that span each group's possible pairs."""
     def link(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         sets, sizes = rows.column("set").to_numpy(), rows.column("n_shingles").to_numpy()
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, COUNT_CLASSES)
+        vectors = CountVectors(rows.column("counts").to_pylist(), sizes, percent)
         ends = np.append(starts[1:], len(sets))
         first, every = np.repeat(starts, ends - starts), np.arange(len(sets))
-        near = _near_by_counts(counts, sizes, first, percent, every)
+        near = vectors.near(first, every)
         links = [(first[near], every[near])]
         # Where some set is not near the group's first, search the rest from every set reached.
         for start in np.unique(first[~near]):
@@ -157,7 +187,7 @@ def meetings(percent: int):
                 if not front:
                     front, left = [left[0]], left[1:]
                 one = front.pop()
-                reached = _near_by_counts(counts, sizes, np.array([one]), percent, left)
+                reached = vectors.near(np.array([one]), left)
                 links.append((np.full(reached.sum(), one), left[reached]))
                 front.extend(left[reached])
                 left = left[~reached]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from shelfwise.llm import jaccard_join as join
@@ -73,6 +74,25 @@ def test_large_regions_in_blocks(docs_of, monkeypatch):
     check(docs_of(edited_family(random.Random(1), 120, 150, 5)), 3, 90)
 
 
+def test_long_unrelated_texts_with_a_common_phrase_stay_apart(docs_of):
+    rng = random.Random(5)
+    phrase = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join([*(f"w{rng.randrange(10**7)}" for _ in range(3000)), phrase]) for _ in range(200)]
+    copy = texts[0].split()
+    copy[100:3000:200] = ["changed"] * len(copy[100:3000:200])
+    sets = [join.shingle_set(t, 5) for t in [*texts, " ".join(copy)]]
+    vectors = join.CountVectors([join.count_vector(s).tobytes() for s in sets], np.array([len(s) for s in sets]), 80)
+    near = vectors.near(np.array([0]), np.arange(1, len(sets)))
+    assert near.tolist() == [False] * 199 + [True]
+    check(docs_of([*texts, " ".join(copy)]), 5, 80)
+
+
+def test_shorter_count_vectors_are_sums_of_longer_ones():
+    s = join.shingle_set("a b " * 5 + " ".join(map(str, range(9000))), 5)
+    few = np.minimum(np.bincount((s & np.uint64(63)).astype(int), minlength=64), 255)
+    assert len(join.count_vector(s)) == 2048 and (join.folded(join.count_vector(s), 64) == few).all()
+
+
 def test_odd_rows(docs_of):
     check(docs_of(["", None, " \n", "A b", "a B", "a b c", "same words here", "Same words here", "É x y z", "é x y z",
                    "long " * 60_000, "long " * 50_000]), 3, 90)

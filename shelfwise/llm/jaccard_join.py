@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import bloom
 from shelfwise.llm.components import components
-from shelfwise.llm.text import whole_text, with_computed, word_bytes
+from shelfwise.llm.text import row_hash, whole_text, with_computed, word_bytes
 from shelfwise.session import WorkTables
 
 SHINGLE_WORDS = 5
@@ -336,10 +336,11 @@ def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """``docs`` with one row of every near-duplicate group, the one with the least id; rows without words all stay."""
     leads = near_duplicate_groups(docs, words, percent).filter("leads").select(
         F.col("doc_id").alias("lead_id"), F.col("text_key").alias("lead_key"), "n_shingles").distinct()
-    found = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(whole_text()).alias("text_key")).join(
+    found = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(whole_text()).alias("text_key"),
+                        row_hash(docs).alias("tie")).join(
         leads, F.col("doc_id").eqNullSafe(F.col("lead_id")) & (F.col("text_key") == F.col("lead_key")))
     # A row may stand in the table twice.
-    copy = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy(F.xxhash64("row")))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("tie"))
     return found.withColumn("copy", copy).filter("copy = 1 or n_shingles = 0").select("row.*")
 
 

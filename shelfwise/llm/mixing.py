@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text import whole_text, word_count
+from shelfwise.llm.text import row_hash, whole_text, word_count
 from shelfwise.session import WorkTables
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -77,7 +77,7 @@ def mix(docs: DataFrame, size: Column, *, weights: Sequence[float] = WEIGHTS, sh
     # Row number in the partition and partition number: together the row's place in the order.
     placed = tables.save(
         docs.select(F.struct("*").alias("row"), "source", size.cast("long").alias("size"), "doc_id",
-                    F.xxhash64(*docs.columns).alias("tie"))
+                    row_hash(docs).alias("tie"))
         .repartitionByRange(*key).sortWithinPartitions(*key)
         .withColumn("at", F.monotonically_increasing_id())
         .withColumn("part", F.spark_partition_id())

@@ -29,6 +29,15 @@ def word_bytes(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split()
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their names; types that cannot be hashed (maps) count by their JSON."""
+    def hashable(name: str, kind: str) -> Column:
+        column = F.col(f"`{name}`")
+        return F.to_json(F.struct(column)) if "map<" in kind else column
+
+    return F.xxhash64(*[hashable(name, kind) for name, kind in rows.dtypes])
+
+
 def slices(batch: pa.RecordBatch, most_chars: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about ``most_chars`` characters of text each, to bound working memory."""
     ends = np.cumsum(pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False))
@@ -46,10 +55,11 @@ def with_computed(docs: DataFrame, added: str,
 
     ``added`` names the new columns with their types. ``prepare`` runs once
     per task and returns a function from a part of a batch and its texts to the
-    new columns. All other columns pass through Arrow unchanged.
+    new columns, which take the place of columns of the same name. All others
+    pass through Arrow unchanged.
     """
-    kept = [c for c in docs.columns if c != "text"]
     new = StructType.fromDDL(added)
+    kept = [c for c in docs.columns if c not in ("text", *new.names)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import Segmentation
 from shelfwise.operators import inventory as inv
+from shelfwise.operators import learning
 from shelfwise.operators import pricing as pr
 from shelfwise.operators import scoring as sc
 from shelfwise.plans.inputs import DEFAULT_CALENDAR_DATE, Feeds, Inputs, new_work_dir
@@ -125,6 +126,13 @@ def inventory_rules_job(spark: SparkSession, stock_path: str, flags_out: str) ->
     return spark.read.parquet(flags_out)
 
 
+def elasticity_fit_job(spark: SparkSession, txn_path: str, map_path: str, elasticity_out: str) -> DataFrame:
+    """Fit elasticities from past lines and write them; ``elasticity_out``, ending in .parquet, then serves pricing runs."""
+    fitted = learning.elasticity_fit(load_txn(spark, txn_path), load_cluster_map(spark, map_path))
+    sinks.write_parquet_replace(fitted, elasticity_out)
+    return spark.read.parquet(elasticity_out)
+
+
 # ------------------------------------------------- runs over a tables folder
 
 
@@ -162,6 +170,13 @@ def inventory_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory_rules_job(spark, feeds.stock, out)
 
 
+def elasticity_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elasticity entry point over a tables folder; returns the written coefficients."""
+    feeds = Feeds.in_folder(tables_dir)
+    out = new_work_dir(spark, "elasticity") + "/elasticity_coeffs.parquet"
+    return elasticity_fit_job(spark, feeds.txn, feeds.segments, out)
+
+
 def stock_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the stock export into clean and quarantined rows; returns the quarantined."""
     out = new_work_dir(spark, "quarantine")

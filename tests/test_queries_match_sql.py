@@ -11,12 +11,14 @@ import pytest
 
 from compare import assert_same_rows
 from feed_tables import data_root, duck_views
+from shelfwise.operators.baskets import reference_sql as basket_sql
 from shelfwise.operators.inventory import reference_sql as inventory_sql
+from shelfwise.operators.learning import reference_sql as learning_sql
 from shelfwise.operators.pricing import reference_sql as pricing_sql
 from shelfwise.operators.quality import reference_sql as quality_sql
 from shelfwise.operators.scoring import reference_sql as scoring_sql
 from shelfwise.operators.segmentation import reference_sql as segmentation_sql
-from shelfwise.plans import feed_queries, pricing_queries, segment_queries
+from shelfwise.plans import feed_queries, jobs, pricing_queries, sales_queries, segment_queries
 from shelfwise.sources import reference_sql as feed_sql
 
 CASES = [
@@ -68,6 +70,10 @@ CASES = [
     (segment_queries.store_features, segmentation_sql.STORE_FEATURES_SQL),
     (segment_queries.store_features_scaled, segmentation_sql.STORE_FEATURES_SCALED_SQL),
     (segment_queries.segment_profile, segmentation_sql.SEGMENT_PROFILE_SQL),
+    (sales_queries.markdown_companions, basket_sql.MARKDOWN_COMPANIONS_SQL),
+    (sales_queries.kvi_basket_profit, basket_sql.KVI_BASKET_PROFIT_SQL),
+    (sales_queries.published_price_effect, learning_sql.PUBLISHED_PRICE_EFFECT_SQL),
+    (jobs.elasticity_fit, learning_sql.ELASTICITY_FIT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

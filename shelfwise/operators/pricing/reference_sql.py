@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from shelfwise.functions.numbers import sql_cents
 from shelfwise.operators.inventory.reference_sql import INVENTORY_TAIL_CTES
-from shelfwise.operators.scoring.reference_sql import LOOKUP_CTES
+from shelfwise.operators.scoring.reference_sql import LOOKUP_CTES, SCORING_CTES
 
 RUN_DATE = "2026-04-01"
 
@@ -108,3 +108,17 @@ RECOMMENDATION_COUNT_SQL = f"WITH {PRICING_CTES} SELECT count(*) AS recommendati
 RECOMMENDATION_PREVIEW_SQL = (
     f"WITH {PRICING_CTES} SELECT {_REC_COLUMNS} FROM rec ORDER BY kvi_ord, flag_ord LIMIT 10"
 )
+
+# Compares every long-tail item with every priced one of its subclass and store.
+LONG_TAIL_REFERENCE_PRICES_SQL = f"""
+WITH {SCORING_CTES},
+named AS MATERIALIZED (SELECT *, list_distinct(list_filter(string_split(lower(item_name), ' '), lambda w: w <> '')) AS words FROM kvi),
+pairs AS (SELECT a.item_id, a.store_id, b.item_id AS match_item_id, b.kvi_score, b.price AS reference_price,
+    len(list_intersect(a.words, b.words)) AS n, len(a.words) + len(b.words) AS total
+    FROM named a JOIN named b ON a.store_id = b.store_id AND a.subclass = b.subclass
+    WHERE a.kvi_tier = 'Long-tail' AND b.kvi_tier <> 'Long-tail' AND b.price > 0),
+best AS (SELECT *, n / (total - n) AS similarity FROM pairs WHERE n > 0 QUALIFY row_number() OVER
+    (PARTITION BY item_id, store_id ORDER BY n / (total - n) DESC, kvi_score DESC, match_item_id) = 1)
+SELECT k.item_id, k.store_id, k.price, b.match_item_id, b.similarity, b.reference_price
+FROM kvi k LEFT JOIN best b ON k.item_id = b.item_id AND k.store_id = b.store_id WHERE k.kvi_tier = 'Long-tail'
+"""

@@ -12,6 +12,8 @@ window partitioned by cluster would push all stock through a handful of tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,10 +93,10 @@ def _minmax(x: str) -> Column:
 
 def component_rows(stock: DataFrame, txn: DataFrame, cmap: ClusterMap,
                    params: KviScoring = KviScoring(),
-                   elasticity: DataFrame | None = None) -> DataFrame:
+                   elasticity: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Every stock row with its cluster, raw signals and scaled components.
 
-    Keeps the stock text columns and ``row_ord`` for later stages. When an
+    Keeps the stock text columns, ``row_ord`` and ``extra`` stock columns for later stages. When an
     elasticity table is given it is attached in the same (item, cluster) join
     stage, with ``elasticity_listed`` telling a listed key from the default.
 
@@ -106,7 +108,7 @@ def component_rows(stock: DataFrame, txn: DataFrame, cmap: ClusterMap,
     """
     rows = attach_cluster(
         stock.select("item_id", "item_name", "store_id", "division", "department", "section",
-                     F.col("price").alias("price"), "legacy_kvi", ROW_ORD,
+                     F.col("price").alias("price"), "legacy_kvi", ROW_ORD, *extra,
                      *signal_columns(params)),
         cmap)
     signals = checked_broadcast(item_cluster_signals(txn, cmap).drop("loyalty_share"))
@@ -177,14 +179,15 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str = ROW_ORD) -> D
 
 def score_rows(stock: DataFrame, txn: DataFrame, cmap: ClusterMap,
                params: KviScoring = KviScoring(),
-               elasticity: DataFrame | None = None) -> DataFrame:
+               elasticity: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """One scored row per (item, store): the key's first stock row in feed order.
 
     Every stock row, repeats included, entered the scaling. Keeps ``row_ord``
-    (the chosen row's feed position) and, when given, the elasticity columns.
+    (the chosen row's feed position), ``extra`` columns of that row and, when
+    given, the elasticity columns.
     """
-    scored = with_scores(component_rows(stock, txn, cmap, params, elasticity), params)
-    keep = SCORE_COLUMNS + ["legacy_kvi", ROW_ORD]
+    scored = with_scores(component_rows(stock, txn, cmap, params, elasticity, extra), params)
+    keep = SCORE_COLUMNS + ["legacy_kvi", ROW_ORD, *extra]
     if elasticity is not None:
         keep += ["elasticity_coeff", "elasticity_listed"]
     return first_per_key(scored.select(*keep), ["item_id", "store_id"])

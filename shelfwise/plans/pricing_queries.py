@@ -15,6 +15,7 @@ from shelfwise.operators import pricing as pr
 from shelfwise.operators import scoring as sc
 from shelfwise.operators.inventory import reports as inv_reports
 from shelfwise.operators.pricing import reports as pr_reports
+from shelfwise.operators.pricing import similar
 from shelfwise.operators.scoring import reports as sc_reports
 from shelfwise.plans.inputs import DEFAULT_CALENDAR_DATE, Inputs
 from shelfwise.sources.feeds import ROW_ORD, table_path
@@ -137,6 +138,13 @@ def items_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc_reports.items_without_sales(scores, sc.item_cluster_signals(txn, cmap))
 
 
+def long_tail_reference_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per long-tail item and store, the price of the most similar item that sells enough to price."""
+    src = Inputs.in_folder(spark, tables_dir)
+    rows = sc.score_rows(src.stock(), src.txn(), src.cluster_map(), extra=["subclass"])
+    return similar.long_tail_reference_prices(rows)
+
+
 def _scores_with_elasticity(src: Inputs, cmap: ClusterMap | None = None) -> DataFrame:
     cmap = cmap or src.cluster_map()
     rows = sc.score_rows(src.stock(), src.txn(), cmap, elasticity=src.elasticity())

@@ -64,6 +64,7 @@ CASES = [
     (pricing_queries.markdown_dilution, pricing_sql.MARKDOWN_DILUTION_SQL),
     (pricing_queries.recommendation_fanout, pricing_sql.RECOMMENDATION_FANOUT_SQL),
     (pricing_queries.recommendation_count, pricing_sql.RECOMMENDATION_COUNT_SQL),
+    (pricing_queries.long_tail_reference_prices, pricing_sql.LONG_TAIL_REFERENCE_PRICES_SQL),
     (pricing_queries.recommendation_preview, pricing_sql.RECOMMENDATION_PREVIEW_SQL),
     (segment_queries.store_stock_profile, segmentation_sql.STORE_STOCK_PROFILE_SQL),
     (segment_queries.store_txn_profile, segmentation_sql.STORE_TXN_PROFILE_SQL),

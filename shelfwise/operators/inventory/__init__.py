@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import InventoryRules
 from shelfwise.functions.flags import is_discontinued, is_perishable
 from shelfwise.functions.numbers import or_default
-from shelfwise.operators.sizing import checked_broadcast
+from shelfwise.operators.sizing import checked_broadcast, materialise
 from shelfwise.sources.feeds import ROW_ORD
 
 MARKDOWN = "markdown"
@@ -159,7 +159,11 @@ def with_sibling_test(triggers: DataFrame, rules: InventoryRules = InventoryRule
     in the distance, so checking that one value is exact. Each markdown row
     probes only the few buckets its band reaches: an equi-join with at most
     one summary row per key, no pairs and no group held by one task.
+
+    The rows are written once, since the marked items, the summary, the probes
+    and the result all read them; the stock behind them is so read only once.
     """
+    triggers = materialise(triggers, "triggers")
     keyed = F.col("subclass").isNotNull() & F.col("store_id").isNotNull()
     price = F.col("price")
 

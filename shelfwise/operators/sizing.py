@@ -29,7 +29,7 @@ def materialise(df: DataFrame, name: str = "materialised") -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = ITEM_TABLE_BROADCAST_ROWS) -> DataFrame:

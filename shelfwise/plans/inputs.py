@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators.sizing import materialise
 from shelfwise.session import checkpoint_root, new_work_dir
 from shelfwise.sources.feeds import table_path
 from shelfwise.sources.ingest import (
@@ -58,6 +59,7 @@ class Inputs:
         self.feeds = feeds
         self._map: ClusterMap | None = None
         self._stock: DataFrame | None = None
+        self._stock_kept = False
         self._txn: DataFrame | None = None
         self._elasticity: DataFrame | None = None
 
@@ -70,6 +72,11 @@ class Inputs:
             self._stock = load_stock(self.spark, self.feeds.stock)
         return self._stock
 
+    def keep_stock(self) -> None:
+        """Write the typed stock once, for a run that reads it several times."""
+        if not self._stock_kept:
+            self._stock, self._stock_kept = materialise(self.stock(), "stock"), True
+
     def txn(self) -> DataFrame:
         if self._txn is None:
             self._txn = load_txn(self.spark, self.feeds.txn)

@@ -167,7 +167,11 @@ def elasticity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_flag_rows(src: Inputs, cmap: ClusterMap | None = None) -> DataFrame:
-    """Scores (with elasticity) joined to inventory flags, defaults filled."""
+    """Scores (with elasticity) joined to inventory flags, defaults filled.
+
+    Stock is read and typed once; scaling, scores and flags read the typed rows.
+    """
+    src.keep_stock()
     scores = _scores_with_elasticity(src, cmap)
     flags = inv.inventory_flag_rows(src.stock())
     return pr.scored_flags(scores, flags)

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from shelfwise.config import FALLBACK_TIER, Pricing
 from shelfwise.functions.numbers import cents
 from shelfwise.operators.inventory import HOLD, MARKDOWN, OK
+from shelfwise.operators.inventory import STOCK_NEEDED as RULES_NEED
 from shelfwise.sources.feeds import ROW_ORD
 
+# Columns of the stock export without which prices cannot be recommended.
+STOCK_NEEDED = RULES_NEED | {"Unique_Customer", "TOP300_KVI"}
+
 SCORED_FLAG_COLUMNS = ["item_id", "item_name", "store_id", "store_cluster_id", "kvi_score",
                        "kvi_tier", "price", "inventory_flag", "markdown_pct", "trigger_reason",
                        "doh", "expected_doh", "cost"]

@@ -54,9 +54,11 @@ class Inputs:
     """Lazily read, typed feeds of one run; each feed is read into one DataFrame
     that every stage shares, so Spark sees one scan per feed."""
 
-    def __init__(self, spark: SparkSession, feeds: Feeds):
+    def __init__(self, spark: SparkSession, feeds: Feeds, stock_needed: frozenset[str] | None = None):
+        """``stock_needed`` names the stock columns that must be there, by default all but descriptions."""
         self.spark = spark
         self.feeds = feeds
+        self._stock_options = {"required": stock_needed} if stock_needed else {}
         self._map: ClusterMap | None = None
         self._stock: DataFrame | None = None
         self._stock_kept = False
@@ -69,7 +71,7 @@ class Inputs:
 
     def stock(self) -> DataFrame:
         if self._stock is None:
-            self._stock = load_stock(self.spark, self.feeds.stock)
+            self._stock = load_stock(self.spark, self.feeds.stock, **self._stock_options)
         return self._stock
 
     def keep_stock(self) -> None:

@@ -7,6 +7,7 @@ written under an output folder:
 
 ``<out>/store_clusters.parquet``             the map this run used (when fitted)
 ``<out>/recommendations/calendar_date=<d>``  the date's recommendations, replaced on rerun
+``<out>/unreadable_store_ids/calendar_date=<d>``  store ids of the feeds that are no whole numbers
 
 The ``*_job`` functions are the stage entry points that read their inputs
 from files and write one table each. The functions taking
@@ -32,18 +33,23 @@ from shelfwise.plans.segment_queries import as_cluster_map
 from shelfwise.operators import quality as qa
 from shelfwise.operators import segmentation as seg
 from shelfwise.sources import sinks
-from shelfwise.sources.feeds import read_raw
+from shelfwise.sources.feeds import read_raw, unreadable_ids
 from shelfwise.sources.ingest import load_cluster_map, load_stock, load_txn
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a daily run wrote: the date's recommendations, read back, and their count."""
+    """What a daily run wrote: the date's recommendations, read back, and their count.
+
+    ``unreadable_store_ids`` lists store ids of the feeds that are no whole
+    numbers (feed, id, rows). Their rows count for no store.
+    """
 
     recommendations: DataFrame
     count: int
     cluster_map_path: str | None
     output_path: str
+    unreadable_store_ids: DataFrame
 
 
 def recommendations_path(out_dir: str, calendar_date: str) -> str:
@@ -67,7 +73,8 @@ def run_daily(spark: SparkSession, feeds: Feeds, out_dir: str,
     ``pricing.price_recommendations`` when ``db_url`` is given, and reports
     the number of recommendations.
     """
-    src = Inputs(spark, feeds)
+    # Only clustering needs the stores' formats and regions.
+    src = Inputs(spark, feeds, pr.STOCK_NEEDED if feeds.segments else None)
     map_path = None
     if feeds.segments:
         cmap = src.cluster_map()
@@ -82,7 +89,12 @@ def run_daily(spark: SparkSession, feeds: Feeds, out_dir: str,
     written = read_recommendations(spark, path)
     if db_url:
         sinks.append_jdbc(written, db_url)
-    return RunResult(written, written.count(), map_path, path)
+    unreadable = f"{out_dir.rstrip('/')}/unreadable_store_ids/calendar_date={calendar_date}"
+    sinks.write_parquet_replace(
+        unreadable_ids(spark, feeds.stock, "LOCATION").withColumn("feed", F.lit("stock"))
+        .unionByName(unreadable_ids(spark, feeds.txn, "store_id").withColumn("feed", F.lit("transactions")))
+        .select("feed", "id", "rows"), unreadable)
+    return RunResult(written, written.count(), map_path, path, spark.read.parquet(unreadable))
 
 
 def stock_quarantine_job(spark: SparkSession, stock_path: str, clean_out: str,

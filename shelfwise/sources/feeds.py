@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.sources.csv_rows import CSV_OPTIONS, read_broken_rows
+
 ROW_ORD = "row_ord"
 
 # Raw stock export: text everywhere except the store id.
@@ -86,10 +88,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None,
     fmt = feed_format(path, fmt)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = (reader.option("header", "true").option("escape", '"')
-                  .option("inferSchema", "false")
-                  .option("ignoreLeadingWhiteSpace", "false")
-                  .option("ignoreTrailingWhiteSpace", "false"))
+        reader = reader.option("header", "true").option("inferSchema", "false").options(**CSV_OPTIONS)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)
@@ -170,17 +169,32 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_with_order(spark: SparkSession, path: str, fmt: str | None = None, **options: str) -> DataFrame:
+    """A feed as sent, with its feed order.
+
+    CSV text may hold quoted line breaks. ``options`` go to Spark's reader; with
+    any given, only ``multiLine="true"`` reads such breaks, one task per file.
+    """
+    fmt = feed_format(path, fmt)
+    rows = read_broken_rows(spark, path) if fmt == "csv" and not options else None
+    return with_row_ord(read_raw(spark, path, fmt, **options), fmt) if rows is None else rows
+
+
 def read_feed(spark: SparkSession, path: str, columns: Mapping[str, T.DataType],
               feed: str, fmt: str | None = None,
               optional: set[str] | frozenset[str] = frozenset(), **options: str) -> DataFrame:
-    """Read a feed with its declared schema and its feed order.
+    """Read a feed with its declared schema and its feed order; ``options`` as for ``read_with_order``."""
+    return spread_small_scan(apply_schema(read_with_order(spark, path, fmt, **options), columns, feed, optional))
+
 
-    ``options`` go to Spark's reader. ``multiLine="true"`` reads quoted line
-    breaks in CSV text; a file is then no longer split between tasks.
+def unreadable_ids(spark: SparkSession, path: str, column: str, fmt: str | None = None) -> DataFrame:
+    """Texts in an id column that are no whole number, and how many ``rows`` have them: (id, rows).
+
+    Such ids are read as null, so their rows belong to no store.
     """
-    fmt = feed_format(path, fmt)
-    raw = with_row_ord(read_raw(spark, path, fmt, **options), fmt)
-    return spread_small_scan(apply_schema(raw, columns, feed, optional))
+    sent = read_with_order(spark, path, fmt)
+    bad = sent.where(F.col(column).isNotNull() & whole_number(F.col(column), sent.schema[column].dataType).isNull())
+    return bad.groupBy(F.col(column).cast("string").alias("id")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_stock_raw(spark: SparkSession, path: str, fmt: str | None = None,

@@ -35,8 +35,6 @@ def test_csv_txn_reads_like_parquet(spark, tables_small):
     csv = _as_csv(spark, tables_small, "txn_lines")
     from_csv = load_txn(spark, csv).drop("row_ord")
     expected = feed_queries.txn_ingest(spark, tables_small).toPandas()
-    # CSV has one spelling for an empty and a missing flag; both read as null
-    expected["cc_flag"] = expected["cc_flag"].replace("", None)
     assert_same_rows(from_csv, expected)
 
 
@@ -94,7 +92,7 @@ def test_feeds_of_a_spreadsheet_export(spark, tmp_path):
     stock_csv.write_text(",".join(header) + "\n" + ",".join(values.get(c, "5") for c in header) + "\n")
     lines_csv.write_text("tpnd,store_id,transaction_uid,discount_amt,cc_flag,total_net_spend_amt\n"
                          "tea,101.0,1,0,cc,2.5\ntea,101.5,2,0,cc,2.5\n")
-    row = load_stock(spark, str(stock_csv), required=STOCK_NEEDED, multiLine="true").collect()
+    row = load_stock(spark, str(stock_csv), required=STOCK_NEEDED).collect()
     assert [(r["store_id"], r["subclass"], r["item_name"]) for r in row] == [(101, "Black\ntea", None)]
     lines = load_txn(spark, str(lines_csv)).collect()
     assert {r["transaction_uid"]: r["store_id"] for r in lines} == {"1": 101, "2": None}

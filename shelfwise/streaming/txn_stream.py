@@ -4,19 +4,16 @@ Lines are read with Structured Streaming from a folder the feed drops files
 into. Three patterns keep results exact under late and repeated lines, and
 make a restart after a stop neither lose nor double-count anything:
 
-* **Per-batch partials.** Each micro-batch is reduced to additive partial
-  aggregates (counts and sums per key) and written to a folder named by its
-  batch id, replacing whatever a failed attempt of that same batch left.
-  Spark's checkpoint fixes which files belong to which batch id, so a
-  replayed batch rewrites the same partial. Reading the result folds the
-  partials per key, so late lines simply add to their key whenever they come.
+* **Per-batch partials.** Each micro-batch is reduced to mergeable partial
+  results (counts and sums per key), which ``partials`` stores by batch id and
+  merges as batches add up. Late lines simply add to their key whenever they come.
 * **Stateful de-duplication.** ``dropDuplicates`` over all seven columns
   keeps the keys seen in the checkpointed state store and appends new lines
   to a file sink, which commits each batch exactly once.
-* **Stateful lateness check.** ``applyInPandasWithState`` keeps, per store,
-  the newest line time seen so far and sets aside lines older than that by
-  more than the allowed lateness. Micro-batches are bounded in files, so one
-  call holds at most one batch's lines of one store.
+* **Lateness check.** A line is compared with the newest line that its store
+  delivered before: earlier in the same stretch of a file, in earlier
+  stretches of the batch, or in earlier batches. Only the newest time of each
+  stretch and store is brought together, never a store's lines.
 
 Every function that takes ``(spark, tables_dir)`` streams ``txn_lines``
 from that folder to completion (``availableNow``) under a fresh folder of the
@@ -25,13 +22,11 @@ session's checkpoint folder and returns the current result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions.flags import is_loyalty
 from shelfwise.functions.numbers import nan_to_null
@@ -40,6 +35,7 @@ from shelfwise.sources.feeds import TXN_COLUMNS, table_path
 from shelfwise.sources.ingest import ClusterMap, load_cluster_map
 from shelfwise.operators.scoring import attach_cluster
 from shelfwise.operators.quality import TXN_LINE_COLUMNS
+from shelfwise.streaming.partials import Summary, add_batch, finished_folders, read_summary
 
 TXN_DDL = ", ".join(f"{name} {dtype.simpleString()}" for name, dtype in TXN_COLUMNS.items())
 
@@ -64,7 +60,8 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Transaction lines of ``folder`` as a stream, with their feed position.
 
-    ``arrival`` is (file, row index): the order in which lines were delivered.
+    ``arrival`` sorts lines as they were delivered: by the time their file was
+    written, then by row. Names only separate files of the same millisecond.
     """
     reader = spark.readStream.schema(TXN_DDL)
     if file_glob:
@@ -72,7 +69,8 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).withColumn(
-        "arrival", F.struct(F.col("_metadata.file_path").alias("file"),
+        "arrival", F.struct(F.col("_metadata.file_modification_time").alias("delivered"),
+                            F.col("_metadata.file_path").alias("file"),
                             F.col("_metadata.row_index").alias("row")))
 
 
@@ -105,31 +103,19 @@ def run_to_completion(stream: DataFrame, paths: StreamPaths,
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def partial_writer(output: str, reduce: Callable[[DataFrame], DataFrame]
+def partial_writer(output: str, summary: Summary, reduce: Callable[[DataFrame], DataFrame]
                    ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing ``reduce(batch)`` to ``<output>/batch=<id>``.
-
-    A replayed batch id overwrites its own folder, so it is never counted twice.
-    """
+    """foreachBatch function adding ``reduce(batch)`` to the summary kept in ``output``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        add_batch(output, summary, reduce(batch), batch_id)
     return write
 
 
-def read_partials(spark: SparkSession, output: str, schema_ddl: str) -> DataFrame:
-    """All partials written so far (an empty table before the first batch)."""
-    try:
-        return spark.read.schema(schema_ddl).parquet(output)
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema_ddl)
-
-
 # ----------------------------------------------------------- store profile
 
-_STORE_PARTIAL_DDL = ("store_id bigint, lines bigint, spend_n bigint, spend_sum double, "
-                      "loyalty_lines bigint, uid_lines bigint")
+STORE_TOTALS = Summary(
+    "store_id bigint, lines bigint, spend_n bigint, spend_sum double, loyalty_lines bigint, uid_lines bigint",
+    keys=("store_id",), values=("lines", "spend_n", "spend_sum", "loyalty_lines", "uid_lines"))
 
 
 def _store_partial(batch: DataFrame) -> DataFrame:
@@ -143,11 +129,8 @@ def _store_partial(batch: DataFrame) -> DataFrame:
 
 def store_profile_result(spark: SparkSession, output: str) -> DataFrame:
     """Fold the partials into the per-store transaction profile."""
-    p = read_partials(spark, output, _STORE_PARTIAL_DDL)
-    agg = p.groupBy("store_id").agg(*[F.sum(c).alias(c) for c in
-                                      ["lines", "spend_n", "spend_sum", "loyalty_lines",
-                                       "uid_lines"]])
-    return agg.select(
+    totals = read_summary(spark, output, STORE_TOTALS)
+    return totals.select(
         "store_id",
         F.when(F.col("spend_n") > 0, F.col("spend_sum") / F.col("spend_n")).alias("avg_basket"),
         (F.col("loyalty_lines") / F.col("lines")).alias("loyalty_rate"),
@@ -155,7 +138,7 @@ def store_profile_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_store_profile(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> DataFrame:
-    run_to_completion(stream, paths, partial_writer(paths.output, _store_partial))
+    run_to_completion(stream, paths, partial_writer(paths.output, STORE_TOTALS, _store_partial))
     return store_profile_result(spark, paths.output)
 
 
@@ -167,8 +150,10 @@ def store_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------- item x cluster signals
 
-_ITEM_PARTIAL_DDL = ("item_id string, store_cluster_id bigint, lines bigint, uid_lines bigint, "
-                     "discounted_lines bigint, loyalty_lines bigint")
+ITEM_TOTALS = Summary(
+    "item_id string, store_cluster_id bigint, lines bigint, uid_lines bigint, discounted_lines bigint, "
+    "loyalty_lines bigint",
+    keys=("item_id", "store_cluster_id"), values=("lines", "uid_lines", "discounted_lines", "loyalty_lines"))
 
 
 def _item_partial(cmap: ClusterMap) -> Callable[[DataFrame], DataFrame]:
@@ -185,9 +170,7 @@ def _item_partial(cmap: ClusterMap) -> Callable[[DataFrame], DataFrame]:
 
 def item_cluster_result(spark: SparkSession, output: str) -> DataFrame:
     """Fold the partials into purchase signals per item and cluster."""
-    p = read_partials(spark, output, _ITEM_PARTIAL_DDL)
-    agg = p.groupBy("item_id", "store_cluster_id").agg(
-        *[F.sum(c).alias(c) for c in ["lines", "uid_lines", "discounted_lines", "loyalty_lines"]])
+    agg = read_summary(spark, output, ITEM_TOTALS)
     return agg.select("item_id", "store_cluster_id", F.col("uid_lines").alias("purchase_freq"),
                       (F.col("discounted_lines") / F.col("lines")).alias("discount_rate"),
                       (F.col("loyalty_lines") / F.col("lines")).alias("loyalty_share"))
@@ -195,7 +178,7 @@ def item_cluster_result(spark: SparkSession, output: str) -> DataFrame:
 
 def run_item_cluster_signals(spark: SparkSession, stream: DataFrame, cmap: ClusterMap,
                              paths: StreamPaths) -> DataFrame:
-    run_to_completion(stream, paths, partial_writer(paths.output, _item_partial(cmap)))
+    run_to_completion(stream, paths, partial_writer(paths.output, ITEM_TOTALS, _item_partial(cmap)))
     return item_cluster_result(spark, paths.output)
 
 
@@ -225,9 +208,10 @@ def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ store-day spend
 
-_DAY_PARTIAL_DDL = ("store_id bigint, day date, lines bigint, spend double, "
-                    "loyalty_lines bigint")
-_BASKET_DDL = "store_id bigint, day date, transaction_uid string"
+DAY_TOTALS = Summary("store_id bigint, day date, lines bigint, spend double, loyalty_lines bigint",
+                     keys=("store_id", "day"), values=("lines", "spend", "loyalty_lines"))
+DAY_BASKETS = Summary("store_id bigint, day date, transaction_uid string",
+                      keys=("store_id", "day", "transaction_uid"))
 
 
 def utc_day(ts: str) -> Column:
@@ -241,14 +225,13 @@ def _day_writer(output: str) -> Callable[[DataFrame, int], None]:
                  .withColumn("day", utc_day("txn_ts")))
         lines.persist()
         try:
-            (lines.groupBy("store_id", "day")
-             .agg(F.count(F.lit(1)).alias("lines"),
-                  F.sum(nan_to_null("total_net_spend_amt")).alias("spend"),
-                  F.sum(is_loyalty("cc_flag").cast("long")).alias("loyalty_lines"))
-             .write.mode("overwrite").parquet(f"{output}/sums/batch={batch_id}"))
-            (lines.where(F.col("transaction_uid").isNotNull())
-             .select("store_id", "day", "transaction_uid").distinct()
-             .write.mode("overwrite").parquet(f"{output}/baskets/batch={batch_id}"))
+            totals = (lines.groupBy("store_id", "day")
+                      .agg(F.count(F.lit(1)).alias("lines"),
+                           F.sum(nan_to_null("total_net_spend_amt")).alias("spend"),
+                           F.sum(is_loyalty("cc_flag").cast("long")).alias("loyalty_lines")))
+            add_batch(f"{output}/sums", DAY_TOTALS, totals, batch_id)
+            baskets = DAY_BASKETS.fold(lines.where(F.col("transaction_uid").isNotNull()))
+            add_batch(f"{output}/baskets", DAY_BASKETS, baskets, batch_id)
         finally:
             lines.unpersist()
     return write
@@ -256,14 +239,10 @@ def _day_writer(output: str) -> Callable[[DataFrame, int], None]:
 
 def store_day_result(spark: SparkSession, output: str) -> DataFrame:
     """Fold the partials into lines, spend, loyalty lines and baskets per store and day."""
-    sums = (read_partials(spark, f"{output}/sums", _DAY_PARTIAL_DDL)
-            .groupBy("store_id", "day")
-            .agg(F.sum("lines").alias("lines"),
-                 F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
-                 F.sum("loyalty_lines").alias("loyalty_lines")))
-    baskets = (read_partials(spark, f"{output}/baskets", _BASKET_DDL)
-               .groupBy("store_id", "day")
-               .agg(F.count_distinct("transaction_uid").alias("baskets")))
+    sums = (read_summary(spark, f"{output}/sums", DAY_TOTALS)
+            .withColumn("spend", F.coalesce("spend", F.lit(0.0))))
+    baskets = (read_summary(spark, f"{output}/baskets", DAY_BASKETS)
+               .groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("baskets")))
     return (sums.join(baskets, ["store_id", "day"], "left")
             .select("store_id", "day", "lines", "spend", "loyalty_lines",
                     F.coalesce("baskets", F.lit(0)).cast("long").alias("baskets")))
@@ -284,57 +263,61 @@ def store_day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LATE_DDL = ("tpnd string, store_id bigint, transaction_uid string, txn_ts timestamp, "
             "newest_seen_ts timestamp, lateness_seconds double")
-_NEWEST_DDL = "newest_us bigint"
-
-
-def _late_splitter(allowed_seconds: float):
-    allowed_us = int(allowed_seconds * 1_000_000)
-
-    def split(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-              ) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["arrival_file", "arrival_row"], kind="stable")
-        ts = pd.to_datetime(pdf["txn_ts"], utc=True).dt.tz_convert(None)
-        us = (ts - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
-        if us.isna().all():
-            return
-        prior = us.cummax().shift(1)
-        if state.exists:
-            before = int(state.get[0])
-            prior = prior.fillna(before).clip(lower=before)
-            newest = max(int(us.max()), before)
-        else:
-            newest = int(us.max())
-        state.update((newest,))
-        late = prior.notna() & (us < prior - allowed_us)
-        out = pdf.loc[late, ["tpnd", "store_id", "transaction_uid", "txn_ts"]].copy()
-        out["newest_seen_ts"] = pd.to_datetime(prior[late].astype("int64"), unit="us").values
-        out["lateness_seconds"] = ((prior[late] - us[late]) / 1e6).astype("float64").values
-        yield out
-    return split
+NEWEST_LINES = Summary("store_id bigint, newest timestamp", keys=("store_id",), values=("newest",), merge=F.max)
+
+# Rows of a file that are put in order together; each stretch then counts as one newest time per store.
+STRETCH_ROWS = 100_000
+
+
+def late_in_batch(lines: DataFrame, newest_before: DataFrame, allowed_seconds: float,
+                  stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Lines of a batch that came after a line of their store newer by more than the allowance.
+
+    ``newest_before`` has the newest line time per store over earlier batches.
+    Lines without a store or a time are never late.
+    """
+    stretch = ["store_id", "delivered", "file", "stretch"]
+    placed = (lines.where(F.col("store_id").isNotNull() & F.col("txn_ts").isNotNull())
+              .select("tpnd", "store_id", "transaction_uid", "txn_ts", "arrival.*")
+              .withColumn("stretch", F.floor(F.col("row") / stretch_rows)))
+    in_order = (Window.partitionBy("store_id").orderBy("delivered", "file", "stretch")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    ahead = (placed.groupBy(*stretch).agg(F.max("txn_ts").alias("_newest"))
+             .withColumn("_ahead", F.max("_newest").over(in_order))
+             .join(newest_before, "store_id", "left")
+             .select(*stretch, F.greatest("_ahead", "newest").alias("_ahead")))
+    within = Window.partitionBy(*stretch).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (F.unix_micros("newest_seen_ts") - F.unix_micros("txn_ts")) / 1e6
+    return (placed.withColumn("_within", F.max("txn_ts").over(within))
+            .join(ahead, stretch)
+            .withColumn("newest_seen_ts", F.greatest("_within", "_ahead"))
+            .withColumn("lateness_seconds", seconds)
+            .where(F.col("lateness_seconds") > allowed_seconds)
+            .select("tpnd", "store_id", "transaction_uid", "txn_ts", "newest_seen_ts", "lateness_seconds"))
+
+
+def _late_writer(output: str, allowed_seconds: float) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest_before = read_summary(batch.sparkSession, f"{output}/newest", NEWEST_LINES, before=batch_id)
+        late = late_in_batch(batch, newest_before, allowed_seconds)
+        late.write.mode("overwrite").parquet(f"{output}/late/batch={batch_id}")
+        newest = (batch.where(F.col("store_id").isNotNull())
+                  .groupBy("store_id").agg(F.max("txn_ts").alias("newest")))
+        add_batch(f"{output}/newest", NEWEST_LINES, newest, batch_id)
+    return write
 
 
 def run_late_lines(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
                    allowed_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS) -> DataFrame:
     """Write lines older than their store's newest line by more than the allowance."""
-    lines = (stream.where(F.col("store_id").isNotNull())
-             .select("tpnd", "store_id", "transaction_uid", "txn_ts",
-                     F.col("arrival.file").alias("arrival_file"),
-                     F.col("arrival.row").alias("arrival_row")))
-    late = lines.groupBy("store_id").applyInPandasWithState(
-        _late_splitter(allowed_seconds), LATE_DDL, _NEWEST_DDL, "append",
-        GroupStateTimeout.NoTimeout)
-    run_to_completion(late, paths)
-    return spark.read.schema(LATE_DDL).parquet(paths.output)
-
-
-# Files per micro-batch of the lateness check: bounds how many lines of one
-# store a single grouped-state call holds, however large the feed.
-LATE_FILES_PER_TRIGGER = 16
+    run_to_completion(stream, paths, _late_writer(paths.output, allowed_seconds))
+    if not finished_folders(spark, f"{paths.output}/newest"):
+        return spark.createDataFrame([], LATE_DDL)
+    return spark.read.schema(LATE_DDL).parquet(f"{paths.output}/late").drop("batch")
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that arrived more than an hour behind newer lines of the same store."""
     paths = StreamPaths.under(new_work_dir(spark, "stream-late-lines"))
-    stream = table_stream(spark, tables_dir, LATE_FILES_PER_TRIGGER)
+    stream = table_stream(spark, tables_dir)
     return run_late_lines(spark, stream, paths)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from shelfwise.functions.numbers import sql_cents
-from shelfwise.operators.inventory.reference_sql import INVENTORY_TAIL_CTES
+from shelfwise.operators.inventory.reference_sql import INVENTORY_CTES, INVENTORY_TAIL_CTES
 from shelfwise.operators.scoring.reference_sql import LOOKUP_CTES, SCORING_CTES
+from shelfwise.sources.reference_sql import CLUSTER_MAP_CTE, ELASTICITY_CTE
 
 RUN_DATE = "2026-04-01"
 
@@ -122,3 +123,45 @@ best AS (SELECT *, n / (total - n) AS similarity FROM pairs WHERE n > 0 QUALIFY
 SELECT k.item_id, k.store_id, k.price, b.match_item_id, b.similarity, b.reference_price
 FROM kvi k LEFT JOIN best b ON k.item_id = b.item_id AND k.store_id = b.store_id WHERE k.kvi_tier = 'Long-tail'
 """
+
+CLEARANCE_RUN_SQL = f"""
+WITH {INVENTORY_CTES}, {CLUSTER_MAP_CTE}, {ELASTICITY_CTE},
+marked AS (SELECT s.*, coalesce(e.elasticity_coeff, -1.2e0) AS e,
+    CASE trigger_reason WHEN 'clearance' THEN 0.2e0 WHEN 'zero_sales_risk' THEN 0.15e0 WHEN 'perishable_overstock' THEN 0.1e0 ELSE 0.05e0 END AS lo,
+    CASE trigger_reason WHEN 'clearance' THEN 0.4e0 WHEN 'zero_sales_risk' THEN 0.25e0 WHEN 'perishable_overstock' THEN 0.2e0 ELSE 0.15e0 END AS hi
+    FROM sib s LEFT JOIN cmap m ON s.store_id = m.store_id
+    LEFT JOIN el e ON e.item_id = s.item_id AND e.store_cluster_id = coalesce(m.store_cluster_id, -1)
+    WHERE inventory_flag = 'markdown' AND price > 0e0),
+needed AS (SELECT *, CASE WHEN e >= 0e0 OR doh * pow(1e0 - lo, -e) <= expected_doh THEN lo
+    WHEN doh * pow(1e0 - hi, -e) > expected_doh THEN hi
+    ELSE 1e0 - exp(ln(expected_doh / doh) / -e) END AS m FROM marked),
+cut AS (SELECT *, CASE WHEN has_sib THEN least(m, 0.1e0) ELSE m END AS pct FROM needed),
+reduced AS (SELECT *, price * (1e0 - pct) AS x FROM cut)
+SELECT item_id, store_id, trigger_reason, price, pct AS markdown_pct, {sql_cents("x")} AS markdown_price,
+    doh * pow(1e0 - pct, -e) AS doh_after FROM reduced
+"""
+
+PRICE_RUN_FORECAST_SQL = f"""
+WITH {PRICING_CTES},
+pairs AS (SELECT item_id, store_id, min(recommended_price) AS new FROM rec GROUP BY ALL HAVING min(recommended_price) <> 0),
+sold AS (SELECT p.store_id, coalesce(k.kvi_tier, 'Background') AS kvi_tier, k.price AS old, p.new,
+    greatest(coalesce(k.sales_13wk, 0e0), 0e0) AS u, CASE WHEN k.cost > 0 THEN k.cost END AS cost,
+    greatest(coalesce(k.sales_13wk, 0e0), 0e0) * pow(p.new / k.price, coalesce(k.elasticity, -1.2e0)) AS v
+    FROM pairs p JOIN lk k ON p.item_id = k.item_id AND p.store_id IS NOT DISTINCT FROM k.store_id)
+SELECT store_id AS location, kvi_tier, count(*) AS items, sum(u * old) AS revenue_now, sum(v * new) AS revenue_after,
+    coalesce(sum(u * (old - cost)), 0e0) AS profit_now, coalesce(sum(v * (new - cost)), 0e0) AS profit_after
+FROM sold GROUP BY ALL
+"""
+
+# Compares every recommended price of an item with every store's band.
+ONLINE_PRICES_SQL = f"""
+WITH {PRICING_CTES},
+bands AS (SELECT DISTINCT item_id, store_id, price_lower_bound AS lo, price_upper_bound AS hi FROM rec),
+choices AS (SELECT DISTINCT item_id, recommended_price AS price FROM rec),
+fit AS (SELECT c.item_id, c.price, count(*) AS stores, count(*) FILTER (c.price BETWEEN b.lo AND b.hi) AS stores_in_band
+    FROM choices c JOIN bands b ON b.item_id = c.item_id GROUP BY ALL),
+away AS (SELECT c.item_id, c.price, sum(CAST(round(abs(c.price - r.recommended_price) * 100) AS BIGINT)) AS distance
+    FROM choices c JOIN rec r ON r.item_id = c.item_id GROUP BY ALL)
+SELECT item_id AS item, price AS online_price, stores, stores_in_band FROM fit JOIN away USING (item_id, price)
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY stores_in_band DESC, distance, price) = 1
+"""

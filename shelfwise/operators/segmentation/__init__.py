@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import Segmentation
 from shelfwise.functions.flags import format_code, is_loyalty
-from shelfwise.operators.sizing import materialise
+from shelfwise.operators.sizing import checked_broadcast, materialise
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.feeds import ROW_ORD
 
@@ -34,6 +34,8 @@ CLUSTER_COLUMNS = ["store_id", "store_cluster_id", "format_desc", "region"]
 
 # Accuracy of approximate medians: rank error at most n / accuracy.
 APPROX_MEDIAN_ACCURACY = 10_000
+# Medians of a store's stock and the columns they are of.
+MEDIANS = {"median_daily_sales": "sales_365", "median_price": "price"}
 
 
 def _first_present(c: str) -> Column:
@@ -41,26 +43,54 @@ def _first_present(c: str) -> Column:
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ROW_ORD)))
 
 
-def store_stock_profile(stock: DataFrame, approx: bool = False) -> DataFrame:
+def exact_medians(stock: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per store, the exact median of each column of ``MEDIANS``, from ranges known to hold it.
+
+    ``ranges`` has, per store and median, the values a little below and above
+    the middle as a quantile sketch gives them. Only values inside keep their
+    own count; all others are counted as below or above. So what is put in
+    order for a store is a few ten-thousandths of its rows.
+    """
+    value, low, high = F.col("m.value"), F.col("m.range")[0], F.col("m.range")[1]
+    placed = F.when(value < low, F.lit(float("-inf"))).when(value > high, F.lit(float("inf"))).otherwise(value)
+    counts = (stock.join(ranges.select("store_id", *[F.col(m).alias(f"_{m}") for m in MEDIANS]), "store_id")
+              .select("store_id", F.explode(F.array(*[
+                  F.struct(F.lit(m).alias("median"), F.col(c).alias("value"), F.col(f"_{m}").alias("range"))
+                  for m, c in MEDIANS.items()])).alias("m"))
+              .where(value.isNotNull())
+              .groupBy("store_id", F.col("m.median").alias("median"), placed.alias("value"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    values = Window.partitionBy("store_id", "median")
+    ranked = counts.select("store_id", "median", "value", F.sum("n").over(values).alias("n"),
+                           F.sum("n").over(values.orderBy("value")).alias("up_to"))
+    # The two middle ranks; the same one for an odd count.
+    middle = [F.min(F.when(F.col("up_to") >= F.floor((F.col("n") + i) / 2), F.col("value"))) for i in (1, 2)]
+    medians = ranked.groupBy("store_id", "median").agg(((middle[0] + middle[1]) / 2.0).alias("value"))
+    return medians.groupBy("store_id").agg(
+        *[F.max(F.when(F.col("median") == m, F.col("value"))).alias(m) for m in MEDIANS])
+
+
+def store_stock_profile(stock: DataFrame, approx: bool = False,
+                        accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
     """Per store: format and region, median daily sales and price, assortment size.
 
-    Medians are exact (interpolated for an even count) and skip missing
-    values; their buffers are bounded by a store's distinct values. With
-    ``approx`` they come from a quantile sketch instead, for stores whose
-    assortments make exact buffers too large.
+    Medians are exact (the mean of the two middle values for an even count)
+    and skip missing values: a first pass finds narrow ranges that hold them,
+    a second one the values. With ``approx`` the first pass is all, and gives
+    a value whose rank is off by at most a share of 1 / ``accuracy``.
     """
-    if approx:
-        med_sales = F.percentile_approx("sales_365", 0.5, APPROX_MEDIAN_ACCURACY)
-        med_price = F.percentile_approx("price", 0.5, APPROX_MEDIAN_ACCURACY)
-    else:
-        med_sales, med_price = F.median("sales_365"), F.median("price")
+    # A sketched rank is off by 1 / accuracy at most; three times that on each side is sure to hold the middle.
+    margin = 3.0 / accuracy
+    at = F.lit(0.5) if approx else F.array(F.lit(0.5 - margin), F.lit(0.5 + margin))
     prof = (stock.where(F.col("store_id").isNotNull())
             .groupBy("store_id")
             .agg(_first_present("store_format").alias("format_desc"),
                  _first_present("region").alias("region"),
-                 med_sales.cast("double").alias("median_daily_sales"),
-                 med_price.cast("double").alias("median_price"),
+                 *[F.percentile_approx(c, at, accuracy).alias(m) for m, c in MEDIANS.items()],
                  F.count_distinct("item_id").alias("unique_items")))
+    if not approx:
+        prof = checked_broadcast(prof)
+        prof = prof.drop(*MEDIANS).join(exact_medians(stock, prof), "store_id", "left")
     return prof.withColumn("format_code", format_code("format_desc")).select(*PROFILE_COLUMNS)
 
 
@@ -184,7 +214,7 @@ def relabel_by_smallest_store(assigned: DataFrame) -> DataFrame:
 def store_clusters(stock: DataFrame, txn: DataFrame,
                    params: Segmentation = Segmentation()) -> DataFrame:
     """Cluster every stocked store; returns store, cluster, format and region."""
-    stock_prof = store_stock_profile(stock)
+    stock_prof = materialise(store_stock_profile(stock), "store-profile")
     features = store_features(stock_prof, store_txn_profile(txn))
     scaled = materialise(store_features_scaled(features).orderBy("store_id"), "store-features")
     labels = relabel_by_smallest_store(fit_clusters(scaled, params))

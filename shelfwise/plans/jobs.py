@@ -27,6 +27,7 @@ from shelfwise.operators import inventory as inv
 from shelfwise.operators import learning
 from shelfwise.operators import pricing as pr
 from shelfwise.operators import scoring as sc
+from shelfwise.operators.pricing.clearance import clearance_markdowns
 from shelfwise.plans.inputs import DEFAULT_CALENDAR_DATE, Feeds, Inputs, new_work_dir
 from shelfwise.plans.pricing_queries import recommendations
 from shelfwise.plans.segment_queries import as_cluster_map
@@ -34,7 +35,7 @@ from shelfwise.operators import quality as qa
 from shelfwise.operators import segmentation as seg
 from shelfwise.sources import sinks
 from shelfwise.sources.feeds import read_raw, unreadable_ids
-from shelfwise.sources.ingest import load_cluster_map, load_stock, load_txn
+from shelfwise.sources.ingest import load_cluster_map, load_elasticity, load_stock, load_txn
 
 
 @dataclass(frozen=True)
@@ -138,6 +139,15 @@ def inventory_rules_job(spark: SparkSession, stock_path: str, flags_out: str) ->
     return spark.read.parquet(flags_out)
 
 
+def clearance_job(spark: SparkSession, stock_path: str, map_path: str, elasticity_path: str,
+                  markdowns_out: str) -> DataFrame:
+    """Mark down overstocked items as deep as their stock needs and write the markdowns, replacing earlier ones."""
+    stock = load_stock(spark, stock_path, required=inv.STOCK_NEEDED)
+    markdowns = clearance_markdowns(stock, load_cluster_map(spark, map_path), load_elasticity(spark, elasticity_path))
+    sinks.write_parquet_replace(markdowns, markdowns_out)
+    return spark.read.parquet(markdowns_out)
+
+
 def elasticity_fit_job(spark: SparkSession, txn_path: str, map_path: str, elasticity_out: str) -> DataFrame:
     """Fit elasticities from past lines and write them; ``elasticity_out``, ending in .parquet, then serves pricing runs."""
     fitted = learning.elasticity_fit(load_txn(spark, txn_path), load_cluster_map(spark, map_path))
@@ -182,6 +192,13 @@ def inventory_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory_rules_job(spark, feeds.stock, out)
 
 
+def clearance_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clearance entry point over a tables folder; returns the written markdowns."""
+    feeds = Feeds.in_folder(tables_dir)
+    out = new_work_dir(spark, "clearance") + "/markdowns"
+    return clearance_job(spark, feeds.stock, feeds.segments, feeds.elasticity, out)
+
+
 def elasticity_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elasticity entry point over a tables folder; returns the written coefficients."""
     feeds = Feeds.in_folder(tables_dir)

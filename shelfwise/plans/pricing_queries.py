@@ -7,6 +7,8 @@ the elasticity source, and writes the bounded tables its joins share.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from shelfwise.operators import pricing as pr
 from shelfwise.operators import scoring as sc
 from shelfwise.operators.inventory import reports as inv_reports
 from shelfwise.operators.pricing import reports as pr_reports
-from shelfwise.operators.pricing import similar
+from shelfwise.operators.pricing import outlook, similar
 from shelfwise.operators.scoring import reports as sc_reports
+from shelfwise.operators.sizing import materialise
 from shelfwise.plans.inputs import DEFAULT_CALENDAR_DATE, Inputs
 from shelfwise.sources.feeds import ROW_ORD, table_path
 from shelfwise.sources.ingest import ClusterMap
@@ -145,9 +148,13 @@ def long_tail_reference_prices(spark: SparkSession, tables_dir: str) -> DataFram
     return similar.long_tail_reference_prices(rows)
 
 
-def _scores_with_elasticity(src: Inputs, cmap: ClusterMap | None = None) -> DataFrame:
+def _scores_with_elasticity(src: Inputs, cmap: ClusterMap | None = None,
+                            extra: Mapping[str, str] | None = None) -> DataFrame:
+    """``extra`` names further columns and the stock columns they are taken from."""
     cmap = cmap or src.cluster_map()
-    rows = sc.score_rows(src.stock(), src.txn(), cmap, elasticity=src.elasticity())
+    extra = extra or {}
+    stock = src.stock().withColumns({name: F.col(source) for name, source in extra.items()})
+    rows = sc.score_rows(stock, src.txn(), cmap, elasticity=src.elasticity(), extra=list(extra))
     return pr.normalise_elasticity(rows)
 
 
@@ -166,13 +173,14 @@ def elasticity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pricing
 
 
-def scored_flag_rows(src: Inputs, cmap: ClusterMap | None = None) -> DataFrame:
+def scored_flag_rows(src: Inputs, cmap: ClusterMap | None = None,
+                     extra: Mapping[str, str] | None = None) -> DataFrame:
     """Scores (with elasticity) joined to inventory flags, defaults filled.
 
     Stock is read and typed once; scaling, scores and flags read the typed rows.
     """
     src.keep_stock()
-    scores = _scores_with_elasticity(src, cmap)
+    scores = _scores_with_elasticity(src, cmap, extra)
     flags = inv.inventory_flag_rows(src.stock())
     return pr.scored_flags(scores, flags)
 
@@ -183,9 +191,9 @@ def scored_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pricing_rows(src: Inputs, calendar_date: str = DEFAULT_CALENDAR_DATE,
-                 cmap: ClusterMap | None = None) -> DataFrame:
+                 cmap: ClusterMap | None = None, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Every pricing column for each priced row."""
-    return pr.pricing_rows(scored_flag_rows(src, cmap), calendar_date)
+    return pr.pricing_rows(scored_flag_rows(src, cmap, extra), calendar_date)
 
 
 def price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +248,17 @@ def recommendation_explain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr_reports.recommendation_explain(pricing_rows(Inputs.in_folder(spark, tables_dir)))
 
 
+def price_run_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue and profit per store and tier before and after the recommended prices."""
+    rows = pricing_rows(Inputs.in_folder(spark, tables_dir), extra=outlook.FORECAST_NEEDS)
+    return outlook.price_run_forecast(rows)
+
+
+def online_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One web price per item that fits the price bands of the most stores."""
+    return outlook.online_prices(materialise(price_recommendations(spark, tables_dir), "recommendations"))
+
+
 def recommendation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of recommendations, fan-out included, as one row."""
     return price_recommendations(spark, tables_dir).agg(

@@ -14,3 +14,14 @@ STORE_DAY_SPEND_SQL = (
     "AS loyalty_lines, count(DISTINCT transaction_uid) AS baskets FROM txn_lines "
     "WHERE store_id IS NOT NULL GROUP BY ALL"
 )
+
+VELOCITY_TRIGGERS_SQL = """
+WITH daily AS (SELECT store_id, tpnd AS item_id, CAST(timezone('UTC', txn_ts) AS DATE) AS day, count(DISTINCT transaction_uid) AS n
+    FROM txn_lines WHERE store_id IS NOT NULL AND transaction_uid IS NOT NULL GROUP BY ALL),
+weeks AS (SELECT a.store_id, a.item_id, a.day, min(b.day) AS first_day,
+    CAST(sum(b.n) FILTER (b.day > a.day - 7) AS BIGINT) AS week_baskets,
+    CAST(coalesce(sum(b.n) FILTER (b.day <= a.day - 7 AND b.day > a.day - 14), 0) AS BIGINT) AS earlier_baskets
+    FROM daily a JOIN daily b ON a.store_id = b.store_id AND a.item_id = b.item_id AND b.day <= a.day GROUP BY ALL)
+SELECT store_id, item_id, day, week_baskets, earlier_baskets FROM weeks
+WHERE week_baskets >= 10 AND week_baskets >= 2 * earlier_baskets AND first_day <= day - 13
+"""

@@ -259,6 +259,54 @@ def store_day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_store_day_spend(spark, table_stream(spark, tables_dir), paths)
 
 
+# ----------------------------------------------------- velocity triggers
+
+ITEM_BASKETS = Summary("store_id bigint, item_id string, day date, transaction_uid string",
+                       keys=("store_id", "item_id", "day", "transaction_uid"))
+# An item is selling faster when a week brings this many baskets, and this many times the week before.
+MIN_WEEK_BASKETS = 10
+VELOCITY_FACTOR = 2.0
+
+
+def _item_baskets(batch: DataFrame) -> DataFrame:
+    known = batch.where(F.col("store_id").isNotNull() & F.col("transaction_uid").isNotNull()
+                        & F.col("tpnd").isNotNull() & F.col("txn_ts").isNotNull())
+    return ITEM_BASKETS.fold(known.withColumnRenamed("tpnd", "item_id").withColumn("day", utc_day("txn_ts")))
+
+
+def velocity_trigger_result(spark: SparkSession, output: str, min_baskets: int = MIN_WEEK_BASKETS,
+                            factor: float = VELOCITY_FACTOR) -> DataFrame:
+    """Days on which an item's baskets of seven days reach ``factor`` times those of the seven days before.
+
+    An item gives signals once its first basket in the store is 13 days back, so
+    that new items don't. A lower bound of baskets leaves out
+    items that sell rarely.
+    """
+    daily = (read_summary(spark, output, ITEM_BASKETS).groupBy("store_id", "item_id", "day")
+             .agg(F.count(F.lit(1)).alias("_baskets")))
+    number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    history = Window.partitionBy("store_id", "item_id").orderBy(number)
+    week = F.sum("_baskets").over(history.rangeBetween(-6, 0))
+    earlier = F.coalesce(F.sum("_baskets").over(history.rangeBetween(-13, -7)), F.lit(0))
+    first = F.min("day").over(history)
+    return (daily.select("store_id", "item_id", "day", week.alias("week_baskets"), earlier.alias("earlier_baskets"),
+                         F.datediff("day", first).alias("_known_days"))
+            .where((F.col("week_baskets") >= min_baskets) & (F.col("_known_days") >= 13)
+                   & (F.col("week_baskets") >= F.col("earlier_baskets") * factor))
+            .drop("_known_days"))
+
+
+def run_velocity_triggers(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> DataFrame:
+    run_to_completion(stream, paths, partial_writer(paths.output, ITEM_BASKETS, _item_baskets))
+    return velocity_trigger_result(spark, paths.output)
+
+
+def velocity_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that suddenly sell faster in a store, by day; repeated and late lines are taken into account."""
+    paths = StreamPaths.under(new_work_dir(spark, "stream-velocity"))
+    return run_velocity_triggers(spark, table_stream(spark, tables_dir), paths)
+
+
 # ----------------------------------------------------------- late lines
 
 LATE_DDL = ("tpnd string, store_id bigint, transaction_uid string, txn_ts timestamp, "

@@ -65,6 +65,9 @@ CASES = [
     (pricing_queries.recommendation_fanout, pricing_sql.RECOMMENDATION_FANOUT_SQL),
     (pricing_queries.recommendation_count, pricing_sql.RECOMMENDATION_COUNT_SQL),
     (pricing_queries.long_tail_reference_prices, pricing_sql.LONG_TAIL_REFERENCE_PRICES_SQL),
+    (pricing_queries.price_run_forecast, pricing_sql.PRICE_RUN_FORECAST_SQL),
+    (pricing_queries.online_prices, pricing_sql.ONLINE_PRICES_SQL),
+    (jobs.clearance_run, pricing_sql.CLEARANCE_RUN_SQL),
     (pricing_queries.recommendation_preview, pricing_sql.RECOMMENDATION_PREVIEW_SQL),
     (segment_queries.store_stock_profile, segmentation_sql.STORE_STOCK_PROFILE_SQL),
     (segment_queries.store_txn_profile, segmentation_sql.STORE_TXN_PROFILE_SQL),

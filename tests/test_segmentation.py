@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import statistics
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +80,20 @@ def test_profile_first_present_format_and_medians(spark):
     assert got["median_price"] == 1.0 and got["unique_items"] == 4
 
 
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_medians_are_exact_for_any_range(spark, accuracy):
+    """With a coarse sketch most values fall outside the range and are only counted."""
+    rng = random.Random(accuracy)
+    prices = {1: [rng.gauss(5, 20) for _ in range(3001)], 2: [float(rng.randrange(4)) for _ in range(2000)],
+              3: [rng.paretovariate(0.5) for _ in range(900)], 4: [2.0, 7.0], 5: [-1.0], 6: []}
+    rows = [(f"i{i}", store, p, None) for store, values in prices.items() for i, p in enumerate([*values, None])]
+    df = spark.createDataFrame(rows, "item_id string, store_id long, price double, sales_365 double")
+    df = df.repartition(7).select("*", *[F.lit(None).cast("string").alias(c) for c in ("store_format", "region")],
+                                  F.monotonically_increasing_id().alias("row_ord"))
+    got = {r.store_id: (r.median_price, r.median_daily_sales) for r in seg.store_stock_profile(df, accuracy=accuracy).collect()}
+    assert got == {s: (statistics.median(v) if v else None, None) for s, v in prices.items()}
+
+
 def test_cluster_map_validation(spark):
     with pytest.raises(ValueError, match="repeats"):
         validate_cluster_map(spark.createDataFrame([(1, 0), (1, 1)],

@@ -132,6 +132,19 @@ def test_item_signals_and_day_spend_survive_a_restart(spark, tables_small):
     assert_same_rows(signals, item_cluster_signals(load_txn(spark, f"{tables_small}/txn_lines.parquet"), cmap).toPandas())
 
 
+def test_velocity_triggers_survive_a_restart_and_repeated_lines(spark, tables_medium):
+    folder, parts = _split_feed(tables_medium, 3)
+    paths = ts.StreamPaths.under(tempfile.mkdtemp(prefix="stream-"))
+    _release(folder, parts[1:])
+    ts.run_velocity_triggers(spark, ts.line_stream(spark, folder, max_files_per_trigger=1), paths)
+    _release(folder, parts[:1])
+    os.link(parts[2], os.path.join(folder, "sent-again.parquet"))
+    got = ts.run_velocity_triggers(spark, ts.line_stream(spark, folder), paths)
+    expected = _expected(tables_medium, stream_sql.VELOCITY_TRIGGERS_SQL)
+    assert len(expected) > 0
+    assert_same_rows(got, expected)
+
+
 def test_folder_table_streams_like_one_file(spark, tables_small, tmp_path):
     lines = spark.read.parquet(f"{tables_small}/txn_lines.parquet")
     lines.repartition(4).write.parquet(f"{tmp_path}/txn_lines.parquet")

@@ -1,4 +1,5 @@
-"""What shoppers buy together: companions of marked-down goods, and the profit that key value items draw.
+"""What shoppers buy together: companions of marked-down goods, the profit that key value items draw, and the
+short list of items that reaches the most baskets.
 
 A basket is a store and a transaction id, both known. Lines are reduced to one
 row per basket and item first, so an id that stands on very many lines holds no
@@ -7,7 +8,9 @@ more rows than the catalogue has items.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.operators.scoring import first_per_key
@@ -19,6 +22,10 @@ BASKET = ["store_id", "transaction_uid"]
 MIN_BASKETS = 5
 # Baskets with more items than this are compared in parts, each by its own task.
 PART_ITEMS = 200
+# Length of the list of core items.
+CORE_ITEMS = 101
+# Items weighed against each other per pass over the baskets; they can meet in at most 2^16 ways.
+CANDIDATES = 16
 KVI_TIERS = ["Super KVI", "Traffic Driver"]
 
 
@@ -110,3 +117,68 @@ def kvi_basket_profit(txn: DataFrame, stock: DataFrame, history: DataFrame) -> D
         .groupBy(F.col("item_id").alias("item"), F.col("store_id").alias("location"))
         .agg(F.count(F.lit(1)).alias("baskets"), F.sum("_profit").alias("own_profit"),
              F.sum(F.col("_rest") / F.col("_kvis")).alias("credited_profit")))
+
+
+def next_core_items(meetings: list[tuple[list[str], int]], rival: Row | None, most: int) -> list[tuple[str, int]]:
+    """The next picks, with the baskets each one adds, for as long as they are certain.
+
+    ``meetings`` counts the open baskets by the candidates they hold. ``rival``
+    is the best item that is no candidate. Its baskets can only become fewer,
+    so a candidate that comes before it now comes before every other item.
+    """
+    picks: list[tuple[str, int]] = []
+    while len(picks) < most:
+        adds: Counter[str] = Counter()
+        for items, n in meetings:
+            adds.update(dict.fromkeys(items, n))
+        best = min(((-n, item) for item, n in adds.items()), default=None)
+        if best is None or (rival and best > (-rival.n, rival.item_id)):
+            break
+        picks.append((best[1], -best[0]))
+        meetings = [(items, n) for items, n in meetings if best[1] not in items]
+    return picks
+
+
+def core_kvi_list(txn: DataFrame, k: int = CORE_ITEMS, candidates: int = CANDIDATES) -> DataFrame:
+    """The items that together reach the most baskets, picked one after another.
+
+    Each pick is the item in the most baskets that hold no earlier pick; of
+    equals, the one whose id sorts first. ``reach`` is the share of all baskets
+    that hold this or an earlier pick. The list ends early once every basket
+    holds a pick.
+
+    A pass over the baskets settles several picks: it counts how the most
+    frequent items meet in the baskets still open, and only these counts, whose
+    number is bounded, leave the cluster.
+    """
+    spark = txn.sparkSession
+    tables = WorkTables(spark, "core-items")
+    held = tables.save(basket_lines(txn).groupBy(*BASKET).agg(F.collect_set("item_id").alias("items")).select("items"), "held")
+    picks: list[tuple[str, int]] = []
+
+    def listed(items: list[str]) -> Column:
+        return F.array(*map(F.lit, items)).cast("array<string>")
+
+    def count_items(baskets: DataFrame) -> DataFrame:
+        return baskets.select(F.explode("items").alias("item_id")).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+
+    while len(picks) < k:
+        still_open = held.where(~F.arrays_overlap("items", listed([item for item, _ in picks])))
+        top = count_items(still_open).orderBy(F.desc("n"), "item_id").limit(candidates + 1).collect()
+        meetings = (still_open.select(F.array_intersect(listed([r.item_id for r in top[:candidates]]), "items").alias("met"))
+                    .where(F.size("met") > 0).groupBy("met").agg(F.count(F.lit(1)).alias("n")).collect()) if top else []
+        found = next_core_items([(r.met, r.n) for r in meetings], top[candidates] if len(top) > candidates else None,
+                                k - len(picks))
+        if not found:
+            break
+        picks += found
+
+    total = held.count()
+    baskets = {r.item_id: r.n for r in count_items(
+        held.select(F.array_intersect("items", listed([item for item, _ in picks])).alias("items"))).collect()}
+    tables.drop()
+    reached, rows = 0, []
+    for pick, (item, new) in enumerate(picks, 1):
+        reached += new
+        rows.append((item, pick, baskets[item], new, reached / total))
+    return spark.createDataFrame(rows, "item_id string, pick int, baskets long, new_baskets long, reach double")

@@ -30,3 +30,14 @@ def published_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales before and after each published price run, by tier and direction of the change."""
     history = spark.read.parquet(table_path(tables_dir, HISTORY))
     return learning.published_price_effect(history, Inputs.in_folder(spark, tables_dir).txn())
+
+
+def core_kvi_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short list of items that together reach the most baskets, to be kept competitive everywhere."""
+    return baskets.core_kvi_list(Inputs.in_folder(spark, tables_dir).txn())
+
+
+def cross_price_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a price cut on one item takes demand from similar items, per store cluster."""
+    src = Inputs.in_folder(spark, tables_dir)
+    return learning.cross_price_effects(src.txn(), inv.sibling_candidates(src.stock()), src.cluster_map())

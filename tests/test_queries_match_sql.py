@@ -77,6 +77,7 @@ CASES = [
     (sales_queries.markdown_companions, basket_sql.MARKDOWN_COMPANIONS_SQL),
     (sales_queries.kvi_basket_profit, basket_sql.KVI_BASKET_PROFIT_SQL),
     (sales_queries.published_price_effect, learning_sql.PUBLISHED_PRICE_EFFECT_SQL),
+    (sales_queries.cross_price_effects, learning_sql.CROSS_PRICE_EFFECTS_SQL),
     (jobs.elasticity_fit, learning_sql.ELASTICITY_FIT_SQL),
 ]
 

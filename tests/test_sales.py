@@ -42,6 +42,38 @@ def test_companions_equal_a_plain_count(spark, part_items):
         assert math.isclose(r.lift, r.baskets * 200 / (count[r.item_id] * count[r.companion_id]))
 
 
+def plain_core_list(baskets_held, k):
+    """Each pick by a full count over the baskets that hold no earlier one."""
+    picks, still_open = [], [b for b in baskets_held if b]
+    while still_open and len(picks) < k:
+        count = Counter(i for b in still_open for i in b)
+        best = min(count, key=lambda i: (-count[i], i))
+        picks.append((best, len(picks) + 1, sum(best in b for b in baskets_held), count[best]))
+        still_open = [b for b in still_open if best not in b]
+    return picks
+
+
+@pytest.mark.parametrize("k,candidates", [(200, 1), (200, 3), (7, 16)])
+def test_core_list_equals_a_plain_search(spark, k, candidates):
+    rng = random.Random(k)
+    held = {f"b{i}": {f"i{int(rng.paretovariate(0.5)) % 40}é" for _ in range(rng.choice([1, 2, 3, 30]))} for i in range(150)}
+    txn = builders.txn(spark, [line(i, basket=b) for b, items in held.items() for i in items] * 2
+                       + [line("i1", store=None), line("i1", basket=None)])
+    got = baskets.core_kvi_list(txn, k, candidates).orderBy("pick").collect()
+    assert [tuple(r)[:4] for r in got] == plain_core_list(list(held.values()), k)
+    assert math.isclose(got[-1].reach, sum(r.new_baskets for r in got) / 150)
+
+
+def test_core_list_of_the_tables(spark, tables_medium):
+    """Also: without baskets there is no list."""
+    held = duck_views(tables_medium).execute(
+        "SELECT list(DISTINCT tpnd) FROM txn_lines WHERE store_id IS NOT NULL AND transaction_uid IS NOT NULL "
+        "GROUP BY store_id, transaction_uid").fetchall()
+    got = sales_queries.core_kvi_list(spark, tables_medium).orderBy("pick").collect()
+    assert [tuple(r)[:4] for r in got] == plain_core_list([set(items) for items, in held], 101)
+    assert baskets.core_kvi_list(builders.txn(spark, [line("tea", basket=None)])).count() == 0
+
+
 HISTORY = ("calendar_date string, item string, location long, kvi_score double, kvi_tier string, "
            "current_price double, recommended_price double")
 
@@ -92,6 +124,22 @@ def test_fitted_slope_is_the_one_the_sales_follow(spark):
     assert [tuple(r) for r in got] == [("tea", 3, -2.0, 8)]
 
 
+@pytest.mark.parametrize("part_items", [1, 200])
+def test_sibling_demand_follows_the_price(spark, part_items):
+    # Demand for jam follows the price of tea squared; tea itself sells evenly, and milk stands on another shelf.
+    cuts = [0.0, 0.1, 0.2, 0.3, 0.05, 0.15, 0.25, 0.4]
+    rows = []
+    for week, cut in enumerate(cuts):
+        rows += [line("tea", spend=100 * (1 - cut), discount=100 * cut, day=7 * week), line("milk", spend=5.0 + week, day=7 * week),
+                 line("jam", spend=50 * (1 - cut) ** 2, day=7 * week + 3)]
+    rows += [line("jam", spend=9.0, day=70), line("tea", store=2, day=0)]
+    # Tea and jam share two subclasses and are still one pair.
+    shelves = spark.createDataFrame([("a", "tea"), ("b", "tea"), ("a", "jam"), ("b", "jam"), ("c", "milk"), (None, "milk"), (None, "tea")],
+                                    "subclass string, item_id string")
+    got = learning.cross_price_effects(builders.txn(spark, rows), shelves, builders.cluster_map(spark, [(1, 3)]), part_items=part_items)
+    assert [tuple(r) for r in got.collect()] == [("tea", "jam", 3, 2.0, 8)]
+
+
 def test_pricing_reads_the_fitted_elasticities(spark, tables_medium, tmp_path):
     out = str(tmp_path / "elasticity_coeffs.parquet")
     written = jobs.elasticity_fit_job(spark, table_path(tables_medium, "txn_lines"), table_path(tables_medium, "store_segments"), out)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -100,8 +101,8 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def evidence(toxic: zstandard.ZstdCompressor, ordinary: zstandard.ZstdCompressor, text: str) -> list[float]:
     """What the windows of a text show: mean and greatest bytes saved by the toxic dictionary, share of telling windows."""
-    # Each word once: chains of one word say nothing new, and compress by themselves.
-    words = list(dict.fromkeys(letter_words(text)))
+    # A chain of one word counts once: it says nothing new, and compresses by itself.
+    words = [word for word, _ in groupby(letter_words(text))]
     windows = [LEAD + b" " + b" ".join(words[i:i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)]
     saved = np.array([len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows] or [0])
     return [saved.mean(), np.sqrt(max(saved.mean(), 0)), min(saved.max(), 10), (saved >= 3).mean(), 1.0]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feed_tables import data_root
 from shelfwise.llm import quality_classifier, quality_rules, sentencepiece_codec, toxicity
 from shelfwise.llm.perplexity import BITS, bits_per_character, kneser_ney, log_probabilities, trigrams
 from shelfwise.llm.text_stats import text_stats
@@ -64,15 +65,27 @@ def test_copies_change_no_verdict(spark, tables_small):
     assert verdicts(docs.union(copies)) == verdicts(docs)
 
 
-@pytest.mark.parametrize("query,label,least", [
-    (quality_classifier.document_ranking, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.6)])
-def test_held_out_labels(spark, tables_medium, query, label, least):
-    labels = spark.read.parquet(f"{tables_medium}/labels.parquet")
-    rows = query(spark, tables_medium).join(labels, "doc_id").filter("held_out").collect()
+@pytest.mark.parametrize("query,label,folder,least", [
+    (quality_classifier.document_ranking, "quality", "sf0.01", 0.95),
+    (toxicity.document_toxicity, "toxic", "sf0.01", 0.6), (toxicity.document_toxicity, "toxic", "sf0.1", 0.9)])
+def test_held_out_labels(spark, query, label, folder, least):
+    """The smaller folder has some forty toxic texts to learn from, too few for a sharp detector."""
+    tables = os.path.join(data_root(), folder)
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    rows = query(spark, tables).join(labels, "doc_id").filter("held_out").collect()
     high, low = ([r.score for r in rows if r[label] == k] for k in (1, 0))
     assert np.mean([a > b for a, b in itertools.product(high, low)]) > least
 
 
+def test_every_window_of_a_text_counts():
+    """A telling word counts as often as it is said, but not in a chain of itself. The words are made up for the test."""
+    pair = [toxicity.compressor(word.ljust(2000) + toxicity.LEAD) for word in (b"grumblewort", b"marigoldish")]
+    telling, plain = "grumblewort plain calm dull grey ", "soft plain calm dull grey "
+    rare, often = (toxicity.evidence(*pair, text) for text in (telling + plain * 7, telling * 8))
+    assert often[0] > 4 * rare[0] > 0
+    assert toxicity.evidence(*pair, "grumblewort " * 50) == toxicity.evidence(*pair, "grumblewort")
+
+
 def test_odd_rows(spark, docs_of):
     docs = docs_of(ODD).withColumn("score", F.lit("clash"))
     labels = spark.createDataFrame([(6, 1, 0), (1, 0, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")

@@ -1,9 +1,10 @@
 """Judge URLs by host and path rules, then by a list of blocked URLs.
 
-The list may hold billions of URLs. A blocked Bloom filter of their canonical
-forms (64-bit blocks, one row per block) clears almost every URL without
-touching the list; only possible hits go on to an exact join, which removes
-the filter's false positives.
+A blocked Bloom filter of the listed URLs' canonical forms (64-bit blocks, one
+row per block) clears almost every other URL without touching the list; only
+possible hits go on to an exact join, which removes the filter's false
+positives. The filter has full strength up to some 2 million listed URLs. With
+longer lists more pages reach the exact join, and the verdicts stay the same.
 """
 
 from __future__ import annotations

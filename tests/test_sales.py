@@ -147,7 +147,8 @@ def test_pricing_reads_the_fitted_elasticities(spark, tables_medium, tmp_path):
     assert loaded and loaded == {(r.tpnd, r.store_cluster_id): r.elasticity_coeff for r in written.collect()}
 
 
-def test_most_similar_priced_item(spark):
+@pytest.mark.parametrize("few_offers", [0, 50, 1000])
+def test_most_similar_priced_item(spark, few_offers):
     rng = random.Random(2)
     words = "Oat oat BISCUITS plain dark choc mini big red é".split()
     def name():
@@ -163,5 +164,5 @@ def test_most_similar_priced_item(spark):
                      if t != "Long-tail" and (p or 0) > 0 and s == store and b == sub and sub and sets[item] & sets[o]]
             likeness, _, match, match_price = min(found, default=(None, None, None, None))
             expected[item] = (price, match, likeness and -likeness, match_price)
-    got = {r.item_id: (r.price, r.match_item_id, r.similarity, r.reference_price) for r in long_tail_reference_prices(df).collect()}
+    got = {r.item_id: (r.price, r.match_item_id, r.similarity, r.reference_price) for r in long_tail_reference_prices(df, few_offers).collect()}
     assert got == expected

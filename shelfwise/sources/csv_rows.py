@@ -3,14 +3,19 @@
 Spark splits a file at line breaks only if told that none stands inside a row;
 otherwise one task reads a whole file. Here lines are read by all tasks. A line
 starts a row when an even number of quotes stands before it in its file, and
-those are counted split by split first. Only lines of rows that go over several
-lines are then put together.
+those are counted split by split first. Each task then puts the lines of its
+splits together as they come. Only rows cut by the end of a split, at most one
+per split, are joined afterwards.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +33,66 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("i"), "value", (quotes % 2).alias("odd"))
 
 
+PARTS_DDL = "f string, b long, i long, value string, starts boolean, ends boolean"
+
+
+def _parts(f: str, b: int, i: np.ndarray, value: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(f, pa.string()), len(i)), pa.array(np.full(len(i), b)), pa.array(i), value.cast(pa.string()),
+         pa.array(starts), pa.array(ends)], names=["f", "b", "i", "value", "starts", "ends"])
+
+
+def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows from the lines of one or more splits, which come in order.
+
+    A row cut by an end of its split comes in parts: one that ``starts`` it, one
+    that ``ends`` it, and maybe whole splits between them.
+    """
+    split, odds, held = None, 0, None
+
+    def rest() -> Iterator[pa.RecordBatch]:
+        """What is held at the end of a split: its last row, which may go on in the next split."""
+        if held is not None:
+            i, values, starts = held
+            text = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), "\n")
+            yield _parts(*split, i[:1], text, np.array([starts]), np.array([odds % 2 == 0]))
+
+    for batch in batches:
+        files, starts_at = batch.column("f"), batch.column("b").to_numpy()
+        new = np.flatnonzero((starts_at[1:] != starts_at[:-1]) | pc.not_equal(files[1:], files[:-1]).to_numpy(False)) + 1
+        for begin, end in zip([0, *new], [*new, len(batch)]):
+            if begin == end:
+                continue
+            lines = batch.slice(begin, end - begin)
+            here = lines.column("f")[0].as_py(), lines.column("b")[0].as_py()
+            if here != split:
+                yield from rest()
+                split, odds, held = here, lines.column("earlier")[0].as_py(), None
+                if lines.column("header")[0].is_valid:
+                    lines = lines.slice(1)
+            i, values, odd = lines.column("i").to_numpy(), lines.column("value"), lines.column("odd").to_numpy()
+            opens = np.flatnonzero((odds + np.cumsum(odd) - odd) % 2 == 0)
+            odds += int(odd.sum())
+            begun = True
+            if held is not None:
+                opens = opens + len(held[0])
+                i, values, begun = np.append(held[0], i), pa.concat_arrays([held[1], values]), held[2]
+                opens = np.append(0, opens)
+            elif len(i) and (not len(opens) or opens[0]):
+                # The split begins inside a row.
+                opens, begun = np.append(0, opens), False
+            if not len(opens):
+                continue
+            last = opens[-1]
+            if len(opens) > 1:
+                text = pc.binary_join(pa.ListArray.from_arrays(pa.array(opens, pa.int32()), values[:last]), "\n")
+                starts = np.ones(len(opens) - 1, bool)
+                starts[0] = begun
+                yield _parts(*split, i[opens[:-1]], text, starts, np.ones(len(starts), bool))
+            held = i[last:], values[last:], begun or len(opens) > 1
+    yield from rest()
+
+
 def read_broken_rows(spark: SparkSession, path: str) -> DataFrame | None:
     """All columns as text, with ``row_ord``, of CSV files in which a row may go over several lines.
 
@@ -48,24 +113,18 @@ def read_broken_rows(spark: SparkSession, path: str) -> DataFrame | None:
     if len(headers) > 1:
         raise ValueError(f"{path}: the files have different headers")
 
-    in_split = Window.partitionBy("f", "b").orderBy("i")
-    so_far = F.coalesce(F.sum("odd").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    marked = (lines.join(F.broadcast(splits), ["f", "b"])
-              .withColumns({"opens": (F.col("earlier") + so_far) % 2 == 0, "nth": F.row_number().over(in_split)})
-              .where("header is null or nth > 1"))
-    place, alone = F.struct("b", "i"), F.col("opens") & (F.col("odd") == 0)
-    whole = marked.where(alone).select("f", place.alias("start"), "value")
-    # What is left are rows in several lines. Each begins where a line opens.
-    opened = F.last(F.when(F.col("opens"), place), ignorenulls=True)
-    part = marked.where(~alone).withColumn("start", opened.over(in_split.rowsBetween(Window.unboundedPreceding, 0)))
-    # A row cut by the end of a split goes on in the next ones, before anything opens there.
-    carried = part.groupBy("f", "b").agg(F.max("start").alias("start")).select(
-        "f", "b", F.last("start", ignorenulls=True).over(before).alias("carried"))
+    parts = WorkTables(spark, "csv-rows").save(
+        lines.join(F.broadcast(splits.drop("odds")), ["f", "b"])
+        .select("f", "b", "i", "value", "odd", "earlier", "header").mapInArrow(put_together, PARTS_DDL), "rows")
+    whole = F.col("starts") & F.col("ends")
+    # The parts of a row follow each other, from the one that starts it.
+    place = F.struct("b", "i")
+    so_far = Window.partitionBy("f").orderBy("b", "i").rowsBetween(Window.unboundedPreceding, 0)
+    cut = parts.where(~whole).withColumn("start", F.last(F.when(F.col("starts"), place), ignorenulls=True).over(so_far))
     in_order = F.array_sort(F.collect_list(F.struct("b", "i", "value")))
-    joined = (part.join(F.broadcast(carried), ["f", "b"]).groupBy("f", F.coalesce("start", "carried").alias("start"))
-              .agg(F.array_join(in_order["value"], "\n").alias("value")))
+    joined = cut.groupBy("f", "start").agg(F.array_join(in_order["value"], "\n").alias("value"))
     columns = ", ".join(f"`{name}` string" for name in next(csv.reader(headers)))
-    return (whole.unionByName(joined).where(~F.col("value").isin("", "\r"))
+    return (parts.where(whole).select("f", place.alias("start"), "value").unionByName(joined).where(~F.col("value").isin("", "\r"))
             .select(F.from_csv(F.regexp_replace("value", "\r\\z", ""), F.lit(columns), CSV_OPTIONS).alias("row"),
                     F.struct("f", "start.b", "start.i").alias("row_ord"))
             .select("row.*", "row_ord"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import csv
 import random
 
+import pyarrow as pa
 import pytest
 
-from shelfwise.sources.csv_rows import read_broken_rows
+from shelfwise.sources.csv_rows import put_together, read_broken_rows
 from shelfwise.sources.feeds import read_stock_raw
 
 HEADER = ["id", "name", "note"]
@@ -55,3 +56,17 @@ def test_missing_columns_are_named(spark, tmp_path):
     write(tmp_path / "a.csv", [["1", "x\ny", ""]])
     with pytest.raises(ValueError, match="LOCATION"):
         read_stock_raw(spark, str(tmp_path / "a.csv"))
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 20])
+def test_rows_go_on_over_batches(size):
+    """Two splits of one file: a header and three rows, the last of which ends in the second split."""
+    lines = [(0, "id,name"), (0, '1,"a'), (0, 'b"'), (0, "2,c"), (0, '3,"d'), (9, "e"), (9, 'f"'), (9, "4,g")]
+    rows = [{"f": "x.csv", "b": b, "i": i, "value": v, "odd": v.count('"') % 2, "earlier": int(b > 0), "header": None if b else "id,name"}
+            for i, (b, v) in enumerate(lines)]
+    schema = pa.schema({"f": pa.string(), "b": pa.int64(), "i": pa.int64(), "value": pa.string(), "odd": pa.int32(),
+                        "earlier": pa.int64(), "header": pa.string()})
+    batches = [pa.RecordBatch.from_pylist(rows[k:k + size], schema) for k in range(0, len(rows), size)]
+    got = [tuple(r.values())[1:] for part in put_together(iter(batches)) for r in part.to_pylist()]
+    assert got == [(0, 1, '1,"a\nb"', True, True), (0, 3, "2,c", True, True), (0, 4, '3,"d', True, False),
+                   (9, 5, 'e\nf"', False, True), (9, 7, "4,g", True, True)]

@@ -221,19 +221,15 @@ def utc_day(ts: str) -> Column:
 
 def _day_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = (batch.where(F.col("store_id").isNotNull())
-                 .withColumn("day", utc_day("txn_ts")))
-        lines.persist()
-        try:
-            totals = (lines.groupBy("store_id", "day")
-                      .agg(F.count(F.lit(1)).alias("lines"),
-                           F.sum(nan_to_null("total_net_spend_amt")).alias("spend"),
-                           F.sum(is_loyalty("cc_flag").cast("long")).alias("loyalty_lines")))
-            add_batch(f"{output}/sums", DAY_TOTALS, totals, batch_id)
-            baskets = DAY_BASKETS.fold(lines.where(F.col("transaction_uid").isNotNull()))
-            add_batch(f"{output}/baskets", DAY_BASKETS, baskets, batch_id)
-        finally:
-            lines.unpersist()
+        # Both summaries read the batch from its files: kept in memory, it would take many times their size.
+        lines = batch.where(F.col("store_id").isNotNull()).withColumn("day", utc_day("txn_ts"))
+        totals = (lines.groupBy("store_id", "day")
+                  .agg(F.count(F.lit(1)).alias("lines"),
+                       F.sum(nan_to_null("total_net_spend_amt")).alias("spend"),
+                       F.sum(is_loyalty("cc_flag").cast("long")).alias("loyalty_lines")))
+        add_batch(f"{output}/sums", DAY_TOTALS, totals, batch_id)
+        baskets = DAY_BASKETS.fold(lines.where(F.col("transaction_uid").isNotNull()))
+        add_batch(f"{output}/baskets", DAY_BASKETS, baskets, batch_id)
     return write
 
 

@@ -152,3 +152,10 @@ def test_folder_table_streams_like_one_file(spark, tables_small, tmp_path):
     assert key(ts.store_day_spend(spark, str(tmp_path))) == key(ts.store_day_spend(spark, tables_small))
     with pytest.raises(FileNotFoundError):
         ts.store_day_spend(spark, f"{tmp_path}/missing")
+
+
+def test_day_sums_keep_no_batch_in_memory(spark, tables_small, monkeypatch):
+    def kept(*_):
+        raise AssertionError("a batch can be larger than memory")
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.persist", kept)
+    assert ts.store_day_spend(spark, tables_small).count() > 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.scoring import first_per_key
@@ -92,31 +92,30 @@ def kvi_basket_profit(txn: DataFrame, stock: DataFrame, history: DataFrame) -> D
     (spend and discount; a return gives its discount back) at the stock row's
     ratio of cost to price. Lines without a spend, cost or price earn nothing.
 
-    Sums travel in two steps: from lines to one row per basket and item, then
-    from those to one row per basket, which its KVIs read.
+    Lines travel twice: to the facts of their item and store, then to their
+    basket. On the second way only KVIs still carry their item, so the rest of
+    a basket is one sum.
     """
     spend = F.col("spend")
     discount = F.greatest(F.coalesce("discount_amt", F.lit(0.0)), F.lit(0.0))
     listed = spend + F.when(spend < 0.0, -discount).otherwise(discount)
-    items = basket_lines(txn).groupBy(*BASKET, "item_id").agg(
-        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("_spend"), F.coalesce(F.sum(listed), F.lit(0.0)).alias("_listed"))
+    lines = basket_lines(txn).select(*BASKET, "item_id", spend, listed.alias("_listed"))
 
     # Costs and KVIs have the same key, so they are put side by side before they meet the lines.
     first = first_per_key(stock.select("item_id", "store_id", "cost", "price", "row_ord"), ["item_id", "store_id"])
     facts = (first.select("item_id", "store_id", (_above_zero("cost") / _above_zero("price")).alias("_rate"))
-             .join(latest_kvis(history).withColumn("_kvi", F.lit(True)), ["item_id", "store_id"], "full"))
-    profit = F.coalesce(F.col("_spend") - F.col("_listed") * F.col("_rate"), F.lit(0.0))
-    tables = WorkTables(txn.sparkSession, "basket-profit")
-    earned = tables.save(items.join(facts, ["item_id", "store_id"], "left").select(
-        *BASKET, "item_id", profit.alias("_profit"), F.coalesce("_kvi", F.lit(False)).alias("_kvi")), "earned")
-    baskets = earned.groupBy(*BASKET).agg(
-        F.sum(F.when(~F.col("_kvi"), F.col("_profit")).otherwise(0.0)).alias("_rest"),
-        F.count_if("_kvi").alias("_kvis")).where("_kvis > 0")
-    return tables.finish(
-        earned.where("_kvi").join(baskets, BASKET)
-        .groupBy(F.col("item_id").alias("item"), F.col("store_id").alias("location"))
-        .agg(F.count(F.lit(1)).alias("baskets"), F.sum("_profit").alias("own_profit"),
-             F.sum(F.col("_rest") / F.col("_kvis")).alias("credited_profit")))
+             .join(latest_kvis(history).withColumn("_is_kvi", F.lit(True)), ["item_id", "store_id"], "full"))
+    profit = F.coalesce(spend - F.col("_listed") * F.col("_rate"), F.lit(0.0))
+    # The facts are as many as the stock rows, too many to send to every task.
+    earned = lines.join(facts.hint("merge"), ["item_id", "store_id"], "left").select(
+        *BASKET, F.when(F.col("_is_kvi"), F.col("item_id")).alias("item"), profit.alias("_profit"))
+    held = earned.repartition(*BASKET).groupBy(*BASKET, "item").agg(F.sum("_profit").alias("_profit"))
+    basket = Window.partitionBy(*BASKET)
+    rest = F.coalesce(F.sum(F.when(F.col("item").isNull(), F.col("_profit"))).over(basket), F.lit(0.0))
+    return (held.withColumns({"_rest": rest, "_kvis": F.count("item").over(basket)}).where(F.col("item").isNotNull())
+            .groupBy("item", F.col("store_id").alias("location"))
+            .agg(F.count(F.lit(1)).alias("baskets"), F.sum("_profit").alias("own_profit"),
+                 F.sum(F.col("_rest") / F.col("_kvis")).alias("credited_profit")))
 
 
 def next_core_items(meetings: list[tuple[list[str], int]], rival: Row | None, most: int) -> list[tuple[str, int]]:

@@ -92,6 +92,11 @@ def test_basket_profit_is_shared_by_the_kvis(spark):
     assert got == {"k1": (2, 4.0, 2.0 - 2.0), "k2": (1, 0.0, 2.0)}
 
 
+def test_lines_meet_their_costs_without_sending_them_to_every_task(spark, tables_small, capsys):
+    sales_queries.kvi_basket_profit(spark, tables_small).explain()
+    assert "SortMergeJoin [item_id" in capsys.readouterr().out
+
+
 def test_credited_profit_adds_up(spark, tables_medium):
     """What KVIs are credited with is the profit of all other lines in baskets that hold a KVI."""
     total = duck_views(tables_medium).execute(

@@ -16,14 +16,18 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS == HELD_OUT_FOLD
 
 
+def open_labels(labels: DataFrame, label: str) -> DataFrame:
+    """Distinct (doc_id, label) outside the held-out fold."""
+    return (labels.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
+            .select("doc_id", F.col(label).cast("int").alias("label")).distinct())
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:
     """Up to ``rows`` labelled documents outside the held-out fold, as (text, label), in a fixed pseudo-random order.
 
     Only ids are sorted; texts are fetched for the chosen ones.
     """
-    open_ = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
     order = F.xxhash64("doc_id", F.lit(label))
-    chosen = (open_.select("doc_id", F.col(label).cast("int").alias("label"), order.alias("turn"))
-              .distinct().orderBy("turn", "doc_id", "label").limit(rows))
+    chosen = open_labels(labels, label).withColumn("turn", order).orderBy("turn", "doc_id", "label").limit(rows)
     return (docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
             .toPandas().sort_values(["turn", "doc_id", "text", "label"])[["text", "label"]].reset_index(drop=True))

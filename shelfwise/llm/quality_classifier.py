@@ -4,25 +4,36 @@ Of two labelled texts, one good and one poor, the good one should score
 higher. Logistic loss on the difference of their features learns one weight
 per feature; a text's score is the weighted sum. The cut between good and poor
 is the quantile of labelled scores that matches the share of poor labels.
+
+Every labelled text is learned from. The texts are dealt to groups, and in a
+group each good text is compared with each poor one, so the work grows with the
+texts and not with their square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.labels import held_out, labelled_sample
+from shelfwise.llm.labels import held_out, open_labels
 from shelfwise.llm.text import whole_text, with_computed, word_bytes
 from shelfwise.llm.text_stats import text_stats
+from shelfwise.session import WorkTables
 
-# Labelled texts learned from, and preference pairs drawn from them.
-TRAINING_ROWS = 4_000
-PAIRS = 40_000
+# Texts of the rarer kind in a group.
+GROUP_TEXTS = 200
 PENALTY = 1e-3
-STEPS = 25
+# The fit ends after so many steps, or once no weight moves by more than this.
+STEPS, SETTLED = 25, 1e-6
+# Decimals of the weighted sums among which the cut is found.
+CUT_DECIMALS = 3
 # Scores from here on mean good.
 CUT = 0.7
 
@@ -50,39 +61,73 @@ def features(text: str) -> list[float]:
     return [v for share in shares for v in (share, share**0.5)] + [1 / (1 + s.n_words) ** 0.5]
 
 
-def learn(texts: list[str], labels: np.ndarray, seed: int = 5) -> Ranking:
-    """Fit the ranking; with labels of one kind only, every text scores alike."""
-    x = np.array([features(t) for t in texts]).reshape(len(texts), -1)
+def weighted_sum(ranking: Ranking) -> Column:
+    """The weighted sum of a row's standardised ``features``."""
+    terms = [(F.get("features", F.lit(i)) - float(m)) * float(w / s)
+             for i, (m, s, w) in enumerate(zip(ranking.mean, ranking.scale, ranking.weights))]
+    return reduce(add, terms)
+
+
+def slopes(ranking: Ranking) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per task, the number of pairs in its groups and the slope and curvature of their loss, in one list."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = len(ranking.weights)
+        pairs, slope, curve = 0, np.zeros(width), np.zeros((width, width))
+        for batch in batches:
+            for group in zip(batch.column("good"), batch.column("poor")):
+                good, poor = ((side.values.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) - ranking.mean)
+                              / ranking.scale for side in group)
+                miss = 1 / (1 + np.exp(np.clip((good @ ranking.weights)[:, None] - poor @ ranking.weights, -30, 30)))
+                bend = miss * (1 - miss)
+                across = good.T @ bend @ poor
+                pairs += miss.size
+                slope += good.T @ miss.sum(1) - poor.T @ miss.sum(0)
+                curve += (good.T * bend.sum(1)) @ good + (poor.T * bend.sum(0)) @ poor - across - across.T
+        yield pa.RecordBatch.from_arrays([pa.array([[float(pairs), *slope, *curve.ravel()]])], names=["sums"])
+
+    return run
+
+
+def learn(known: DataFrame, tables: WorkTables) -> Ranking:
+    """Fit the ranking to (doc_id, label, features); with labels of one kind only, every text scores alike."""
     width = len(features(""))
-    if not 0 < labels.sum() < len(labels):
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0 if labels.any() else 1.0)
-    mean, scale = x.mean(0), x.std(0) + 1e-6
-    z = (x - mean) / scale
-    rng = np.random.default_rng(seed)
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    gap = z[rng.choice(good, PAIRS)] - z[rng.choice(poor, PAIRS)]
-    w = np.zeros(width)
+    columns = [F.get("features", F.lit(i)) for i in range(width)]
+    good, poor, *spread = known.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), *map(F.avg, columns),
+                                    *map(F.stddev_pop, columns)).first()
+    if not good or not poor:
+        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0 if good else 1.0)
+    ranking = Ranking(np.array(spread[:width]), np.array(spread[width:]) + 1e-6, np.zeros(width), 0.0)
+
+    side = lambda label: F.collect_list(F.when(F.col("label") == label, F.col("features")))
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, min(good, poor) // GROUP_TEXTS)))
+    groups = tables.save(known.groupBy(group.alias("group")).agg(side(1).alias("good"), side(0).alias("poor"))
+                         .drop("group"), "groups")
     for _ in range(STEPS):
-        miss = 1 / (1 + np.exp(np.clip(gap @ w, -30, 30)))
-        slope = gap.T @ miss / PAIRS - PENALTY * w
-        curve = (gap * (miss * (1 - miss))[:, None]).T @ gap / PAIRS + PENALTY * np.eye(width)
-        w += np.linalg.solve(curve, slope)
-    return Ranking(mean, scale, w, float(np.quantile(z @ w, (labels == 0).mean())))
+        pairs, *sums = np.sum([r.sums for r in groups.mapInArrow(slopes(ranking), "sums array<double>").collect()], axis=0)
+        slope = np.array(sums[:width]) / pairs - PENALTY * ranking.weights
+        curve = np.reshape(sums[width:], (width, width)) / pairs + PENALTY * np.eye(width)
+        move = np.linalg.solve(curve, slope)
+        ranking = ranking._replace(weights=ranking.weights + move)
+        if np.abs(move).max() < SETTLED:
+            break
 
-
-def score(ranking: Ranking, texts: list[str]) -> np.ndarray:
-    """Scores from 0 to 1; ``CUT`` lies at the ranking's quantile."""
-    x = (np.array([features(t) for t in texts]) - ranking.mean) / ranking.scale
-    return 1 / (1 + np.exp(-np.clip(x @ ranking.weights - ranking.cut, -30, 30) - np.log(CUT / (1 - CUT))))
+    counts = sorted((r.at, r.n) for r in known.groupBy(F.round(weighted_sum(ranking), CUT_DECIMALS).alias("at"))
+                    .agg(F.count(F.lit(1)).alias("n")).collect())
+    below = np.cumsum([n for _, n in counts])
+    return ranking._replace(cut=float(counts[int(np.searchsorted(below, poor, side="right"))][0]))
 
 
 def classified(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of every document: (doc_id, score). Null texts count as empty; labels serve only to learn."""
-    sample = labelled_sample(docs, labels, "quality", TRAINING_ROWS)
-    ranking = learn(sample["text"].tolist(), sample["label"].to_numpy())
-
-    return with_computed(docs.select("doc_id", whole_text().alias("text")), "score double",
-                         lambda: lambda _, texts: [score(ranking, texts)])
+    tables = WorkTables(docs.sparkSession, "quality")
+    described = tables.save(with_computed(docs.select("doc_id", whole_text().alias("text")), "features array<double>",
+                                          lambda: lambda _, texts: [[features(t) for t in texts]]), "features")
+    known = described.join(open_labels(labels, "quality").where(F.col("label").isin(0, 1)), "doc_id")
+    ranking = learn(known, tables)
+    # The cut scores ``CUT``.
+    beyond = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), weighted_sum(ranking) - ranking.cut))
+    return tables.finish(described.select(
+        "doc_id", (1 / (1 + F.exp(-beyond) * ((1 - CUT) / CUT))).alias("score")))
 
 
 def document_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feed_tables import data_root
 from shelfwise.llm import quality_classifier, quality_rules, sentencepiece_codec, toxicity
+from shelfwise.llm.labels import held_out
 from shelfwise.llm.perplexity import BITS, bits_per_character, kneser_ney, log_probabilities, trigrams
 from shelfwise.llm.text_stats import text_stats
 
@@ -77,6 +78,18 @@ def test_held_out_labels(spark, query, label, folder, least):
     assert np.mean([a > b for a, b in itertools.product(high, low)]) > least
 
 
+def test_every_labelled_text_is_learned_from(spark, docs_of, monkeypatch):
+    """All good texts are in capitals, all poor ones are not; each is met in a group. The texts are made up for the test."""
+    monkeypatch.setattr(quality_classifier, "GROUP_TEXTS", 20)
+    met = []
+    monkeypatch.setattr(quality_classifier, "learn", lambda known, tables, learn=quality_classifier.learn: met.append(known.count()) or learn(known, tables))
+    docs = docs_of([("WORD " if i % 3 else "word ") * (1 + i % 7) for i in range(6000)])
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 3 > 0, 1).otherwise(0).alias("quality"))
+    got = quality_classifier.classified(docs, labels).join(labels, "doc_id")
+    assert met == [labels.where(~held_out(F.col("doc_id"))).count()] and met[0] > 4000
+    assert got.where((F.col("score") >= quality_classifier.CUT) != (F.col("quality") == 1)).count() == 0
+
+
 def test_every_window_of_a_text_counts():
     """A telling word counts as often as it is said, but not in a chain of itself. The words are made up for the test."""
     pair = [toxicity.compressor(word.ljust(2000) + toxicity.LEAD) for word in (b"grumblewort", b"marigoldish")]

@@ -59,6 +59,9 @@ def with_computed(docs: DataFrame, added: str,
     pass through Arrow unchanged.
     """
     new = StructType.fromDDL(added)
+    names = [c for c in docs.columns if c not in ("text", *new.names)]
+    # Spark finds no column by a name with dots or quotes in it, so such ones get another for the way.
+    docs = docs.toDF(*[f"_column {i}" if set(c) & set(".`") else c for i, c in enumerate(docs.columns)])
     kept = [c for c in docs.columns if c not in ("text", *new.names)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,4 +73,4 @@ def with_computed(docs: DataFrame, added: str,
                     [part.column(c) for c in kept] + [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
                     names=kept + new.names)
 
-    return docs.mapInArrow(run, StructType([docs.schema[c] for c in kept] + new.fields))
+    return docs.mapInArrow(run, StructType([docs.schema[c] for c in kept] + new.fields)).toDF(*names, *new.names)
